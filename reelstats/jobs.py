@@ -295,3 +295,58 @@ def load_from_source(spark: SparkSession, folder: str) -> DataFrame:
     store = bulk.new_store(spark, f"{work}/store")
     bulk.bulk_ingest(store, spark.read.schema(schemas.LINES).text(lines_dir))
     return _contract_movies(store.read("movies"))
+
+
+# -- change stream, relay and replay ----------------------------------------------------
+
+def _run_stream(spark: SparkSession, folder: str):
+    from reelstats.streaming.change_stream import read_change_stream, start_change_stream
+
+    prepare(spark)
+    work = fresh_folder(spark, "stream")
+    store = bulk.new_store(spark, f"{work}/store",
+                           table_path(folder, "movies"), table_path(folder, "ratings"))
+    messages = read_change_stream(spark, table_path(folder, "change_messages"))
+    query = start_change_stream(messages, store, f"{work}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return store
+
+
+def stream_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the relayed messages through the change stream; returns stored movies."""
+    return _contract_movies(_run_stream(spark, folder).read("movies"))
+
+
+def stream_changes_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the relayed messages through the change stream; returns stored ratings."""
+    return _contract_ratings(_run_stream(spark, folder).read("ratings"))
+
+
+def read_change_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the relayed messages as a stream into an exactly-once Parquet sink."""
+    from reelstats.streaming import change_stream as cs
+
+    prepare(spark)
+    work = fresh_folder(spark, "parsed")
+    messages = cs.read_change_stream(spark, table_path(folder, "change_messages"))
+    query = cs.start_parsing_stream(messages, f"{work}/out", f"{work}/checkpoint")
+    query.awaitTermination()
+    return cs.read_parsed_output(spark, f"{work}/out")[0]
+
+
+def relay_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Relay the whole change log in pages of 1000; returns (id, page, value)."""
+    from reelstats.streaming.relay import read_relayed, relay_changes as relay
+
+    (changes,) = _tables(spark, folder, "changes")
+    work = fresh_folder(spark, "relay")
+    relay(changes, f"{work}/outbox", f"{work}/state")
+    return read_relayed(spark, f"{work}/state").select("id", "page", "value")
+
+
+def average_by_year_by_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating-year averages after each 1000-row page of the change log."""
+    from reelstats.plans.replay import average_by_year_by_page as replay
+
+    movies, ratings, changes = _tables(spark, folder, "movies", "ratings", "changes")
+    return replay(movies, ratings, changes)

@@ -25,7 +25,8 @@ def _decode(raw: Column) -> Column:
     return F.when(raw.startswith('"'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(body)
 
 
-def _classify(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame) -> DataFrame:
+    """Messages with ``_valid`` and the decoded fields ``_id`` ... ``_payload``."""
     matched = F.col("value").rlike(MESSAGE_PATTERN)
     fields = [_decode(F.regexp_extract(F.col("value"), MESSAGE_PATTERN, i)) for i in range(1, 6)]
     id_, target, operation, key, payload = fields
@@ -53,7 +54,7 @@ def parse_changes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     repeated. Rejects keep every input column unchanged (for example
     ``value`` and ``arrived_at``).
     """
-    classified = _classify(messages)
+    classified = classify_messages(messages)
     events = classified.where("_valid").select(
         F.col("_id").alias("id"),
         F.col("_target").alias("target"),

@@ -17,11 +17,12 @@ would replace it where one is available.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstats.sources.files import SharedFolder
+
 _SEQ_WIDTH = 12
 
 
@@ -29,53 +30,24 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(self.root).getFileSystem(conf)
+        self._commits = SharedFolder(spark, f"{self.root}/commits")
 
     # -- manifests -------------------------------------------------------
-    def _commits_dir(self):
-        return self._Path(f"{self.root}/commits")
-
     def _sequences(self) -> list[int]:
-        d = self._commits_dir()
-        if not self._fs.exists(d):
-            return []
-        out = []
-        for status in self._fs.listStatus(d):
-            name = status.getPath().getName()
-            if name.endswith(".json") and name[:-5].isdigit():
-                out.append(int(name[:-5]))
-        return sorted(out)
-
-    def _read_text(self, path) -> str:
-        stream = self._fs.open(path)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
+        return sorted(
+            int(n[:-5]) for n in self._commits.names() if n.endswith(".json") and n[:-5].isdigit()
+        )
+
+    def _manifest(self, seq: int) -> dict:
+        return self._commits.read_json(f"{seq:0{_SEQ_WIDTH}d}.json")
 
     def latest(self) -> dict | None:
         """The newest manifest, or None for an empty store."""
         seqs = self._sequences()
-        if not seqs:
-            return None
-        return json.loads(self._read_text(self._Path(f"{self.root}/commits/{seqs[-1]:0{_SEQ_WIDTH}d}.json")))
+        return self._manifest(seqs[-1]) if seqs else None
 
     def manifests(self) -> list[dict]:
-        return [
-            json.loads(self._read_text(self._Path(f"{self.root}/commits/{s:0{_SEQ_WIDTH}d}.json")))
-            for s in self._sequences()
-        ]
+        return [self._manifest(s) for s in self._sequences()]
 
     # -- tables ----------------------------------------------------------
     def write_table(self, name: str, df: DataFrame) -> str:
@@ -117,13 +89,6 @@ class SnapshotStore:
         all_marks.update(marks or {})
         seq = (previous["seq"] + 1) if previous else 1
         manifest = {"seq": seq, "tables": merged, "marks": all_marks}
-        final = self._Path(f"{self.root}/commits/{seq:0{_SEQ_WIDTH}d}.json")
-        staging = self._Path(f"{self.root}/commits/_{seq}-{uuid.uuid4().hex}.tmp")
-        out = self._fs.create(staging, False)
-        try:
-            out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
-        finally:
-            out.close()
-        if not self._fs.rename(staging, final):
+        if not self._commits.write_json(f"{seq:0{_SEQ_WIDTH}d}.json", manifest):
             raise RuntimeError(f"commit {seq} lost a race with another writer")
         return seq

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def union_sorted(left, right) -> Column:
@@ -15,7 +18,7 @@ def union_sorted(left, right) -> Column:
     """
     l_ = F.col(left) if isinstance(left, str) else left
     r_ = F.col(right) if isinstance(right, str) else right
-    return F.array_sort(F.array_union(F.coalesce(l_, _EMPTY), F.coalesce(r_, _EMPTY)))
+    return F.array_sort(F.array_union(F.coalesce(l_, _empty()), F.coalesce(r_, _empty())))
 
 
 def union_genres(df: DataFrame, left: str, right: str, out: str = "genres") -> DataFrame:

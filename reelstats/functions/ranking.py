@@ -4,6 +4,11 @@ A window without ``partitionBy`` sorts everything in one task. Instead rows are
 range-partitioned on the ordering columns, each partition is sorted, the
 per-partition row counts (one small row per partition) give running offsets,
 and each row's rank is its offset plus its place inside its partition.
+
+The partition id and in-partition position are written with the rows to the
+shared checkpoint folder before they are counted, so the counts and the rows
+they are added to come from the same materialized partitioning even if a task
+is re-run or adaptive execution coalesces partitions.
 """
 
 from __future__ import annotations
@@ -12,10 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _partitions_for(df: DataFrame, rows_per_partition: int) -> int:
+def _partitions_for(df: DataFrame) -> int:
     spark = df.sparkSession
-    base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, base)
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def with_global_rank(
@@ -29,12 +33,16 @@ def with_global_rank(
     ``order_cols`` must order rows totally (add a unique column last if
     needed); otherwise equal rows get distinct ranks in an arbitrary order.
     """
-    n = num_partitions or _partitions_for(df, 1_000_000)
+    from reelstats.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    n = num_partitions or _partitions_for(df)
     ranged = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     offsets = (
         ranged.groupBy("_part")

@@ -56,12 +56,17 @@ def write_insights(store: SnapshotStore, movies: DataFrame, ratings: DataFrame,
     The per-film totals they share are computed once and kept for the six
     writes. Returns name -> unpublished folder.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     totals = rated_movie_totals(movies, ratings).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return {
-            name: store.write_table(name, df)
-            for name, df in all_insights(totals, more_than).items()
-        }
+        totals.count()
+        insights = all_insights(totals, more_than)
+        # Six small independent jobs over one cached table: submit them together.
+        with ThreadPoolExecutor(max_workers=len(insights)) as pool:
+            futures = {name: pool.submit(store.write_table, name, df)
+                       for name, df in insights.items()}
+            return {name: f.result() for name, f in futures.items()}
     finally:
         totals.unpersist()
 

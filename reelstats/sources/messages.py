@@ -20,30 +20,41 @@ _FIELD = r'("(?:[^"]++|"")*+"|[^"|][^|]*+|)'
 MESSAGE_PATTERN = r"^" + r"\|".join([_FIELD] * 5) + r"\z"
 
 
+# One field and the delimiter (or end of line) after it, for sequential extraction.
+_FIELD_STEP = _FIELD + r"(?:\||\z)"
+
+
 def _decode(raw: Column) -> Column:
-    body = F.when(raw.startswith('"'), F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1)).otherwise(raw)
-    return F.when(raw.startswith('"'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(body)
+    """Strip the quotes of a quoted field and undouble its inner quotes."""
+    inner = F.substring(raw, F.lit(2), F.length(raw) - F.lit(2))
+    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Messages with ``_valid`` and the decoded fields ``_id`` ... ``_payload``."""
+    """Messages with ``_valid`` and the decoded fields ``_id`` ... ``_payload``.
+
+    One full-line match decides validity; one sequential extraction yields
+    the five raw fields, which for a valid line are exactly its fields.
+    """
     matched = F.col("value").rlike(MESSAGE_PATTERN)
-    fields = [_decode(F.regexp_extract(F.col("value"), MESSAGE_PATTERN, i)) for i in range(1, 6)]
-    id_, target, operation, key, payload = fields
-    valid = (
-        matched
-        & is_integer_text(id_, "bigint")
-        & is_integer_text(key, "bigint")
-        & (payload != "")
-    )
-    return messages.select(
-        "*",
-        F.coalesce(valid, F.lit(False)).alias("_valid"),
-        strict_integer(id_, "bigint").alias("_id"),
-        target.alias("_target"),
-        operation.alias("_operation"),
-        strict_integer(key, "bigint").alias("_key_value"),
-        payload.alias("_payload"),
+    raw = F.regexp_extract_all(F.col("value"), F.lit(_FIELD_STEP), 1)
+    return messages.select("*", matched.alias("_matched"), raw.alias("_raw")).select(
+        *messages.columns, "_matched",
+        *[_decode(F.get(F.col("_raw"), i)).alias(f"_f{i}") for i in range(5)],
+    ).select(
+        *messages.columns,
+        F.coalesce(
+            F.col("_matched")
+            & is_integer_text(F.col("_f0"), "bigint")
+            & is_integer_text(F.col("_f3"), "bigint")
+            & (F.col("_f4") != ""),
+            F.lit(False),
+        ).alias("_valid"),
+        strict_integer(F.col("_f0"), "bigint").alias("_id"),
+        F.col("_f1").alias("_target"),
+        F.col("_f2").alias("_operation"),
+        strict_integer(F.col("_f3"), "bigint").alias("_key_value"),
+        F.col("_f4").alias("_payload"),
     )
 
 

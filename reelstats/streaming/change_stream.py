@@ -128,9 +128,12 @@ class BatchMerger:
             return
         spark = batch.sparkSession
         staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        events = None
         try:
-            events, rejects = parse_changes(staged)
-            events = distinct_events(events)
+            parsed, rejects = parse_changes(staged)
+            # Parsed once; every merge step and size check reads the cached events.
+            events = distinct_events(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+            events.count()
             movies = with_versions(store.read("movies") or spark.createDataFrame([], schemas.MOVIES))
             ratings = with_versions(
                 store.read("ratings") or spark.createDataFrame([], schemas.RATINGS)
@@ -143,6 +146,8 @@ class BatchMerger:
             }
         finally:
             staged.unpersist()
+            if events is not None:
+                events.unpersist()
         written.update(
             write_insights(store, spark.read.parquet(written["movies"]),
                            spark.read.parquet(written["ratings"]), self.more_than)

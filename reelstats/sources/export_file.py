@@ -20,29 +20,40 @@ from reelstats.functions.text import (
     drop_trailing_cr,
     empty_to_null,
     epoch_to_timestamp,
-    is_integer_text,
     strict_integer,
 )
 
 FIELD_COUNT = 8
 
 
-def _optional_int_ok(field: Column, sql_type: str) -> Column:
-    return (field == "") | is_integer_text(field, sql_type)
+# The shape of a valid line: eight fields, integers where the format has them
+# (movie_id and rating_id required, year, rating_value and rated_at optional).
+_INT = r"-?[0-9]++"
+_TEXT = r"[^|]*+"
+VALID_SHAPE = (
+    r"^" + r"\|".join([_INT, _TEXT, f"(?:{_INT})?", _TEXT, _INT, f"(?:{_INT})?", _TEXT,
+                       f"(?:{_INT})?"]) + r"\z"
+)
+
+
+def _fits(field: Column, sql_type: str) -> Column:
+    return (field == "") | field.try_cast(sql_type).isNotNull()
 
 
 def _classify(lines: DataFrame) -> DataFrame:
-    f = F.split(drop_trailing_cr(F.col("value")), r"\|", -1)
-    fld = [F.get(f, i) for i in range(FIELD_COUNT)]
+    line = drop_trailing_cr(F.col("value"))
+    split = lines.select("value", F.split(line, r"\|", -1).alias("_f"))
+    fld = [F.get(F.col("_f"), i) for i in range(FIELD_COUNT)]
+    # The shape match reads the raw line; only the range checks need the split.
     valid = (
-        (F.size(f) == FIELD_COUNT)
-        & is_integer_text(fld[0], "bigint")
-        & is_integer_text(fld[4], "bigint")
-        & _optional_int_ok(fld[2], "int")
-        & _optional_int_ok(fld[5], "int")
-        & _optional_int_ok(fld[7], "bigint")
+        line.rlike(VALID_SHAPE)
+        & fld[0].try_cast("bigint").isNotNull()
+        & fld[4].try_cast("bigint").isNotNull()
+        & _fits(fld[2], "int")
+        & _fits(fld[5], "int")
+        & _fits(fld[7], "bigint")
     )
-    return lines.select(
+    return split.select(
         "value",
         F.coalesce(valid, F.lit(False)).alias("_valid"),
         strict_integer(fld[0], "bigint").alias("movie_id"),

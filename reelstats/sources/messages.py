@@ -13,12 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats import schemas
-from reelstats.functions.text import is_integer_text, strict_integer
+from reelstats.functions.text import strict_integer
 
 # One field: quoted (doubled quotes inside), unquoted (no leading quote), or empty.
 _FIELD = r'("(?:[^"]++|"")*+"|[^"|][^|]*+|)'
 MESSAGE_PATTERN = r"^" + r"\|".join([_FIELD] * 5) + r"\z"
 
+# The shape of a valid message: an integer id, two fields, a non-empty integer
+# key and a non-empty payload, each integer optionally quoted.
+_INTEGER_FIELD = r'(?:"-?[0-9]++"|-?[0-9]++)'
+_NON_EMPTY_FIELD = r'(?:"(?:[^"]++|"")++"|[^"|][^|]*+)'
+VALID_SHAPE = (
+    r"^" + r"\|".join([_INTEGER_FIELD, _FIELD, _FIELD, _INTEGER_FIELD, _NON_EMPTY_FIELD]) + r"\z"
+)
+
 
 # One field and the delimiter (or end of line) after it, for sequential extraction.
 _FIELD_STEP = _FIELD + r"(?:\||\z)"
@@ -33,23 +41,23 @@ def _decode(raw: Column) -> Column:
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages with ``_valid`` and the decoded fields ``_id`` ... ``_payload``.
 
-    One full-line match decides validity; one sequential extraction yields
-    the five raw fields, which for a valid line are exactly its fields.
+    Validity is one match of the message shape on the raw line plus range
+    checks of the two integers; a filter on it stays cheap even where the
+    optimizer evaluates it below the field extraction. One sequential
+    extraction yields the five raw fields, which for a valid line are exactly
+    its fields.
     """
-    matched = F.col("value").rlike(MESSAGE_PATTERN)
     raw = F.regexp_extract_all(F.col("value"), F.lit(_FIELD_STEP), 1)
-    return messages.select("*", matched.alias("_matched"), raw.alias("_raw")).select(
-        *messages.columns, "_matched",
+    fields = messages.select("*", raw.alias("_raw")).select(
+        *messages.columns,
         *[_decode(F.get(F.col("_raw"), i)).alias(f"_f{i}") for i in range(5)],
-    ).select(
+    )
+    shape_ok = F.col("value").rlike(VALID_SHAPE)
+    id_ = F.col("_f0").try_cast("bigint")
+    key = F.col("_f3").try_cast("bigint")
+    return fields.select(
         *messages.columns,
-        F.coalesce(
-            F.col("_matched")
-            & is_integer_text(F.col("_f0"), "bigint")
-            & is_integer_text(F.col("_f3"), "bigint")
-            & (F.col("_f4") != ""),
-            F.lit(False),
-        ).alias("_valid"),
+        F.coalesce(shape_ok & id_.isNotNull() & key.isNotNull(), F.lit(False)).alias("_valid"),
         strict_integer(F.col("_f0"), "bigint").alias("_id"),
         F.col("_f1").alias("_target"),
         F.col("_f2").alias("_operation"),

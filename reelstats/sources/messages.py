@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats import schemas
-from reelstats.functions.text import strict_integer
 
 # One field: quoted (doubled quotes inside), unquoted (no leading quote), or empty.
 _FIELD = r'("(?:[^"]++|"")*+"|[^"|][^|]*+|)'
@@ -21,7 +20,7 @@ MESSAGE_PATTERN = r"^" + r"\|".join([_FIELD] * 5) + r"\z"
 
 # The shape of a valid message: an integer id, two fields, a non-empty integer
 # key and a non-empty payload, each integer optionally quoted.
-_INTEGER_FIELD = r'(?:"-?[0-9]++"|-?[0-9]++)'
+_INTEGER_FIELD = r'("-?[0-9]++"|-?[0-9]++)'
 _NON_EMPTY_FIELD = r'(?:"(?:[^"]++|"")++"|[^"|][^|]*+)'
 VALID_SHAPE = (
     r"^" + r"\|".join([_INTEGER_FIELD, _FIELD, _FIELD, _INTEGER_FIELD, _NON_EMPTY_FIELD]) + r"\z"
@@ -52,16 +51,19 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         *messages.columns,
         *[_decode(F.get(F.col("_raw"), i)).alias(f"_f{i}") for i in range(5)],
     )
-    shape_ok = F.col("value").rlike(VALID_SHAPE)
-    id_ = F.col("_f0").try_cast("bigint")
-    key = F.col("_f3").try_cast("bigint")
+    value = F.col("value")
+    shape_ok = value.rlike(VALID_SHAPE)
+    # On a valid shape the id is the text before the first pipe and the key is
+    # the shape's fourth group, so the checks never touch the extracted fields.
+    id_ = F.replace(F.substring_index(value, "|", 1), F.lit('"'), F.lit("")).try_cast("bigint")
+    key = F.replace(F.regexp_extract(value, VALID_SHAPE, 4), F.lit('"'), F.lit("")).try_cast("bigint")
     return fields.select(
         *messages.columns,
         F.coalesce(shape_ok & id_.isNotNull() & key.isNotNull(), F.lit(False)).alias("_valid"),
-        strict_integer(F.col("_f0"), "bigint").alias("_id"),
+        F.when(shape_ok, id_).alias("_id"),
         F.col("_f1").alias("_target"),
         F.col("_f2").alias("_operation"),
-        strict_integer(F.col("_f3"), "bigint").alias("_key_value"),
+        F.when(shape_ok, key).alias("_key_value"),
         F.col("_f4").alias("_payload"),
     )
 

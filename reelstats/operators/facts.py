@@ -48,24 +48,51 @@ def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return movies.join(rated, "movie_id", "left_anti").select(*schemas.MOVIE_COLUMNS)
 
 
-def rated_movie_totals(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per stored film with at least one stored rating.
+def movie_year_totals(ratings: DataFrame) -> DataFrame:
+    """Per (film, UTC rating year): rows, non-null scores and score sum.
 
-    Columns: the film's ``movie_id, title, year, genres``; ``num_rows`` (null
-    scores included), ``num_scores``, ``score_sum``; and ``by_year``, an array of
-    ``(rating_year, num_rows, num_scores, score_sum)`` per UTC calendar year the
-    ratings were given. Ratings are aggregated per (film, year) and then per
-    film before the join, so the join sees one row per film and no skew. Every
-    stored insight is derived from this table.
+    Orphan ratings are kept (they become facts once their film is stored).
+    Partial aggregation runs map-side, so a hot film costs one row per input
+    partition and year before the shuffle.
     """
-    per_year = ratings.groupBy(
-        "movie_id", F.year("rated_at").alias("rating_year")
-    ).agg(
+    return ratings.groupBy("movie_id", F.year("rated_at").alias("rating_year")).agg(
         F.count(F.lit(1)).alias("num_rows"),
         F.count("rating_value").alias("num_scores"),
-        F.sum("rating_value").cast("bigint").alias("score_sum"),
+        F.coalesce(F.sum("rating_value"), F.lit(0)).cast("bigint").alias("score_sum"),
     )
-    per_movie = per_year.groupBy("movie_id").agg(
+
+
+def update_year_totals(totals: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Totals after replacing the rating rows ``removed`` by ``added``.
+
+    Both are rating rows; their contributions are subtracted and added and
+    groups left with no rows disappear. The cost follows the totals table and
+    the change, not the rating history.
+    """
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        part = movie_year_totals(rows)
+        return part.select(
+            "movie_id", "rating_year",
+            *[(F.col(c) * sign).alias(c) for c in ("num_rows", "num_scores", "score_sum")],
+        )
+
+    merged = totals.unionByName(signed(removed, -1)).unionByName(signed(added, 1))
+    return (
+        merged.groupBy("movie_id", "rating_year")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("num_rows", "num_scores", "score_sum")])
+        .where(F.col("num_rows") > 0)
+    )
+
+
+def rated_movie_totals_from(movies: DataFrame, year_totals: DataFrame) -> DataFrame:
+    """One row per stored film with at least one stored rating, from year totals.
+
+    Columns: the film's ``movie_id, title, year, genres``; ``num_rows`` (null
+    scores included), ``num_scores``, ``score_sum``; and ``by_year``, an array of
+    ``(rating_year, num_rows, num_scores, score_sum)``. The join sees one row
+    per film, so no key is skewed. Every stored insight is derived from this.
+    """
+    per_movie = year_totals.groupBy("movie_id").agg(
         F.sum("num_rows").alias("num_rows"),
         F.sum("num_scores").alias("num_scores"),
         F.sum("score_sum").alias("score_sum"),
@@ -78,6 +105,11 @@ def rated_movie_totals(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def rated_movie_totals(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """:func:`rated_movie_totals_from` over year totals of the given ratings."""
+    return rated_movie_totals_from(movies, movie_year_totals(ratings))
+
+
 # Reference SQL (DuckDB) over the stored tables.
 
 RATING_FACTS_SQL = """

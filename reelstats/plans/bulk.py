@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelstats import schemas
 from reelstats.operators.denormalize import denormalize
 from reelstats.operators.extract import settle_movies, settle_ratings
-from reelstats.operators.facts import rated_movie_totals
+from reelstats.operators.facts import movie_year_totals, rated_movie_totals_from
 from reelstats.operators.insights import INSIGHT_NAMES, all_insights
 from reelstats.operators.merge import upsert, with_versions
 from reelstats.sources.export_file import encode_export, parse_export_lines
@@ -49,16 +49,36 @@ def read_written_lines(spark, lines_dir: str) -> DataFrame:
     )
 
 
-def write_insights(store: SnapshotStore, movies: DataFrame, ratings: DataFrame,
-                   more_than: int = 5) -> dict[str, str]:
-    """Compute the six insights from the given tables and write new versions.
+TOTALS = "movie_year_totals"
+TOTALS_OF = "movie_year_totals_of"
+
+
+def write_insights(store: SnapshotStore, movies: DataFrame, ratings_path: str,
+                   more_than: int = 5) -> tuple[dict[str, str], dict[str, str]]:
+    """Write year totals of the ratings at ``ratings_path`` and the six insights.
+
+    Returns (name -> unpublished folder, marks); the marks record which ratings
+    version the totals belong to, so an incremental refresh can trust them.
+    """
+    ratings = store.spark.read.parquet(ratings_path)
+    totals_path = store.write_table(TOTALS, movie_year_totals(ratings))
+    written = {TOTALS: totals_path}
+    written.update(
+        write_insights_from_totals(store, movies, store.spark.read.parquet(totals_path), more_than)
+    )
+    return written, {TOTALS_OF: ratings_path}
+
+
+def write_insights_from_totals(store: SnapshotStore, movies: DataFrame, year_totals: DataFrame,
+                               more_than: int = 5) -> dict[str, str]:
+    """Write the six insights derived from per-(film, rating year) totals.
 
     The per-film totals they share are computed once and kept for the six
-    writes. Returns name -> unpublished folder.
+    writes, which run as concurrent jobs. Returns name -> unpublished folder.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    totals = rated_movie_totals(movies, ratings).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = rated_movie_totals_from(movies, year_totals).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         totals.count()
         insights = all_insights(totals, more_than)
@@ -76,9 +96,9 @@ def refresh_insights(store: SnapshotStore, more_than: int = 5) -> int:
 
     Each insight is replaced whole, so vanished groups disappear.
     """
-    movies = store.read("movies")
-    ratings = store.read("ratings")
-    return store.commit(write_insights(store, movies, ratings, more_than))
+    written, marks = write_insights(store, store.read("movies"), store.table_path("ratings"),
+                                    more_than)
+    return store.commit(written, marks)
 
 
 def insight_row_counts(store: SnapshotStore) -> DataFrame:
@@ -94,10 +114,6 @@ def insight_row_counts(store: SnapshotStore) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _empty(spark, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def bulk_ingest(store: SnapshotStore, lines: DataFrame, more_than: int = 5) -> int:
     """Load export lines into the stored tables and refresh the insights.
 
@@ -110,22 +126,26 @@ def bulk_ingest(store: SnapshotStore, lines: DataFrame, more_than: int = 5) -> i
     spark = lines.sparkSession
     rows, rejects = parse_export_lines(lines)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    settled = {
+        "movies": with_versions(settle_movies(rows)).persist(StorageLevel.MEMORY_AND_DISK),
+        "ratings": with_versions(settle_ratings(rows)).persist(StorageLevel.MEMORY_AND_DISK),
+    }
+    keys = {"movies": "movie_id", "ratings": "rating_id"}
     try:
-        stored_movies = with_versions(store.read("movies") or _empty(spark, schemas.MOVIES))
-        stored_ratings = with_versions(store.read("ratings") or _empty(spark, schemas.RATINGS))
-        movies = upsert(stored_movies, with_versions(settle_movies(rows)), "movie_id")
-        ratings = upsert(stored_ratings, with_versions(settle_ratings(rows)), "rating_id")
-        written = {
-            "movies": store.write_table("movies", movies),
-            "ratings": store.write_table("ratings", ratings),
-            "export_rejects": store.write_table("export_rejects", rejects),
-        }
+        written = {}
+        for name, updates in settled.items():
+            stored = store.read(name)
+            merged = updates if stored is None else upsert(with_versions(stored), updates, keys[name])
+            written[name] = store.write_table(name, merged)
+        written["export_rejects"] = store.write_table("export_rejects", rejects)
     finally:
+        for df in settled.values():
+            df.unpersist()
         rows.unpersist()
-    new_movies = spark.read.parquet(written["movies"])
-    new_ratings = spark.read.parquet(written["ratings"])
-    written.update(write_insights(store, new_movies, new_ratings, more_than))
-    return store.commit(written)
+    insights, marks = write_insights(store, spark.read.parquet(written["movies"]),
+                                     written["ratings"], more_than)
+    written.update(insights)
+    return store.commit(written, marks)
 
 
 def new_store(spark, root: str, movies_path: str | None = None,

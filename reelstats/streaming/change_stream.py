@@ -20,8 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelstats import schemas
 from reelstats.session import is_local_path, local_os_path
+from reelstats.functions.joins import bounded_broadcast
+from reelstats.operators.changes import rating_changes
+from reelstats.operators.facts import movie_year_totals, update_year_totals
 from reelstats.operators.merge import apply_changes, with_versions
-from reelstats.plans.bulk import write_insights
+from reelstats.plans.bulk import TOTALS, TOTALS_OF, write_insights_from_totals
 from reelstats.sources.messages import classify_messages, parse_changes
 from reelstats.sources.store import SnapshotStore
 
@@ -111,7 +114,9 @@ class BatchMerger:
     """``foreachBatch`` handler: merge films, genres, ratings; refresh; commit.
 
     Stored tables, the batch's quarantined messages and the six insights are
-    published in one snapshot commit tagged with the batch id.
+    published in one snapshot commit tagged with the batch id. The insights are
+    refreshed from per-(film, rating year) totals that each batch updates with
+    only the ratings it replaced, so a batch does not rescan the rating history.
     """
 
     def __init__(self, store: SnapshotStore, stream_key: str, more_than: int = 5):
@@ -138,21 +143,37 @@ class BatchMerger:
             ratings = with_versions(
                 store.read("ratings") or spark.createDataFrame([], schemas.RATINGS)
             )
+            year_totals = None
+            if store.mark(TOTALS_OF) == store.table_path("ratings"):
+                year_totals = store.read(TOTALS)
+            if year_totals is None:
+                year_totals = movie_year_totals(ratings)
             new_movies, new_ratings = apply_changes(movies, ratings, events)
             written = {
                 "movies": store.write_table("movies", new_movies),
                 "ratings": store.write_table("ratings", new_ratings),
                 "message_rejects": store.write_table("message_rejects", rejects),
             }
+            # Only the ratings this batch touched change the totals.
+            touched = bounded_broadcast(
+                rating_changes(events).select("rating_id").distinct()
+            )
+            before = ratings.join(touched, "rating_id", "left_semi")
+            after = spark.read.parquet(written["ratings"]).join(touched, "rating_id", "left_semi")
+            written[TOTALS] = store.write_table(
+                TOTALS, update_year_totals(year_totals, before, after)
+            )
         finally:
             staged.unpersist()
             if events is not None:
                 events.unpersist()
         written.update(
-            write_insights(store, spark.read.parquet(written["movies"]),
-                           spark.read.parquet(written["ratings"]), self.more_than)
+            write_insights_from_totals(
+                store, spark.read.parquet(written["movies"]),
+                spark.read.parquet(written[TOTALS]), self.more_than,
+            )
         )
-        store.commit(written, {self.stream_key: batch_id})
+        store.commit(written, {self.stream_key: batch_id, TOTALS_OF: written["ratings"]})
 
 
 def start_change_stream(messages: DataFrame, store: SnapshotStore, checkpoint: str,

@@ -6,6 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reelstats import schemas
+from reelstats.operators.insights import compute_insights
 from reelstats.operators.merge import apply_changes
 from reelstats.plans import bulk
 from reelstats.session import local_os_path
@@ -65,6 +66,10 @@ def test_stream_equals_one_batch_whatever_the_order(spark, data_root, scratch):
         assert len(commits) == 5
         assert same_rows(want_m, spark_rows(store.read("movies").select(*schemas.MOVIE_COLUMNS)))
         assert same_rows(want_r, spark_rows(store.read("ratings").select(*schemas.RATING_COLUMNS)))
+        # Insights kept up to date batch by batch equal a full recompute.
+        full = compute_insights(store.read("movies"), store.read("ratings"))
+        for name, df in full.items():
+            assert same_rows(spark_rows(df), spark_rows(store.read(name))), name
 
 
 def test_stream_restart_and_replayed_batch(spark, data_root, scratch):
@@ -130,3 +135,25 @@ def test_relay_pages_survive_stops(spark, data_root, scratch):
     assert same_rows(whole, stepped)
     assert len(whole) == changes.count()
     assert max(r[1] for r in whole) == -(-changes.count() // 70)
+
+
+def test_bulk_load_between_stream_batches_keeps_insights_exact(spark, data_root, scratch):
+    import os
+    import shutil
+
+    folder = f"{data_root}/sf0.001"
+    messages = read_table(spark, folder, "change_messages")
+    staged = f"{scratch}/staged"
+    _stage(spark, messages, staged, 4)
+    inbox = f"{scratch}/inbox"
+    os.makedirs(local_os_path(inbox))
+    for i in range(2):
+        shutil.copy2(f"{local_os_path(staged)}/batch-{i:03d}.parquet", local_os_path(inbox))
+    store = _run(spark, folder, inbox, f"{scratch}/run")
+    bulk.bulk_ingest(store, read_table(spark, folder, "export_lines"))
+    for i in range(2, 4):
+        shutil.copy2(f"{local_os_path(staged)}/batch-{i:03d}.parquet", local_os_path(inbox))
+    store = _run(spark, folder, inbox, f"{scratch}/run")
+    full = compute_insights(store.read("movies"), store.read("ratings"))
+    for name, df in full.items():
+        assert same_rows(spark_rows(df), spark_rows(store.read(name))), name

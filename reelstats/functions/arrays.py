@@ -24,8 +24,3 @@ def union_sorted(left, right) -> Column:
 def union_genres(df: DataFrame, left: str, right: str, out: str = "genres") -> DataFrame:
     """Replace ``out`` with the sorted distinct union of columns ``left`` and ``right``."""
     return df.withColumn(out, union_sorted(left, right))
-
-
-def join_genres(c) -> Column:
-    """Genre list as comma-joined text; null elements are skipped."""
-    return F.array_join(F.col(c) if isinstance(c, str) else c, ",")

@@ -20,12 +20,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_integer_text(c, sql_type: str = "bigint") -> Column:
-    """True when ``c`` is strict integer text that fits ``sql_type``."""
-    c = _col(c)
-    return c.rlike(INTEGER_PATTERN) & c.try_cast(sql_type).isNotNull()
-
-
 def strict_integer(c, sql_type: str = "bigint") -> Column:
     """Parse strict integer text; anything else (spaces, signs, decimals) is null."""
     c = _col(c)

@@ -16,7 +16,6 @@ from reelstats import schemas
 
 # One field: quoted (doubled quotes inside), unquoted (no leading quote), or empty.
 _FIELD = r'("(?:[^"]++|"")*+"|[^"|][^|]*+|)'
-MESSAGE_PATTERN = r"^" + r"\|".join([_FIELD] * 5) + r"\z"
 
 # The shape of a valid message: an integer id, two fields, a non-empty integer
 # key and a non-empty payload, each integer optionally quoted.

@@ -300,14 +300,14 @@ def load_from_source(spark: SparkSession, folder: str) -> DataFrame:
 # -- change stream, relay and replay ----------------------------------------------------
 
 def _run_stream(spark: SparkSession, folder: str):
-    from reelstats.streaming.change_stream import read_change_stream, start_change_stream
+    from reelstats.streaming.change_stream import read_change_stream, run_change_stream
 
     prepare(spark)
     work = fresh_folder(spark, "stream")
     store = bulk.new_store(spark, f"{work}/store",
                            table_path(folder, "movies"), table_path(folder, "ratings"))
     messages = read_change_stream(spark, table_path(folder, "change_messages"))
-    query = start_change_stream(messages, store, f"{work}/checkpoint", available_now=True)
+    query = run_change_stream(messages, store, f"{work}/checkpoint", available_now=True)
     query.awaitTermination()
     return store
 

@@ -60,3 +60,11 @@ class SharedFolder:
         finally:
             out.close()
         return bool(self.fs.rename(staging, final))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a single file on its file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())

@@ -92,3 +92,17 @@ class SnapshotStore:
         if not self._commits.write_json(f"{seq:0{_SEQ_WIDTH}d}.json", manifest):
             raise RuntimeError(f"commit {seq} lost a race with another writer")
         return seq
+
+
+INSIGHTS = ("best_movies", "best_genres", "movies_by_year", "movies_by_decade",
+            "average_by_year", "movies_by_genre")
+
+
+def read_insight(store: SnapshotStore, name: str) -> DataFrame:
+    """Unfiltered scan of one stored insight from the newest commit."""
+    if name not in INSIGHTS:
+        raise ValueError(f"unknown insight {name!r}; expected one of {INSIGHTS}")
+    df = store.read(name)
+    if df is None:
+        raise LookupError(f"insight {name!r} has not been stored yet")
+    return df

@@ -11,27 +11,25 @@ boundaries, repeated deliveries or arrival order.
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats import schemas
-from reelstats.session import is_local_path, local_os_path
 from reelstats.functions.joins import bounded_broadcast
 from reelstats.operators.changes import rating_changes
 from reelstats.operators.facts import movie_year_totals, update_year_totals
 from reelstats.operators.merge import apply_changes, with_versions
 from reelstats.plans.bulk import TOTALS, TOTALS_OF, write_insights_from_totals
 from reelstats.sources.messages import classify_messages, parse_changes
+from reelstats.sources.files import is_file
 from reelstats.sources.store import SnapshotStore
 
 DEFAULT_TRIGGER_SECONDS = 20
 
 
-def stream_source(path: str) -> str:
+def stream_source(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts.
 
     The source needs a folder or a glob; a single file is turned into a
@@ -39,7 +37,7 @@ def stream_source(path: str) -> str:
     """
     if any(ch in path for ch in "*?[{"):
         return path
-    if is_local_path(path) and os.path.isfile(local_os_path(path)):
+    if is_file(spark, path):
         head, tail = path.rstrip("/").rsplit("/", 1)
         return f"{head}/{{{tail}}}"
     return path
@@ -54,10 +52,10 @@ def read_change_stream(spark: SparkSession, source: str, max_files_per_trigger:
     """
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "text":
-        return reader.schema(schemas.LINES).text(stream_source(source)).withColumn(
+        return reader.schema(schemas.LINES).text(stream_source(spark, source)).withColumn(
             "arrived_at", F.current_timestamp()
         )
-    return reader.schema(schemas.MESSAGES).format(fmt).load(stream_source(source))
+    return reader.schema(schemas.MESSAGES).format(fmt).load(stream_source(spark, source))
 
 
 def parsed_stream_rows(messages: DataFrame) -> DataFrame:
@@ -176,7 +174,7 @@ class BatchMerger:
         store.commit(written, {self.stream_key: batch_id, TOTALS_OF: written["ratings"]})
 
 
-def start_change_stream(messages: DataFrame, store: SnapshotStore, checkpoint: str,
+def run_change_stream(messages: DataFrame, store: SnapshotStore, checkpoint: str,
                         available_now: bool = True,
                         trigger_seconds: int = DEFAULT_TRIGGER_SECONDS) -> StreamingQuery:
     """Start merging a message stream into ``store``.

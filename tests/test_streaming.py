@@ -48,7 +48,7 @@ def _run(spark, folder, inbox, work, max_files=1):
     store = bulk.new_store(spark, f"{work}/store", f"{folder}/movies.parquet",
                            f"{folder}/ratings.parquet")
     stream = cs.read_change_stream(spark, f"{inbox}/*.parquet", max_files_per_trigger=max_files)
-    cs.start_change_stream(stream, store, f"{work}/checkpoint").awaitTermination()
+    cs.run_change_stream(stream, store, f"{work}/checkpoint").awaitTermination()
     return store
 
 
@@ -157,3 +157,22 @@ def test_bulk_load_between_stream_batches_keeps_insights_exact(spark, data_root,
     full = compute_insights(store.read("movies"), store.read("ratings"))
     for name, df in full.items():
         assert same_rows(spark_rows(df), spark_rows(store.read(name))), name
+
+
+def test_relay_then_stream_equals_one_batch(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    changes = read_table(spark, folder, "changes")
+    relay_changes(changes, f"{scratch}/outbox", f"{scratch}/state", max_pages=2)
+    store = bulk.new_store(spark, f"{scratch}/store", f"{folder}/movies.parquet",
+                           f"{folder}/ratings.parquet")
+    stream = cs.read_change_stream(spark, f"{scratch}/outbox/*", max_files_per_trigger=8)
+    cs.run_change_stream(stream, store, f"{scratch}/checkpoint").awaitTermination()
+    # Relayed messages carry every log row except those with no key or an
+    # empty payload, which the parser sets aside.
+    relayable = changes.where(F.col("key_value").isNotNull() & (F.col("payload") != ""))
+    want_m, want_r = apply_changes(read_table(spark, folder, "movies"),
+                                   read_table(spark, folder, "ratings"), relayable)
+    assert same_rows(spark_rows(want_m.select(*schemas.MOVIE_COLUMNS)),
+                     spark_rows(store.read("movies").select(*schemas.MOVIE_COLUMNS)))
+    assert same_rows(spark_rows(want_r.select(*schemas.RATING_COLUMNS)),
+                     spark_rows(store.read("ratings").select(*schemas.RATING_COLUMNS)))

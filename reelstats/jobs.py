@@ -9,7 +9,6 @@ Every job returns a DataFrame; nothing is collected on the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelstats import schemas
 from reelstats.operators import changes as ch
@@ -22,7 +21,7 @@ from reelstats.operators import merge as mg
 from reelstats.plans import bulk
 from reelstats.session import fresh_folder, prepare
 from reelstats.sources import change_log
-from reelstats.sources.export_file import parse_export_lines
+from reelstats.sources.export_file import encode_export, parse_export_lines
 from reelstats.sources.messages import encode_changes as encode_messages
 from reelstats.sources.messages import parse_changes as parse_messages
 from reelstats.sources.tables import read_source, read_table, table_path
@@ -51,9 +50,8 @@ def denormalize_dropped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_refusals(spark: SparkSession, folder: str) -> DataFrame:
+    """Flattened rows the export format cannot carry."""
     prepare(spark)
-    from reelstats.sources.export_file import encode_export
-
     return encode_export(dn.denormalize(read_source(spark, folder)))[1]
 
 

@@ -41,10 +41,10 @@ def paged_changes(changes: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def average_by_year_by_page(movies: DataFrame, ratings: DataFrame, changes: DataFrame,
                             page_size: int = PAGE_SIZE) -> DataFrame:
     """Rows (page, year, average): the stored rating-year insight after each page."""
-    paged = paged_changes(changes, page_size).persist()
+    # Ranks come from a checkpointed sort, so reusing ``paged`` is cheap.
+    paged = paged_changes(changes, page_size)
     last_page = paged.agg(F.max("page")).first()[0]
     if last_page is None:
-        paged.unpersist()
         return movies.sparkSession.createDataFrame([], "page int, year int, average double")
 
     events = paged.select("id", "page")

@@ -6,7 +6,6 @@ host time zone and adaptive execution can split skewed joins at run time.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,8 +64,3 @@ def is_local_path(path: str) -> bool:
 
 def local_os_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_os_path(path), exist_ok=True)

@@ -13,9 +13,8 @@ from reelstats.operators.insights import average_by_year
 from reelstats.operators.merge import apply_changes
 from reelstats.plans import bulk
 from reelstats.plans.replay import average_by_year_by_page, paged_changes
-from reelstats.sources.export_file import encode_export, parse_export_lines
+from reelstats.sources.export_file import read_export, write_export
 from reelstats.sources.messages import encode_changes, parse_changes
-from reelstats.sources.store import SnapshotStore
 from reelstats.sources.tables import read_source, read_table
 from tests.compare import same_rows, spark_rows
 
@@ -34,10 +33,10 @@ def test_message_round_trip(spark, data_root):
 
 def test_export_round_trip(spark, data_root, scratch):
     rows = dn.denormalize(read_source(spark, f"{data_root}/odd"))
-    lines, refused = encode_export(rows)
-    lines.select("value").write.text(f"{scratch}/export")
-    back, rejects = parse_export_lines(spark.read.text(f"{scratch}/export"))
+    refused = write_export(rows, f"{scratch}/export", f"{scratch}/refused")
+    back, rejects = read_export(spark, f"{scratch}/export")
     assert rejects.count() == 0
+    assert same_rows(spark_rows(refused), spark_rows(spark.read.parquet(f"{scratch}/refused")))
     expected = rows.join(refused.select("rating_id"), "rating_id", "left_anti").select(
         "movie_id",
         F.when(F.col("title") != "", F.col("title")).alias("title"),

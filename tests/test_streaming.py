@@ -1,7 +1,6 @@
 """The change stream over several micro-batches, out of order, with repeats
 and restarts; the parsing stream; and the relay's resumable cursor."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 

@@ -93,6 +93,12 @@ def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     return fa.movie_rating_stats(ratings)
 
 
+def movie_year_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per film and UTC rating year: rating rows, non-null scores, score sum."""
+    (ratings,) = _tables(spark, folder, "ratings")
+    return fa.movie_year_totals(ratings)
+
+
 def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return fa.orphan_ratings(movies, ratings)

@@ -131,3 +131,10 @@ WHERE r.movie_id IS NULL OR NOT EXISTS (SELECT 1 FROM movies m WHERE m.movie_id
 UNRATED_MOVIES_SQL = """
 SELECT * FROM movies m WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.movie_id = m.movie_id)
 """
+
+MOVIE_YEAR_TOTALS_SQL = """
+SELECT movie_id, year(make_timestamp(epoch_us(rated_at))) AS rating_year,
+       count(*)::BIGINT AS num_rows, count(rating_value)::BIGINT AS num_scores,
+       coalesce(sum(rating_value), 0)::BIGINT AS score_sum
+FROM ratings GROUP BY 1, 2
+"""

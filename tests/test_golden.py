@@ -1,6 +1,8 @@
 """The hand-made catalogue through bulk load, one batch of changes, and the
 stored and live questions, with answers worked out by hand."""
 
+import json
+
 import pytest
 
 from reelstats.operators import insights as ins
@@ -101,3 +103,13 @@ def test_top_n_validates(spark, loaded):
     every = ins.top_movies(loaded.read("best_movies"), None).orderBy("position").collect()
     assert [r.position for r in every] == [1, 2, 3]
     assert [r.movie_id for r in every] == [1, 2, 4]
+
+
+def test_json_publishing(spark, loaded, scratch):
+    from reelstats.sources.json_sink import export_json
+
+    export_json(ins.top_movies(loaded.read("best_movies"), 2), f"{scratch}/top")
+    rows = spark.read.text(f"{scratch}/top").collect()
+    assert len(rows) == 2
+    first = json.loads(rows[0].value)
+    assert isinstance(first["id"], str) and set(first) >= {"id", "title", "average", "position"}

@@ -31,6 +31,7 @@ CASES = {
     "rating_facts": (jobs.rating_facts, facts.RATING_FACTS_SQL),
     "movie_rating_stats": (jobs.movie_rating_stats, facts.MOVIE_RATING_STATS_SQL),
     "orphan_ratings": (jobs.orphan_ratings, facts.ORPHAN_RATINGS_SQL),
+    "movie_year_totals": (jobs.movie_year_totals, facts.MOVIE_YEAR_TOTALS_SQL),
     "unrated_movies": (jobs.unrated_movies, facts.UNRATED_MOVIES_SQL),
     "live_best_movies": (jobs.live_best_movies, live.LIVE_BEST_MOVIES_SQL),
     "live_best_genres": (jobs.live_best_genres, live.LIVE_BEST_GENRES_SQL),

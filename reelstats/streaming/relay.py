@@ -51,15 +51,16 @@ class RelayState:
         return [r["folder"] for r in self.rounds()]
 
 
-def _page_rows(pending: DataFrame, first_page: int, page_size: int,
-               max_pages: int | None) -> DataFrame:
-    ranked = with_global_rank(pending.select("id"), [F.col("id")], "_rank")
+def _paged_messages(pending: DataFrame, first_page: int, page_size: int,
+                    max_pages: int | None) -> DataFrame:
+    """Encoded messages of the pending rows with their page numbers."""
+    ranked = with_global_rank(encode_changes(pending), [F.col("id")], "_rank")
     paged = ranked.withColumn(
         "page", (F.lit(first_page) + F.floor((F.col("_rank") - 1) / page_size)).cast("int")
     )
     if max_pages is not None:
         paged = paged.where(F.col("page") < first_page + max_pages)
-    return paged.select("id", "page")
+    return paged.select("value", F.current_timestamp().alias("arrived_at"), "id", "page")
 
 
 def relay_round(changes: DataFrame, outbox: str, state: RelayState,
@@ -76,10 +77,7 @@ def relay_round(changes: DataFrame, outbox: str, state: RelayState,
         target = f"{outbox.rstrip('/')}/{done[0]}"
     else:
         pending = changes.where(F.col("id") > F.lit(cursor))
-        pages = _page_rows(pending, pages_sent + 1, page_size, max_pages)
-        messages = encode_changes(pending).join(pages, "id").select(
-            "value", F.current_timestamp().alias("arrived_at"), "id", "page"
-        )
+        messages = _paged_messages(pending, pages_sent + 1, page_size, max_pages)
         if messages.isEmpty():
             return 0
         if outbox_files.exists(name):

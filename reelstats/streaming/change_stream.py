@@ -11,6 +11,8 @@ boundaries, repeated deliveries or arrival order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,10 +149,10 @@ class BatchMerger:
             if year_totals is None:
                 year_totals = movie_year_totals(ratings)
             new_movies, new_ratings = apply_changes(movies, ratings, events)
+            quarantine_batch(store, self.stream_key, batch_id, rejects)
             written = {
                 "movies": store.write_table("movies", new_movies),
                 "ratings": store.write_table("ratings", new_ratings),
-                "message_rejects": store.write_table("message_rejects", rejects),
             }
             # Only the ratings this batch touched change the totals.
             touched = bounded_broadcast(
@@ -174,6 +176,58 @@ class BatchMerger:
         store.commit(written, {self.stream_key: batch_id, TOTALS_OF: written["ratings"]})
 
 
+def _quarantine_dir(store: SnapshotStore, stream_key: str) -> str:
+    import hashlib
+
+    digest = hashlib.sha1(stream_key.encode("utf-8")).hexdigest()[:16]
+    return f"{store.root}/quarantine/messages-{digest}"
+
+
+def _first_complete(store: SnapshotStore, folder: str, batch_dir: str) -> str | None:
+    from reelstats.sources.files import SharedFolder
+
+    attempts = SharedFolder(store.spark, f"{folder}/{batch_dir}")
+    for name in attempts.names():
+        if name.startswith("attempt=") and attempts.exists(f"{name}/_SUCCESS"):
+            return f"{folder}/{batch_dir}/{name}"
+    return None
+
+
+def quarantine_batch(store: SnapshotStore, stream_key: str, batch_id: int,
+                     rejects: DataFrame) -> None:
+    """Keep a batch's unreadable messages in an append-only folder per batch id.
+
+    Each attempt writes its own folder; a batch replayed after a failure finds
+    a complete attempt and writes nothing again.
+    """
+    folder = _quarantine_dir(store, stream_key)
+    batch_dir = f"batch_id={batch_id}"
+    if _first_complete(store, folder, batch_dir) is None:
+        rejects.write.mode("errorifexists").parquet(
+            f"{folder}/{batch_dir}/attempt={uuid.uuid4().hex[:12]}"
+        )
+
+
+def read_quarantine(store: SnapshotStore, checkpoint: str) -> DataFrame:
+    """All messages the stream with this checkpoint set aside, for committed batches."""
+    from reelstats.sources.files import SharedFolder
+
+    key = f"stream:{checkpoint}"
+    last = store.mark(key)
+    folder = _quarantine_dir(store, key)
+    spark = store.spark
+    paths = []
+    if last is not None:
+        for name in SharedFolder(spark, folder).names():
+            if name.startswith("batch_id=") and int(name.split("=", 1)[1]) <= last:
+                path = _first_complete(store, folder, name)
+                if path is not None:
+                    paths.append(path)
+    if not paths:
+        return spark.createDataFrame([], schemas.MESSAGES)
+    return spark.read.schema(schemas.MESSAGES).parquet(*paths)
+
+
 def run_change_stream(messages: DataFrame, store: SnapshotStore, checkpoint: str,
                         available_now: bool = True,
                         trigger_seconds: int = DEFAULT_TRIGGER_SECONDS) -> StreamingQuery:

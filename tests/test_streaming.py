@@ -65,6 +65,10 @@ def test_stream_equals_one_batch_whatever_the_order(spark, data_root, scratch):
         assert len(commits) == 5
         assert same_rows(want_m, spark_rows(store.read("movies").select(*schemas.MOVIE_COLUMNS)))
         assert same_rows(want_r, spark_rows(store.read("ratings").select(*schemas.RATING_COLUMNS)))
+        # Every unreadable message of every batch is quarantined once.
+        _, want_rejects = parse_changes(messages)
+        got_rejects = cs.read_quarantine(store, f"{scratch}/run-{reverse}/checkpoint")
+        assert same_rows(spark_rows(want_rejects), spark_rows(got_rejects))
         # Insights kept up to date batch by batch equal a full recompute.
         full = compute_insights(store.read("movies"), store.read("ratings"))
         for name, df in full.items():

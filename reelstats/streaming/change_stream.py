@@ -11,6 +11,7 @@ boundaries, repeated deliveries or arrival order.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -25,7 +26,7 @@ from reelstats.operators.facts import movie_year_totals, update_year_totals
 from reelstats.operators.merge import apply_changes, with_versions
 from reelstats.plans.bulk import TOTALS, TOTALS_OF, write_insights_from_totals
 from reelstats.sources.messages import classify_messages, parse_changes
-from reelstats.sources.files import is_file
+from reelstats.sources.files import SharedFolder, is_file
 from reelstats.sources.store import SnapshotStore
 
 DEFAULT_TRIGGER_SECONDS = 20
@@ -113,8 +114,9 @@ def distinct_events(events: DataFrame) -> DataFrame:
 class BatchMerger:
     """``foreachBatch`` handler: merge films, genres, ratings; refresh; commit.
 
-    Stored tables, the batch's quarantined messages and the six insights are
-    published in one snapshot commit tagged with the batch id. The insights are
+    Stored tables, rating-year totals and the six insights are published in one
+    snapshot commit tagged with the batch id; unreadable messages go to an
+    append-only quarantine folder per batch first. The insights are
     refreshed from per-(film, rating year) totals that each batch updates with
     only the ratings it replaced, so a batch does not rescan the rating history.
     """
@@ -177,15 +179,11 @@ class BatchMerger:
 
 
 def _quarantine_dir(store: SnapshotStore, stream_key: str) -> str:
-    import hashlib
-
     digest = hashlib.sha1(stream_key.encode("utf-8")).hexdigest()[:16]
     return f"{store.root}/quarantine/messages-{digest}"
 
 
 def _first_complete(store: SnapshotStore, folder: str, batch_dir: str) -> str | None:
-    from reelstats.sources.files import SharedFolder
-
     attempts = SharedFolder(store.spark, f"{folder}/{batch_dir}")
     for name in attempts.names():
         if name.startswith("attempt=") and attempts.exists(f"{name}/_SUCCESS"):
@@ -210,8 +208,6 @@ def quarantine_batch(store: SnapshotStore, stream_key: str, batch_id: int,
 
 def read_quarantine(store: SnapshotStore, checkpoint: str) -> DataFrame:
     """All messages the stream with this checkpoint set aside, for committed batches."""
-    from reelstats.sources.files import SharedFolder
-
     key = f"stream:{checkpoint}"
     last = store.mark(key)
     folder = _quarantine_dir(store, key)

@@ -47,14 +47,22 @@ def _touched(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return stored.join(keys, key, "left_semi")
 
 
-def merge_movies(movies: DataFrame, changes: DataFrame) -> DataFrame:
+def batch_keys(keys: DataFrame, broadcast: bool | None) -> DataFrame:
+    """The batch's keys, broadcast when known small (``None``: count them first)."""
+    if broadcast is None:
+        return bounded_broadcast(keys)
+    return F.broadcast(keys) if broadcast else keys
+
+
+def merge_movies(movies: DataFrame, changes: DataFrame,
+                 broadcast: bool | None = None) -> DataFrame:
     """Film events set title and year (null year included); genres stay as stored.
 
     A film not yet stored is added with null genres.
     """
     stored = with_versions(movies)
     events = _latest(movie_changes(changes), "movie_id", ["title", "year"])
-    keys = bounded_broadcast(events.select("movie_id"))
+    keys = batch_keys(events.select("movie_id"), broadcast)
     old = _touched(stored, keys, "movie_id").select(
         "movie_id", "genres", F.col("title").alias("_t"), F.col("year").alias("_y"),
         F.col(VERSION).alias("_v"),
@@ -70,7 +78,8 @@ def merge_movies(movies: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.join(keys, "movie_id", "left_anti").unionByName(updated.select(*stored.columns))
 
 
-def merge_genres(movies: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_genres(movies: DataFrame, changes: DataFrame,
+                 broadcast: bool | None = None) -> DataFrame:
     """Genre events are unioned into each film's list, sorted by code point.
 
     A stored null list counts as empty; a film not yet stored is added with
@@ -78,7 +87,7 @@ def merge_genres(movies: DataFrame, changes: DataFrame) -> DataFrame:
     """
     stored = with_versions(movies)
     additions = genre_additions(changes).withColumnRenamed("genres", "_new")
-    keys = bounded_broadcast(additions.select("movie_id"))
+    keys = batch_keys(additions.select("movie_id"), broadcast)
     old = _touched(stored, keys, "movie_id")
     updated = additions.join(old, "movie_id", "left").withColumn(
         "genres", union_sorted("genres", "_new")
@@ -86,11 +95,12 @@ def merge_genres(movies: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.join(keys, "movie_id", "left_anti").unionByName(updated.select(*stored.columns))
 
 
-def merge_ratings(ratings: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_ratings(ratings: DataFrame, changes: DataFrame,
+                  broadcast: bool | None = None) -> DataFrame:
     """Rating events insert or replace whole rows; ``feeling`` becomes null."""
     stored = with_versions(ratings)
     events = _latest(rating_changes(changes), "rating_id", ["movie_id", "rating_value", "rated_at"])
-    keys = bounded_broadcast(events.select("rating_id"))
+    keys = batch_keys(events.select("rating_id"), broadcast)
     old = _touched(stored, keys, "rating_id").select(
         "rating_id", *[F.col(c).alias(f"_{c}") for c in schemas.RATING_COLUMNS[1:]],
         F.col(VERSION).alias("_v"),
@@ -111,14 +121,18 @@ def merge_ratings(ratings: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.join(keys, "rating_id", "left_anti").unionByName(updated.select(*stored.columns))
 
 
-def apply_changes(movies: DataFrame, ratings: DataFrame, changes: DataFrame):
+def apply_changes(movies: DataFrame, ratings: DataFrame, changes: DataFrame,
+                  broadcast: dict[str, bool] | None = None):
     """Apply one batch in the fixed order films, genres, ratings.
 
-    Returns ``(movies, ratings)``, both with ``change_id``.
+    ``broadcast`` maps a target to whether its keys are known to be small
+    enough to broadcast; targets not named are counted first. Returns
+    ``(movies, ratings)``, both with ``change_id``.
     """
-    after_films = merge_movies(movies, changes)
-    after_genres = merge_genres(after_films, changes)
-    return after_genres, merge_ratings(ratings, changes)
+    known = broadcast or {}
+    after_films = merge_movies(movies, changes, known.get(schemas.TARGET_MOVIES))
+    after_genres = merge_genres(after_films, changes, known.get(schemas.TARGET_GENRE))
+    return after_genres, merge_ratings(ratings, changes, known.get(schemas.TARGET_RATINGS))
 
 
 # Reference SQL (DuckDB). Each builder takes the names of the stored-table and

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats import schemas
-from reelstats.functions.joins import bounded_broadcast
+from reelstats.functions.joins import DEFAULT_BROADCAST_ROWS
 from reelstats.operators.changes import rating_changes
 from reelstats.operators.facts import movie_year_totals, update_year_totals
-from reelstats.operators.merge import apply_changes, with_versions
+from reelstats.operators.merge import apply_changes, batch_keys, with_versions
 from reelstats.plans.bulk import TOTALS, TOTALS_OF, write_insights_from_totals
 from reelstats.sources.messages import classify_messages, parse_changes
 from reelstats.sources.files import SharedFolder, is_file
@@ -111,6 +111,17 @@ def distinct_events(events: DataFrame) -> DataFrame:
     ).select("id", "_e.target", "_e.operation", "_e.key_value", "_e.payload")
 
 
+def targets_within(events: DataFrame, max_rows: int) -> dict[str, bool]:
+    """For each effective target: does the batch hold at most ``max_rows`` of its events?"""
+    targets = [schemas.TARGET_MOVIES, schemas.TARGET_GENRE, schemas.TARGET_RATINGS]
+    counts = {
+        r["target"]: r["n"]
+        for r in events.where(F.col("target").isin(targets))
+        .groupBy("target").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    return {t: counts.get(t, 0) <= max_rows for t in targets}
+
+
 class BatchMerger:
     """``foreachBatch`` handler: merge films, genres, ratings; refresh; commit.
 
@@ -138,9 +149,10 @@ class BatchMerger:
         events = None
         try:
             parsed, rejects = parse_changes(staged)
-            # Parsed once; every merge step and size check reads the cached events.
+            # Parsed once; every merge step reads the cached events. One count
+            # per target bounds the keys each merge broadcasts.
             events = distinct_events(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-            events.count()
+            small = targets_within(events, DEFAULT_BROADCAST_ROWS)
             movies = with_versions(store.read("movies") or spark.createDataFrame([], schemas.MOVIES))
             ratings = with_versions(
                 store.read("ratings") or spark.createDataFrame([], schemas.RATINGS)
@@ -150,15 +162,16 @@ class BatchMerger:
                 year_totals = store.read(TOTALS)
             if year_totals is None:
                 year_totals = movie_year_totals(ratings)
-            new_movies, new_ratings = apply_changes(movies, ratings, events)
+            new_movies, new_ratings = apply_changes(movies, ratings, events, small)
             quarantine_batch(store, self.stream_key, batch_id, rejects)
             written = {
                 "movies": store.write_table("movies", new_movies),
                 "ratings": store.write_table("ratings", new_ratings),
             }
             # Only the ratings this batch touched change the totals.
-            touched = bounded_broadcast(
-                rating_changes(events).select("rating_id").distinct()
+            touched = batch_keys(
+                rating_changes(events).select("rating_id").distinct(),
+                small[schemas.TARGET_RATINGS],
             )
             before = ratings.join(touched, "rating_id", "left_semi")
             after = spark.read.parquet(written["ratings"]).join(touched, "rating_id", "left_semi")

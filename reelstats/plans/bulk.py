@@ -19,7 +19,7 @@ from reelstats.operators.extract import settle_movies, settle_ratings
 from reelstats.operators.facts import movie_year_totals, rated_movie_totals_from
 from reelstats.operators.insights import INSIGHT_NAMES, all_insights
 from reelstats.operators.merge import upsert, with_versions
-from reelstats.sources.export_file import encode_export, parse_export_lines
+from reelstats.sources.export_file import classify_export_lines, encode_export, split_classified
 from reelstats.sources.store import SnapshotStore
 
 
@@ -124,8 +124,9 @@ def bulk_ingest(store: SnapshotStore, lines: DataFrame, more_than: int = 5) -> i
     changes nothing. Returns the commit sequence.
     """
     spark = lines.sparkSession
-    rows, rejects = parse_export_lines(lines)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    # Lines are parsed once; typed rows and rejects both read the cached verdicts.
+    classified = classify_export_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, rejects = split_classified(classified)
     settled = {
         "movies": with_versions(settle_movies(rows)).persist(StorageLevel.MEMORY_AND_DISK),
         "ratings": with_versions(settle_ratings(rows)).persist(StorageLevel.MEMORY_AND_DISK),
@@ -141,7 +142,7 @@ def bulk_ingest(store: SnapshotStore, lines: DataFrame, more_than: int = 5) -> i
     finally:
         for df in settled.values():
             df.unpersist()
-        rows.unpersist()
+        classified.unpersist()
     insights, marks = write_insights(store, spark.read.parquet(written["movies"]),
                                      written["ratings"], more_than)
     written.update(insights)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from reelstats import schemas
 from reelstats.operators.denormalize import denormalize
 from reelstats.operators.extract import settle_movies, settle_ratings
-from reelstats.operators.facts import movie_year_totals, rated_movie_totals_from
+from reelstats.operators.facts import movie_year_totals, rated_movie_totals_from, update_year_totals
 from reelstats.operators.insights import INSIGHT_NAMES, all_insights
-from reelstats.operators.merge import upsert, with_versions
+from reelstats.operators.merge import batch_keys, upsert, with_versions
 from reelstats.sources.export_file import classify_export_lines, encode_export, split_classified
 from reelstats.sources.store import SnapshotStore
 
@@ -132,6 +132,10 @@ def bulk_ingest(store: SnapshotStore, lines: DataFrame, more_than: int = 5) -> i
         "ratings": with_versions(settle_ratings(rows)).persist(StorageLevel.MEMORY_AND_DISK),
     }
     keys = {"movies": "movie_id", "ratings": "rating_id"}
+    stored_ratings = store.read("ratings")
+    current_totals = store.read(TOTALS) if (
+        stored_ratings is not None and store.mark(TOTALS_OF) == store.table_path("ratings")
+    ) else None
     try:
         written = {}
         for name, updates in settled.items():
@@ -139,13 +143,29 @@ def bulk_ingest(store: SnapshotStore, lines: DataFrame, more_than: int = 5) -> i
             merged = updates if stored is None else upsert(with_versions(stored), updates, keys[name])
             written[name] = store.write_table(name, merged)
         written["export_rejects"] = store.write_table("export_rejects", rejects)
+        if current_totals is not None:
+            # Totals move by the loaded ratings only: old versions out, new in.
+            loaded = settled["ratings"]
+            replaced = stored_ratings.join(
+                batch_keys(loaded.select("rating_id"), None), "rating_id", "left_semi"
+            )
+            written[TOTALS] = store.write_table(
+                TOTALS, update_year_totals(current_totals, replaced, loaded)
+            )
     finally:
         for df in settled.values():
             df.unpersist()
         classified.unpersist()
-    insights, marks = write_insights(store, spark.read.parquet(written["movies"]),
-                                     written["ratings"], more_than)
-    written.update(insights)
+    if TOTALS in written:
+        written.update(write_insights_from_totals(
+            store, spark.read.parquet(written["movies"]), spark.read.parquet(written[TOTALS]),
+            more_than,
+        ))
+        marks = {TOTALS_OF: written["ratings"]}
+    else:
+        insights, marks = write_insights(store, spark.read.parquet(written["movies"]),
+                                         written["ratings"], more_than)
+        written.update(insights)
     return store.commit(written, marks)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelstats import schemas
 from reelstats.operators import denormalize as dn
 from reelstats.operators.facts import rated_movie_totals
-from reelstats.operators.insights import average_by_year
+from reelstats.operators.insights import average_by_year, compute_insights
 from reelstats.operators.merge import apply_changes
 from reelstats.plans import bulk
 from reelstats.plans.replay import average_by_year_by_page, paged_changes
@@ -95,6 +95,10 @@ def test_bulk_ingest_is_idempotent(spark, data_root, scratch):
     assert same_rows(first, spark_rows(store.read("ratings").select(*schemas.RATING_COLUMNS)))
     assert same_rows(first_best, spark_rows(store.read("best_movies")))
     assert len(store.manifests()) == 3
+    # The second load updated the totals incrementally; they equal a full recompute.
+    full = compute_insights(store.read("movies"), store.read("ratings"))
+    for name, df in full.items():
+        assert same_rows(spark_rows(df), spark_rows(store.read(name))), name
 
 
 def test_refresh_replaces_insights_whole(spark, data_root, scratch):

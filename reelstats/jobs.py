@@ -35,16 +35,19 @@ def _tables(spark: SparkSession, folder: str, *names: str):
 # -- source database and export ------------------------------------------------
 
 def source_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts that explain what the export keeps and drops, one row per measure."""
     prepare(spark)
     return dn.source_profile(read_source(spark, folder))
 
 
 def denormalize(spark: SparkSession, folder: str) -> DataFrame:
+    """One flat row per source rating of a known film with a known score."""
     prepare(spark)
     return dn.denormalize(read_source(spark, folder))
 
 
 def denormalize_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Source ratings the flat rows leave out, with the reason."""
     prepare(spark)
     return dn.denormalize_dropped(read_source(spark, folder))
 
@@ -64,31 +67,37 @@ def export_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the export lines that follow the format."""
     (lines,) = _tables(spark, folder, "export_lines")
     return parse_export_lines(lines)[0]
 
 
 def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines that break the format, verbatim."""
     (lines,) = _tables(spark, folder, "export_lines")
     return parse_export_lines(lines)[1]
 
 
 def extract_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct film rows found in the parsed export."""
     return ex.extract_movies(read_export(spark, folder))
 
 
 def extract_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rating rows found in the parsed export."""
     return ex.extract_ratings(read_export(spark, folder))
 
 
 # -- stored-table questions ------------------------------------------------------
 
 def rating_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ratings paired with their stored films."""
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return fa.rating_facts(movies, ratings)
 
 
 def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per film: rating rows, score sum and mean score."""
     (ratings,) = _tables(spark, folder, "ratings")
     return fa.movie_rating_stats(ratings)
 
@@ -100,11 +109,13 @@ def movie_year_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ratings whose film is not stored."""
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return fa.orphan_ratings(movies, ratings)
 
 
 def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored films without a stored rating."""
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return fa.unrated_movies(movies, ratings)
 
@@ -128,64 +139,77 @@ movies_by_genre = _stored_insight("movies_by_genre")
 
 
 def top_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best stored films, ties by film id."""
     return ins.top_movies(best_movies(spark, folder), 10)
 
 
 def top_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best stored genres, ties by genre."""
     return ins.top_genres(best_genres(spark, folder), 10)
 
 
 def approx_movies_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based count of distinct rated films per genre."""
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return ins.approx_movies_by_genre(movies, ratings)
 
 
 def approx_movies_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based count of distinct rated films per release year."""
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return ins.approx_movies_by_year(movies, ratings)
 
 
 def live_best_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """On-demand best films (more than five ratings) from the base tables."""
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return lv.live_best_movies(movies, ratings)
 
 
 def live_best_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """On-demand genre means weighting every rating row."""
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return lv.live_best_genres(movies, ratings)
 
 
 def live_movies_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue films per release year."""
     (movies,) = _tables(spark, folder, "movies")
     return lv.live_movies_by_year(movies)
 
 
 def live_movies_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue films per release decade."""
     (movies,) = _tables(spark, folder, "movies")
     return lv.live_movies_by_decade(movies)
 
 
 def live_average_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score per rating year over every stored rating."""
     (ratings,) = _tables(spark, folder, "ratings")
     return lv.live_average_by_year(ratings)
 
 
 def live_movies_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue films per genre element."""
     (movies,) = _tables(spark, folder, "movies")
     return lv.live_movies_by_genre(movies)
 
 
 def live_top_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best films on demand, ties by title and year descending."""
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return lv.live_top_movies(movies, ratings, 10)
 
 
 def live_top_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best genres on demand."""
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return lv.live_top_genres(movies, ratings, 10)
 
 
 def stored_live_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups where a stored insight and its live twin disagree."""
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return lv.stored_live_diff(ins.compute_insights(movies, ratings), lv.live_insights(movies, ratings))
 
@@ -193,36 +217,43 @@ def stored_live_diff(spark: SparkSession, folder: str) -> DataFrame:
 # -- change log -------------------------------------------------------------------
 
 def movie_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Film events of the change log with typed title and year."""
     (changes,) = _tables(spark, folder, "changes")
     return ch.movie_changes(changes)
 
 
 def rating_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating events of the change log with typed payloads."""
     (changes,) = _tables(spark, folder, "changes")
     return ch.rating_changes(changes)
 
 
 def genre_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre payloads of the change log per film."""
     (changes,) = _tables(spark, folder, "changes")
     return ch.genre_changes(changes)
 
 
 def read_changes_since(spark: SparkSession, folder: str) -> DataFrame:
+    """The first page of the change log (1000 rows after cursor 0)."""
     (changes,) = _tables(spark, folder, "changes")
     return change_log.read_changes_since(changes, cursor=0, max_rows=1000)
 
 
 def encode_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The change log as fully quoted pipe-delimited messages."""
     (changes,) = _tables(spark, folder, "changes")
     return encode_messages(changes)
 
 
 def parse_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Relayed messages parsed into typed events."""
     (messages,) = _tables(spark, folder, "change_messages")
     return parse_messages(messages)[0]
 
 
 def change_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Relayed messages that cannot be read, verbatim."""
     (messages,) = _tables(spark, folder, "change_messages")
     return parse_messages(messages)[1]
 
@@ -247,14 +278,17 @@ def _merge_job(spark, folder, step, table_name):
 
 
 def merge_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Film events merged into the stored films and published."""
     return _contract_movies(_merge_job(spark, folder, mg.merge_movies, "movies"))
 
 
 def merge_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre events merged into the stored films and published."""
     return _contract_movies(_merge_job(spark, folder, mg.merge_genres, "movies"))
 
 
 def merge_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating events merged into the stored ratings and published."""
     return _contract_ratings(_merge_job(spark, folder, mg.merge_ratings, "ratings"))
 
 

@@ -179,3 +179,16 @@ def test_relay_then_stream_equals_one_batch(spark, data_root, scratch):
                      spark_rows(store.read("movies").select(*schemas.MOVIE_COLUMNS)))
     assert same_rows(spark_rows(want_r.select(*schemas.RATING_COLUMNS)),
                      spark_rows(store.read("ratings").select(*schemas.RATING_COLUMNS)))
+
+
+def test_text_message_stream(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    messages = read_table(spark, folder, "change_messages")
+    # Plain text files hold one message per line; keep lines without line breaks.
+    lines = messages.where(~F.col("value").rlike("[\\r\\n]")).select("value")
+    lines.coalesce(2).write.text(f"{scratch}/inbox")
+    stream = cs.read_change_stream(spark, f"{scratch}/inbox", max_files_per_trigger=1, fmt="text")
+    cs.start_parsing_stream(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    events, _ = cs.read_parsed_output(spark, f"{scratch}/out")
+    want, _ = parse_changes(lines.withColumn("arrived_at", F.current_timestamp()))
+    assert same_rows(spark_rows(events), spark_rows(want))

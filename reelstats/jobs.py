@@ -258,11 +258,11 @@ def change_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return parse_messages(messages)[1]
 
 
-def _contract_movies(df: DataFrame) -> DataFrame:
+def _movie_columns(df: DataFrame) -> DataFrame:
     return df.select(*schemas.MOVIE_COLUMNS)
 
 
-def _contract_ratings(df: DataFrame) -> DataFrame:
+def _rating_columns(df: DataFrame) -> DataFrame:
     return df.select(*schemas.RATING_COLUMNS)
 
 
@@ -279,17 +279,17 @@ def _merge_job(spark, folder, step, table_name):
 
 def merge_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Film events merged into the stored films and published."""
-    return _contract_movies(_merge_job(spark, folder, mg.merge_movies, "movies"))
+    return _movie_columns(_merge_job(spark, folder, mg.merge_movies, "movies"))
 
 
 def merge_genres(spark: SparkSession, folder: str) -> DataFrame:
     """Genre events merged into the stored films and published."""
-    return _contract_movies(_merge_job(spark, folder, mg.merge_genres, "movies"))
+    return _movie_columns(_merge_job(spark, folder, mg.merge_genres, "movies"))
 
 
 def merge_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Rating events merged into the stored ratings and published."""
-    return _contract_ratings(_merge_job(spark, folder, mg.merge_ratings, "ratings"))
+    return _rating_columns(_merge_job(spark, folder, mg.merge_ratings, "ratings"))
 
 
 def apply_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,7 +302,7 @@ def apply_changes(spark: SparkSession, folder: str) -> DataFrame:
         "movies": store.write_table("movies", new_movies),
         "ratings": store.write_table("ratings", new_ratings),
     })
-    return _contract_movies(store.read("movies"))
+    return _movie_columns(store.read("movies"))
 
 
 # -- batch loads ----------------------------------------------------------------------
@@ -313,7 +313,7 @@ def bulk_ingest(spark: SparkSession, folder: str) -> DataFrame:
     store = bulk.new_store(spark, fresh_folder(spark, "store"),
                            table_path(folder, "movies"), table_path(folder, "ratings"))
     bulk.bulk_ingest(store, lines)
-    return _contract_ratings(store.read("ratings"))
+    return _rating_columns(store.read("ratings"))
 
 
 def refresh_insights(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,7 +332,7 @@ def load_from_source(spark: SparkSession, folder: str) -> DataFrame:
     lines_dir, _ = bulk.export_snapshot(read_source(spark, folder), work)
     store = bulk.new_store(spark, f"{work}/store")
     bulk.bulk_ingest(store, spark.read.schema(schemas.LINES).text(lines_dir))
-    return _contract_movies(store.read("movies"))
+    return _movie_columns(store.read("movies"))
 
 
 # -- change stream, relay and replay ----------------------------------------------------
@@ -352,12 +352,12 @@ def _run_stream(spark: SparkSession, folder: str):
 
 def stream_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the relayed messages through the change stream; returns stored movies."""
-    return _contract_movies(_run_stream(spark, folder).read("movies"))
+    return _movie_columns(_run_stream(spark, folder).read("movies"))
 
 
 def stream_changes_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the relayed messages through the change stream; returns stored ratings."""
-    return _contract_ratings(_run_stream(spark, folder).read("ratings"))
+    return _rating_columns(_run_stream(spark, folder).read("ratings"))
 
 
 def read_change_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,7 +140,7 @@ def capture_changes(before: dict[str, DataFrame], after: dict[str, DataFrame],
     )
 
 
-# Reference SQL (DuckDB) for the typed views of the change log.
+# Equivalent SQL (DuckDB) for the typed views of the change log.
 
 def _lenient_int(expr: str, sql_type: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({expr}), '-?[0-9]+') "

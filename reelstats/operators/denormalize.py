@@ -138,7 +138,7 @@ def source_profile(src: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the flattening
+# Equivalent SQL (DuckDB, tables as views under their names) for the flattening
 # and profiling above; the tests compare the DataFrame results with it.
 
 FILM_GENRES_CTE = """

@@ -34,7 +34,7 @@ def settle_ratings(export: DataFrame) -> DataFrame:
     ).select("rating_id", "_r.movie_id", "_r.rating_value", "_r.feeling", "_r.rated_at")
 
 
-# Reference SQL (DuckDB) over the parsed export rows.
+# Equivalent SQL (DuckDB) over the parsed export rows.
 
 def _with_parsed(select: str) -> str:
     from reelstats.sources.export_file import PARSED_EXPORT_CTE

@@ -110,7 +110,7 @@ def rated_movie_totals(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return rated_movie_totals_from(movies, movie_year_totals(ratings))
 
 
-# Reference SQL (DuckDB) over the stored tables.
+# Equivalent SQL (DuckDB) over the stored tables.
 
 RATING_FACTS_SQL = """
 SELECT r.rating_id, r.movie_id, m.title, m.year, m.genres, r.rating_value, r.rated_at

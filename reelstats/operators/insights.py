@@ -160,7 +160,7 @@ def approx_movies_by_year(movies: DataFrame, ratings: DataFrame, rsd: float = 0.
     return facts.groupBy("year").agg(F.approx_count_distinct("movie_id", rsd).alias("movies"))
 
 
-# Reference SQL (DuckDB): each insight stated directly over the fact rows.
+# Equivalent SQL (DuckDB): each insight stated directly over the fact rows.
 
 _FACTS = """facts AS (
     SELECT r.rating_id, r.movie_id, m.title, m.year, m.genres, r.rating_value, r.rated_at

@@ -153,7 +153,7 @@ def live_insights(movies: DataFrame, ratings: DataFrame, more_than: int = 5) ->
     }
 
 
-# Reference SQL (DuckDB) for the live answers.
+# Equivalent SQL (DuckDB) for the live answers.
 
 _STATS = """stats AS (
     SELECT movie_id, count(*) AS num_ratings, coalesce(sum(rating_value), 0) AS rating_sum,

@@ -135,7 +135,7 @@ def apply_changes(movies: DataFrame, ratings: DataFrame, changes: DataFrame,
     return after_genres, merge_ratings(ratings, changes, known.get(schemas.TARGET_RATINGS))
 
 
-# Reference SQL (DuckDB). Each builder takes the names of the stored-table and
+# Equivalent SQL (DuckDB). Each builder takes the names of the stored-table and
 # change relations so the steps can be chained the way a batch applies them.
 
 def _latest_sql(events: str, key: str) -> str:

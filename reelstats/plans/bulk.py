@@ -124,7 +124,7 @@ def bulk_ingest(store: SnapshotStore, lines: DataFrame, more_than: int = 5) -> i
     changes nothing. Returns the commit sequence.
     """
     spark = lines.sparkSession
-    # Lines are parsed once; typed rows and rejects both read the cached verdicts.
+    # Lines are parsed once; typed rows and rejects both read the cached classification.
     classified = classify_export_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     rows, rejects = split_classified(classified)
     settled = {
@@ -183,7 +183,7 @@ def new_store(spark, root: str, movies_path: str | None = None,
     return store
 
 
-# Reference SQL (DuckDB) for the batch jobs' results.
+# Equivalent SQL (DuckDB) for the batch jobs' results.
 
 def _bulk_ratings_sql() -> str:
     from reelstats.sources.export_file import PARSED_EXPORT_CTE

@@ -22,5 +22,5 @@ def append_changes(events: DataFrame, log_dir: str) -> None:
     events.write.mode("append").parquet(log_dir)
 
 
-# Reference SQL (DuckDB): the first page from cursor 0.
+# Equivalent SQL (DuckDB): the first page from cursor 0.
 READ_CHANGES_SINCE_SQL = "SELECT * FROM changes WHERE id > 0 ORDER BY id LIMIT 1000"

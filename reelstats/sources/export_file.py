@@ -5,7 +5,7 @@ genres comma-joined and ``rated_at`` in whole UTC epoch seconds. The format has
 no quoting, so a pipe, carriage return or line feed inside a text field, or a
 comma inside a genre, cannot be carried: the writer refuses such rows.
 
-Parsing keeps every line's verdict inside one projection: lines are split once,
+Parsing decides each line inside one projection: lines are split once,
 validated field by field and routed to the typed output or to the rejects.
 """
 
@@ -148,7 +148,7 @@ def write_export(rows: DataFrame, path: str, rejects_path: str | None = None) ->
     return refusals
 
 
-# Reference SQL (DuckDB) for reading and writing the export format.
+# Equivalent SQL (DuckDB) for reading and writing the export format.
 
 def _int_ok(field: str, sql_type: str) -> str:
     return (f"(regexp_full_match({field}, '-?[0-9]+') "

@@ -99,7 +99,7 @@ def encode_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the message format.
+# Equivalent SQL (DuckDB) for the message format.
 
 _SQL_FIELD = '("(?:[^"]|"")*"|[^"|][^|]*|)'
 _SQL_LINE = "^" + "\\|".join([_SQL_FIELD] * 5) + "$"

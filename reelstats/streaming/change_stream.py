@@ -256,7 +256,7 @@ def run_change_stream(messages: DataFrame, store: SnapshotStore, checkpoint: str
     return writer.start()
 
 
-# Reference SQL (DuckDB): the stream's outcome equals one batch of every
+# Equivalent SQL (DuckDB): the stream's outcome equals one batch of every
 # distinct valid message applied to the stored tables.
 
 def _stream_outcome_sql(result: str) -> str:

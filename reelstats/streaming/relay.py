@@ -123,7 +123,7 @@ def read_relayed(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(*folders).select("id", "page", "value", "arrived_at")
 
 
-# Reference SQL (DuckDB): a fresh relay of the whole log in pages of 1000.
+# Equivalent SQL (DuckDB): a fresh relay of the whole log in pages of 1000.
 
 def _relay_sql() -> str:
     from reelstats.sources.messages import ENCODE_CHANGES_SQL

@@ -1,4 +1,4 @@
-"""Every query against its reference SQL (DuckDB) at the smallest scale and on
+"""Every query against its equivalent SQL (DuckDB) at the smallest scale and on
 the table copy with nulls, repeated rows and repeated keys."""
 
 import pytest
@@ -65,7 +65,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, scale, name):
+def test_matches_equivalent_sql(spark, data_root, scale, name):
     folder = f"{data_root}/{scale}"
     job, sql = CASES[name]
     got = spark_rows(job(spark, folder))

@@ -33,6 +33,11 @@ class SharedFolder:
             return []
         return sorted(st.getPath().getName() for st in self.fs.listStatus(root))
 
+    def move_into(self, source: str, name: str) -> bool:
+        """Rename folder ``source`` (same file system) to ``name`` in this folder."""
+        self.fs.mkdirs(self._Path(self.folder))
+        return bool(self.fs.rename(self._Path(source), self.path(name)))
+
     def read_json(self, name: str):
         stream = self.fs.open(self.path(name))
         try:

@@ -3,11 +3,12 @@
 Rows after a persisted cursor are taken in id order and cut into pages of at
 most ``page_size`` rows; page ``p`` holds the rows ranked ``page_size*(p-1)+1``
 to ``page_size*p`` since the log began. Ranks come from a distributed range
-sort, so a round can publish many pages in one job. Each round publishes its
-pages as one Parquet folder named after its starting cursor and then appends a
-cursor record; a round interrupted after publishing is recognised on restart
-by that folder and only its cursor record is written, so no row is sent twice
-or skipped.
+sort, so a round can publish many pages in one job. Each round writes its pages
+into a staging folder beside the relay state, renames the finished folder into
+the outbox under a name taken from its starting cursor, and then appends a
+cursor record. The stream input therefore never sees a half-written round; a
+round interrupted after writing or publishing is recognised on restart and
+only its remaining steps run, so no row is sent twice or skipped.
 """
 
 from __future__ import annotations
@@ -63,27 +64,33 @@ def _paged_messages(pending: DataFrame, first_page: int, page_size: int,
     return paged.select("value", F.current_timestamp().alias("arrived_at"), "id", "page")
 
 
+def _complete_staged(staging: SharedFolder, name: str) -> str | None:
+    for entry in staging.names():
+        if entry.startswith(f"{name}-") and staging.exists(f"{entry}/_SUCCESS"):
+            return f"{staging.folder}/{entry}"
+    return None
+
+
 def relay_round(changes: DataFrame, outbox: str, state: RelayState,
                 page_size: int = PAGE_SIZE, max_pages: int | None = None) -> int:
     """Publish the next pages after the cursor; returns the number of rows sent."""
     spark = changes.sparkSession
     cursor, pages_sent = state.position()
-    target = f"{outbox.rstrip('/')}/from-{cursor:020d}"
-    outbox_files = SharedFolder(spark, outbox)
     name = f"from-{cursor:020d}"
-    done = [n for n in outbox_files.names()
-            if n.startswith(name) and outbox_files.exists(f"{n}/_SUCCESS")]
-    if done:
-        target = f"{outbox.rstrip('/')}/{done[0]}"
-    else:
-        pending = changes.where(F.col("id") > F.lit(cursor))
-        messages = _paged_messages(pending, pages_sent + 1, page_size, max_pages)
-        if messages.isEmpty():
-            return 0
-        if outbox_files.exists(name):
-            # An earlier attempt stopped while writing; publish beside it.
-            target = f"{target}-retry-{uuid.uuid4().hex[:8]}"
-        messages.write.mode("errorifexists").parquet(target)
+    published = SharedFolder(spark, outbox)
+    staging = SharedFolder(spark, f"{state.files.folder}/staging")
+    target = f"{published.folder}/{name}"
+    if not published.exists(f"{name}/_SUCCESS"):
+        ready = _complete_staged(staging, name)
+        if ready is None:
+            pending = changes.where(F.col("id") > F.lit(cursor))
+            messages = _paged_messages(pending, pages_sent + 1, page_size, max_pages)
+            if messages.isEmpty():
+                return 0
+            ready = f"{staging.folder}/{name}-{uuid.uuid4().hex[:12]}"
+            messages.write.mode("errorifexists").parquet(ready)
+        if not published.move_into(ready, name):
+            raise RuntimeError(f"could not publish relay round {name}")
     summary = spark.read.parquet(target).agg(
         F.max("id").alias("cursor"), F.max("page").alias("last_page"), F.count(F.lit(1)).alias("n")
     ).first()

@@ -2,6 +2,7 @@
 and restarts; the parsing stream; and the relay's resumable cursor."""
 
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelstats import schemas
@@ -126,12 +127,22 @@ def test_relay_pages_survive_stops(spark, data_root, scratch):
     changes = read_table(spark, f"{data_root}/sf0.001", "changes")
     relay_changes(changes, f"{scratch}/all/outbox", f"{scratch}/all/state", page_size=70)
     whole = spark_rows(read_relayed(spark, f"{scratch}/all/state").select("id", "page", "value"))
-    # One page per round, with a stop after publishing but before the cursor is saved.
+    # One page per round, with a stop after publishing but before the cursor is
+    # saved, and another after writing but before publishing.
     state = RelayState(spark, f"{scratch}/step/state")
     original = state.record
     state.record = lambda *a, **k: None
     relay_round(changes, f"{scratch}/step/outbox", state, page_size=70, max_pages=1)
     state.record = original
+    relay_round(changes, f"{scratch}/step/outbox", state, page_size=70, max_pages=1)
+    import reelstats.sources.files as files
+
+    moving = files.SharedFolder.move_into
+    files.SharedFolder.move_into = lambda self, source, name: (_ for _ in ()).throw(
+        RuntimeError("stopped before publishing"))
+    with pytest.raises(RuntimeError):
+        relay_round(changes, f"{scratch}/step/outbox", state, page_size=70, max_pages=1)
+    files.SharedFolder.move_into = moving
     while relay_round(changes, f"{scratch}/step/outbox", state, page_size=70, max_pages=1):
         pass
     stepped = spark_rows(read_relayed(spark, f"{scratch}/step/state").select("id", "page", "value"))

@@ -37,29 +37,35 @@ class RelayState:
         return sorted((self.files.read_json(n) for n in names), key=lambda r: r["cursor"])
 
     def position(self) -> tuple[int, int]:
-        """(cursor, pages sent so far)."""
+        """(cursor, rows sent so far)."""
         rs = self.rounds()
-        return (rs[-1]["cursor"], rs[-1]["last_page"]) if rs else (0, 0)
+        return (rs[-1]["cursor"], rs[-1]["rows"]) if rs else (0, 0)
 
-    def record(self, start_cursor: int, cursor: int, last_page: int, folder: str) -> None:
+    def record(self, start_cursor: int, cursor: int, rows: int, folder: str) -> None:
         self.files.write_json(
             f"round-{start_cursor:020d}.json",
-            {"start_cursor": start_cursor, "cursor": cursor, "last_page": last_page,
-             "folder": folder},
+            {"start_cursor": start_cursor, "cursor": cursor, "rows": rows, "folder": folder},
         )
 
     def folders(self) -> list[str]:
         return [r["folder"] for r in self.rounds()]
 
 
-def _paged_messages(pending: DataFrame, first_page: int, page_size: int,
+def _paged_messages(pending: DataFrame, rows_sent: int, page_size: int,
                     max_pages: int | None) -> DataFrame:
-    """Encoded messages of the pending rows with their page numbers."""
+    """Encoded messages of the pending rows with their page numbers.
+
+    A row's page follows from its rank in the whole log (rows already sent plus
+    its rank among the pending rows), so rows appended after a partly filled
+    page continue that page.
+    """
     ranked = with_global_rank(encode_changes(pending), [F.col("id")], "_rank")
     paged = ranked.withColumn(
-        "page", (F.lit(first_page) + F.floor((F.col("_rank") - 1) / page_size)).cast("int")
+        "page",
+        (F.floor((F.lit(rows_sent) + F.col("_rank") - 1) / page_size) + 1).cast("int"),
     )
     if max_pages is not None:
+        first_page = rows_sent // page_size + 1
         paged = paged.where(F.col("page") < first_page + max_pages)
     return paged.select("value", F.current_timestamp().alias("arrived_at"), "id", "page")
 
@@ -75,7 +81,7 @@ def relay_round(changes: DataFrame, outbox: str, state: RelayState,
                 page_size: int = PAGE_SIZE, max_pages: int | None = None) -> int:
     """Publish the next pages after the cursor; returns the number of rows sent."""
     spark = changes.sparkSession
-    cursor, pages_sent = state.position()
+    cursor, rows_sent = state.position()
     name = f"from-{cursor:020d}"
     published = SharedFolder(spark, outbox)
     staging = SharedFolder(spark, f"{state.files.folder}/staging")
@@ -84,7 +90,7 @@ def relay_round(changes: DataFrame, outbox: str, state: RelayState,
         ready = _complete_staged(staging, name)
         if ready is None:
             pending = changes.where(F.col("id") > F.lit(cursor))
-            messages = _paged_messages(pending, pages_sent + 1, page_size, max_pages)
+            messages = _paged_messages(pending, rows_sent, page_size, max_pages)
             if messages.isEmpty():
                 return 0
             ready = f"{staging.folder}/{name}-{uuid.uuid4().hex[:12]}"
@@ -92,11 +98,11 @@ def relay_round(changes: DataFrame, outbox: str, state: RelayState,
         if not published.move_into(ready, name):
             raise RuntimeError(f"could not publish relay round {name}")
     summary = spark.read.parquet(target).agg(
-        F.max("id").alias("cursor"), F.max("page").alias("last_page"), F.count(F.lit(1)).alias("n")
+        F.max("id").alias("cursor"), F.count(F.lit(1)).alias("n")
     ).first()
     if summary["n"] == 0:
         return 0
-    state.record(cursor, int(summary["cursor"]), int(summary["last_page"]), target)
+    state.record(cursor, int(summary["cursor"]), rows_sent + int(summary["n"]), target)
     return int(summary["n"])
 
 

@@ -203,3 +203,36 @@ def test_text_message_stream(spark, data_root, scratch):
     events, _ = cs.read_parsed_output(spark, f"{scratch}/out")
     want, _ = parse_changes(lines.withColumn("arrived_at", F.current_timestamp()))
     assert same_rows(spark_rows(events), spark_rows(want))
+
+
+def test_processing_time_trigger(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    messages = read_table(spark, folder, "change_messages")
+    _stage(spark, messages, f"{scratch}/inbox", 2)
+    store = bulk.new_store(spark, f"{scratch}/store", f"{folder}/movies.parquet",
+                           f"{folder}/ratings.parquet")
+    stream = cs.read_change_stream(spark, f"{scratch}/inbox/*.parquet")
+    query = cs.run_change_stream(stream, store, f"{scratch}/ck", available_now=False,
+                                 trigger_seconds=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want_m, _ = _expected(spark, folder)
+    assert same_rows(spark_rows(want_m.select(*schemas.MOVIE_COLUMNS)),
+                     spark_rows(store.read("movies").select(*schemas.MOVIE_COLUMNS)))
+
+
+def test_relay_picks_up_rows_appended_later(spark, data_root, scratch):
+    changes = read_table(spark, f"{data_root}/sf0.001", "changes")
+    ids = sorted(r.id for r in changes.select("id").collect())
+    middle = ids[len(ids) // 2]
+    log = f"{scratch}/log"
+    changes.where(F.col("id") < middle).write.parquet(log)
+    relay_changes(spark.read.parquet(log), f"{scratch}/outbox", f"{scratch}/state", page_size=60)
+    changes.where(F.col("id") >= middle).write.mode("append").parquet(log)
+    relay_changes(spark.read.parquet(log), f"{scratch}/outbox", f"{scratch}/state", page_size=60)
+    got = spark_rows(read_relayed(spark, f"{scratch}/state").select("id", "page", "value"))
+    relay_changes(changes, f"{scratch}/once/outbox", f"{scratch}/once/state", page_size=60)
+    want = spark_rows(read_relayed(spark, f"{scratch}/once/state").select("id", "page", "value"))
+    assert same_rows(got, want)

@@ -67,9 +67,11 @@ def export_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of the export lines that follow the format."""
+    """Typed rows of the export lines that follow the format; rejects are quarantined."""
     (lines,) = _tables(spark, folder, "export_lines")
-    return parse_export_lines(lines)[0]
+    rows, rejects = parse_export_lines(lines)
+    rejects.write.parquet(fresh_folder(spark, "quarantine-export"))
+    return rows
 
 
 def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,9 +249,11 @@ def encode_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Relayed messages parsed into typed events."""
+    """Relayed messages parsed into typed events; unreadable ones are quarantined."""
     (messages,) = _tables(spark, folder, "change_messages")
-    return parse_messages(messages)[0]
+    events, rejects = parse_messages(messages)
+    rejects.write.parquet(fresh_folder(spark, "quarantine-messages"))
+    return events
 
 
 def change_message_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,3 +113,29 @@ def test_json_publishing(spark, loaded, scratch):
     assert len(rows) == 2
     first = json.loads(rows[0].value)
     assert isinstance(first["id"], str) and set(first) >= {"id", "title", "average", "position"}
+
+
+def test_capture_appends_numbered_events(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from reelstats.plans.capture import capture_into_log
+    from tests.fixture import batch
+
+    after = source_tables(spark)
+    before = dict(after)
+    before["src_movies"] = after["src_movies"].where("id <= 3")
+    before["src_movie_ratings"] = after["src_movie_ratings"].where("id <= 20")
+    before["src_movie_genre"] = after["src_movie_genre"].where("movie_id <> 3")
+    batch(spark).write.parquet(f"{scratch}/log")
+    events = capture_into_log(spark, f"{scratch}/log", before, after).orderBy("id").collect()
+    assert [e.id for e in events] == list(range(10, 10 + len(events)))
+    assert [(e.target, e.key_value, e.payload) for e in events] == [
+        ("MOVIES", 4, "Delta, Part II,2009"),
+        ("MOVIES", 5, "Epsilon,2010"),
+        ("MOVIE_GENRE", 3, "Comedy"),
+        ("MOVIE_GENRE", 3, "Drama"),
+        ("MOVIE_RATINGS", 21, f"4,4,{1388534400 - 21}"),
+        ("MOVIE_RATINGS", 22, f"4,5,{1388534398 + 22}"),
+        ("MOVIE_RATINGS", 23, f"4,6,{1388534400 - 23}"),
+    ]
+    assert spark.read.parquet(f"{scratch}/log").where(F.col("id") < 10).count() == 9

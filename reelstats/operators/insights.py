@@ -1,8 +1,10 @@
 """The six stored insights, their top-n reports and approximate variants.
 
-All six are derived from :func:`reelstats.operators.facts.rated_movie_totals`,
-one row per rated film, so the rating rows are scanned and aggregated once and
-the hot film never reaches a join. Averages are exact: integer score sums over
+All six are derived from one row per rated film
+(:func:`reelstats.operators.facts.rated_movie_totals_from`), built from
+per-(film, rating year) totals, so the rating rows are aggregated once and the
+hot film never reaches a join; a stream batch or a bulk load only adjusts the
+totals. Averages are exact: integer score sums over
 non-null score counts, which equals the mean over the individual fact rows.
 """
 

@@ -46,7 +46,7 @@ def stream_source(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_change_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
+def read_change_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 100,
                        fmt: str = "parquet") -> DataFrame:
     """Unbounded DataFrame of relayed messages (``value``, ``arrived_at``).
 

@@ -115,7 +115,7 @@ def test_parsing_stream_exactly_once(spark, data_root, scratch):
     messages = read_table(spark, folder, "change_messages")
     _stage(spark, messages, f"{scratch}/inbox", 3)
     for _ in range(2):
-        stream = cs.read_change_stream(spark, f"{scratch}/inbox/*.parquet")
+        stream = cs.read_change_stream(spark, f"{scratch}/inbox/*.parquet", max_files_per_trigger=1)
         cs.start_parsing_stream(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     events, rejects = cs.read_parsed_output(spark, f"{scratch}/out")
     want_e, want_r = parse_changes(messages)

@@ -134,3 +134,19 @@ def test_encode_quotes_everything(spark):
     values = {r.id: r.value for r in encode_changes(changes).collect()}
     assert values[5] == '"5"|"MOVIE_RATINGS"|"I"|"24"|"3,7,1420070400"'
     assert values[6] == '"6"|"MOVIES"|"I"|""|"a""b|c"'
+
+
+def test_keyed_table_from_a_document_dump(spark, scratch):
+    from reelstats.sources.tables import read_keyed_table
+
+    # A made-up document dump: key under _id, numbers as text, an extra field.
+    docs = [
+        '{"_id": 7, "title": "Eta", "year": "2001", "genres": ["Drama"], "extra": 1}',
+        '{"_id": 8, "title": "Theta"}',
+    ]
+    spark.createDataFrame([(d,) for d in docs], "value string").write.text(f"{scratch}/dump")
+    movies = read_keyed_table(spark, f"{scratch}/dump", "movies", fmt="json")
+    assert movies.columns == schemas.MOVIE_COLUMNS
+    rows = {r.movie_id: r for r in movies.collect()}
+    assert rows[7].year == 2001 and rows[7].genres == ["Drama"]
+    assert rows[8].year is None and rows[8].genres is None

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 def read_changes_since(changes: DataFrame, cursor: int = 0, max_rows: int = 1000) -> DataFrame:
     """One page: rows with ``id > cursor``, the ``max_rows`` smallest ids, in id order.
 
-    The id filter is pushed to the scan; sort plus limit plans as a bounded
-    top-k. The next cursor is the largest id returned.
+    ``changes`` may come from any source (Parquet, a JDBC table, ...); the id
+    filter is pushed to the scan and sort plus limit plans as a bounded top-k.
+    The next cursor is the largest id returned.
     """
     if max_rows < 1:
         raise ValueError("max_rows must be at least 1")

@@ -23,7 +23,13 @@ from reelstats import schemas
 from reelstats.functions.joins import DEFAULT_BROADCAST_ROWS
 from reelstats.operators.changes import rating_changes
 from reelstats.operators.facts import movie_year_totals, update_year_totals
-from reelstats.operators.merge import apply_changes, batch_keys, with_versions
+from reelstats.operators.merge import (
+    batch_keys,
+    merge_genres,
+    merge_movies,
+    merge_ratings,
+    with_versions,
+)
 from reelstats.plans.bulk import TOTALS, TOTALS_OF, write_insights_from_totals
 from reelstats.sources.messages import classify_messages, parse_changes
 from reelstats.sources.files import SharedFolder, is_file
@@ -111,15 +117,17 @@ def distinct_events(events: DataFrame) -> DataFrame:
     ).select("id", "_e.target", "_e.operation", "_e.key_value", "_e.payload")
 
 
-def targets_within(events: DataFrame, max_rows: int) -> dict[str, bool]:
-    """For each effective target: does the batch hold at most ``max_rows`` of its events?"""
-    targets = [schemas.TARGET_MOVIES, schemas.TARGET_GENRE, schemas.TARGET_RATINGS]
+_TARGETS = [schemas.TARGET_MOVIES, schemas.TARGET_GENRE, schemas.TARGET_RATINGS]
+
+
+def target_counts(events: DataFrame) -> dict[str, int]:
+    """Events per effective target in a batch (one small aggregate)."""
     counts = {
         r["target"]: r["n"]
-        for r in events.where(F.col("target").isin(targets))
+        for r in events.where(F.col("target").isin(_TARGETS))
         .groupBy("target").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    return {t: counts.get(t, 0) <= max_rows for t in targets}
+    return {t: int(counts.get(t, 0)) for t in _TARGETS}
 
 
 class BatchMerger:
@@ -147,12 +155,19 @@ class BatchMerger:
         spark = batch.sparkSession
         staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
         events = None
+        written: dict[str, str] = {}
+        marks = {self.stream_key: batch_id}
         try:
             parsed, rejects = parse_changes(staged)
             # Parsed once; every merge step reads the cached events. One count
-            # per target bounds the keys each merge broadcasts.
+            # per target bounds the keys each merge broadcasts and tells which
+            # tables the batch changes at all.
             events = distinct_events(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-            small = targets_within(events, DEFAULT_BROADCAST_ROWS)
+            counts = target_counts(events)
+            small = {t: n <= DEFAULT_BROADCAST_ROWS for t, n in counts.items()}
+            quarantine_batch(store, self.stream_key, batch_id, rejects)
+            films_change = counts[schemas.TARGET_MOVIES] + counts[schemas.TARGET_GENRE] > 0
+            ratings_change = counts[schemas.TARGET_RATINGS] > 0
             movies = with_versions(store.read("movies") or spark.createDataFrame([], schemas.MOVIES))
             ratings = with_versions(
                 store.read("ratings") or spark.createDataFrame([], schemas.RATINGS)
@@ -160,35 +175,45 @@ class BatchMerger:
             year_totals = None
             if store.mark(TOTALS_OF) == store.table_path("ratings"):
                 year_totals = store.read(TOTALS)
-            if year_totals is None:
-                year_totals = movie_year_totals(ratings)
-            new_movies, new_ratings = apply_changes(movies, ratings, events, small)
-            quarantine_batch(store, self.stream_key, batch_id, rejects)
-            written = {
-                "movies": store.write_table("movies", new_movies),
-                "ratings": store.write_table("ratings", new_ratings),
-            }
-            # Only the ratings this batch touched change the totals.
-            touched = batch_keys(
-                rating_changes(events).select("rating_id").distinct(),
-                small[schemas.TARGET_RATINGS],
-            )
-            before = ratings.join(touched, "rating_id", "left_semi")
-            after = spark.read.parquet(written["ratings"]).join(touched, "rating_id", "left_semi")
-            written[TOTALS] = store.write_table(
-                TOTALS, update_year_totals(year_totals, before, after)
-            )
+            if films_change:
+                written["movies"] = store.write_table(
+                    "movies",
+                    merge_genres(
+                        merge_movies(movies, events, small[schemas.TARGET_MOVIES]),
+                        events, small[schemas.TARGET_GENRE],
+                    ),
+                )
+            if ratings_change:
+                written["ratings"] = store.write_table(
+                    "ratings", merge_ratings(ratings, events, small[schemas.TARGET_RATINGS])
+                )
+            if ratings_change or year_totals is None:
+                base = year_totals
+                if base is None:
+                    base = movie_year_totals(ratings)
+                if ratings_change:
+                    # Only the ratings this batch touched change the totals.
+                    touched = batch_keys(
+                        rating_changes(events).select("rating_id").distinct(),
+                        small[schemas.TARGET_RATINGS],
+                    )
+                    before = ratings.join(touched, "rating_id", "left_semi")
+                    after = spark.read.parquet(written["ratings"]).join(
+                        touched, "rating_id", "left_semi"
+                    )
+                    base = update_year_totals(base, before, after)
+                written[TOTALS] = store.write_table(TOTALS, base)
+                marks[TOTALS_OF] = written.get("ratings") or store.table_path("ratings")
         finally:
             staged.unpersist()
             if events is not None:
                 events.unpersist()
-        written.update(
-            write_insights_from_totals(
-                store, spark.read.parquet(written["movies"]),
-                spark.read.parquet(written[TOTALS]), self.more_than,
-            )
-        )
-        store.commit(written, {self.stream_key: batch_id, TOTALS_OF: written["ratings"]})
+        if written:
+            movies_now = spark.read.parquet(written["movies"]) if "movies" in written else (
+                store.read("movies") or spark.createDataFrame([], schemas.MOVIES))
+            totals_now = spark.read.parquet(written[TOTALS]) if TOTALS in written else store.read(TOTALS)
+            written.update(write_insights_from_totals(store, movies_now, totals_now, self.more_than))
+        store.commit(written, marks)
 
 
 def _quarantine_dir(store: SnapshotStore, stream_key: str) -> str:

@@ -1,6 +1,7 @@
 """The change stream over several micro-batches, out of order, with repeats
 and restarts; the parsing stream; and the relay's resumable cursor."""
 
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -236,3 +237,36 @@ def test_relay_picks_up_rows_appended_later(spark, data_root, scratch):
     relay_changes(changes, f"{scratch}/once/outbox", f"{scratch}/once/state", page_size=60)
     want = spark_rows(read_relayed(spark, f"{scratch}/once/state").select("id", "page", "value"))
     assert same_rows(got, want)
+
+
+def test_batches_rewrite_only_the_tables_they_change(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    messages = read_table(spark, folder, "change_messages")
+    events, _ = parse_changes(messages)
+    ids = {
+        t: [r.id for r in events.where(F.col("target") == t).select("id").collect()]
+        for t in ("MOVIE_RATINGS", "MOVIES")
+    }
+    first_id = F.regexp_extract("value", r'^"?(-?[0-9]+)', 1).try_cast("bigint")
+    only_ratings = messages.where(first_id.isin(ids["MOVIE_RATINGS"]))
+    only_films = messages.where(first_id.isin(ids["MOVIES"]))
+    # Made-up unreadable messages for the third batch.
+    junk = spark.createDataFrame([("x|y", dt.datetime(2024, 1, 1)), ("", dt.datetime(2024, 1, 1))],
+                                 schemas.MESSAGES)
+    store = bulk.new_store(spark, f"{scratch}/store", f"{folder}/movies.parquet",
+                           f"{folder}/ratings.parquet")
+    merger = cs.BatchMerger(store, "stream:test")
+    start = store.latest()["tables"]
+    merger(only_ratings, 0)
+    after_ratings = store.latest()["tables"]
+    assert after_ratings["movies"] == start["movies"] and after_ratings["ratings"] != start["ratings"]
+    merger(only_films, 1)
+    after_films = store.latest()["tables"]
+    assert after_films["ratings"] == after_ratings["ratings"]
+    assert after_films["movies"] != after_ratings["movies"]
+    merger(junk, 2)
+    assert store.latest()["tables"] == after_films
+    assert cs.read_quarantine(store, "test").count() >= 2
+    full = compute_insights(store.read("movies"), store.read("ratings"))
+    for name, df in full.items():
+        assert same_rows(spark_rows(df), spark_rows(store.read(name))), name

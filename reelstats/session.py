@@ -19,6 +19,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # One film can hold a large share of all ratings: let AQE split it.
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs cache shared intermediates (parsed lines, batch events, totals);
+    # let AQE coalesce and re-plan inside those cached plans as well.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

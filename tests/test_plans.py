@@ -50,3 +50,15 @@ def test_change_page_filter_is_pushed_to_the_scan(spark, data_root):
     plan = _plan(jobs.read_changes_since(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(id), GreaterThan(id,0)]" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_insights_aggregate_ratings_before_the_film_join(spark, data_root):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.best_movies(spark, f"{data_root}/sf0.001").explain()
+    lines = out.getvalue().splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    per_year = [i for i, line in enumerate(lines)
+                if "HashAggregate(keys=[movie_id" in line and ("year(" in line or "_groupingexpression" in line)]
+    # The plan tree prints parents first: the per-(film, year) aggregate sits below the join.
+    assert per_year and min(per_year) > join

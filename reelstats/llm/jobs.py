@@ -8,10 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import exact_dedup, packing, sharding, simhash, trie_bpe, url_filter
+from reelstats.llm import (
+    exact_dedup,
+    hidden_markov,
+    packing,
+    retrieval,
+    sharding,
+    simhash,
+    toxicity,
+    trie_bpe,
+    url_filter,
+    wrappers,
+)
 from reelstats.llm.texts import prepare_text_session
 
 SHARDS = 40
@@ -73,3 +84,45 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return trie_bpe.encoded_digests(_table(spark, tables_dir, "documents"), vocabulary)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 rows with the highest inner product for every twentieth vector.
+
+    Components are turned into whole numbers, so that equal scores are equal.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
+    rows = _table(spark, tables_dir, "embeddings").filter(retrieval.usable("embedding"))
+    vectors = rows.select("vec_id", whole.alias("embedding"))
+    return retrieval.top_k(vectors, vectors.filter("vec_id % 20 = 0"), 20)
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Classifier:
+    """A classifier fitted on four fifths of the labels; the other fifth is for evaluation."""
+    labels = _table(spark, tables_dir, "labels").filter(~_held_out("doc_id", 5, 0))
+    return toxicity.train(_table(spark, tables_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, and whether its label was kept from training."""
+    scores = toxicity.score_texts(_table(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    return scores.select(
+        "doc_id", _held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return wrappers.page_texts(_table(spark, tables_dir, "pages"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document by a model that six sevenths of them train."""
+    held_out = _held_out("doc_id", 7, 2)
+    scores = hidden_markov.score_texts(_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def _held_out(id_col: str, folds: int, fold: int) -> Column:
+    """Whether an id falls into one fold, by the CRC-32 of its decimal digits."""
+    return F.crc32(F.col(id_col).cast("string")) % folds == fold

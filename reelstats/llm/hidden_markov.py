@@ -172,8 +172,11 @@ def _starting_model(blocks: DataFrame, shares: np.ndarray, states: int) -> Model
     model = _normalised(np.ones(states), np.ones((states, states)) + 50 * states * np.eye(states), 0 * noise, shares)
     tilted = shares[:, None] * noise
     model.classes = (tilted / tilted.sum(0)).astype(np.float32)
-    columns = blocks.select("lengths", "train", "tokens", "classes")
-    texts = [x for r in columns.orderBy("block").limit(SAMPLE_BLOCKS).collect() if (x := _training_texts(r.asDict()))]
+    columns = blocks.select("block", "lengths", "train", "tokens", "classes")
+    # The numbers first: sorting whole blocks would send one from every task.
+    drawn = [r["block"] for r in blocks.select("block").orderBy("block").limit(SAMPLE_BLOCKS).collect()]
+    rows = columns.filter(F.col("block").isin(drawn)).collect() if drawn else []
+    texts = [x for r in rows if (x := _training_texts(r.asDict()))]
     for _ in range(SAMPLE_STEPS if texts else 0):
         found = [t.expected(model) for t in texts]
         model = _normalised(*(sum(f[i] for f in found) for i in range(3)), shares)

@@ -8,8 +8,8 @@ belongs to the template; one whose text varies is a slot. Slots in page regions
 for menus, adverts, comments and the like, told by tag or class name, and slots
 that hold links only are left out. The rest is the page's content.
 
-Pages that share their longest text count once when texts are compared, so
-copies of an article don't turn it into template.
+Pages that share their three longest texts count once when texts are compared,
+so copies of an article don't turn it into template.
 """
 
 from __future__ import annotations
@@ -230,7 +230,7 @@ class Wrapper:
             by_size = sorted((self.shapes.nodes[p.shape], p.shape) for p in pages)
             self.reference = by_size[len(by_size) // 4][1]
         for page in pages:
-            longest = hash(max((t[0] for t in page.texts.values()), key=len, default=""))
+            longest = hash(tuple(sorted((t[0] for t in page.texts.values()), key=len)[-3:]))
             if longest in self.seen:
                 continue
             self.seen.add(longest)

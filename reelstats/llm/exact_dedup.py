@@ -106,9 +106,10 @@ def mark_duplicates(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "sha"
     )
     repeats = marks.filter("maybe")
+    # Stored apart, so that the join below can split the rows of a very large group.
     groups = repeats.groupBy("sha").agg(
         F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
-    )
+    ).checkpoint()
     grouped = repeats.join(groups, "sha").select("id", "keep_id", "group_size", "sha")
     return unique.unionByName(grouped).select(
         F.col("id").alias(id_col),

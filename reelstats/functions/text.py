@@ -39,7 +39,7 @@ def empty_to_null(c) -> Column:
 def epoch_to_timestamp(seconds) -> Column:
     """Whole UTC epoch seconds to a timestamp; out-of-range values give null."""
     s = _col(seconds)
-    return F.when(F.abs(s) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(s))
+    return F.when(s.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.timestamp_seconds(s))
 
 
 def drop_trailing_cr(c) -> Column:

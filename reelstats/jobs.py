@@ -20,10 +20,11 @@ from reelstats.operators import live as lv
 from reelstats.operators import merge as mg
 from reelstats.plans import bulk
 from reelstats.session import fresh_folder, prepare
-from reelstats.sources import change_log
+from reelstats.sources import change_log, json_sink
 from reelstats.sources.export_file import encode_export, parse_export_lines
 from reelstats.sources.messages import encode_changes as encode_messages
 from reelstats.sources.messages import parse_changes as parse_messages
+from reelstats.sources.store import read_insight as read_stored_insight
 from reelstats.sources.tables import read_source, read_table, table_path
 
 
@@ -82,12 +83,14 @@ def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct film rows found in the parsed export."""
-    return ex.extract_movies(read_export(spark, folder))
+    (lines,) = _tables(spark, folder, "export_lines")
+    return ex.extract_movies(parse_export_lines(lines)[0])
 
 
 def extract_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct rating rows found in the parsed export."""
-    return ex.extract_ratings(read_export(spark, folder))
+    (lines,) = _tables(spark, folder, "export_lines")
+    return ex.extract_ratings(parse_export_lines(lines)[0])
 
 
 # -- stored-table questions ------------------------------------------------------
@@ -329,6 +332,27 @@ def refresh_insights(spark: SparkSession, folder: str) -> DataFrame:
     return bulk.insight_row_counts(store)
 
 
+def read_insight(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-load the export lines, then read all six stored insights back whole."""
+    (lines,) = _tables(spark, folder, "export_lines")
+    store = bulk.new_store(spark, fresh_folder(spark, "store"),
+                           table_path(folder, "movies"), table_path(folder, "ratings"))
+    bulk.bulk_ingest(store, lines)
+    return ins.insight_rows({name: read_stored_insight(store, name) for name in ins.INSIGHT_NAMES})
+
+
+def export_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the six stored insights as JSON lines and read the records back."""
+    prepare(spark)
+    work = fresh_folder(spark, "publish")
+    store = bulk.new_store(spark, f"{work}/store",
+                           table_path(folder, "movies"), table_path(folder, "ratings"))
+    bulk.refresh_insights(store)
+    for name in ins.INSIGHT_NAMES:
+        json_sink.export_json(read_stored_insight(store, name), f"{work}/json/{name}")
+    return json_sink.read_published(spark, f"{work}/json", ins.INSIGHT_GROUPS)
+
+
 def load_from_source(spark: SparkSession, folder: str) -> DataFrame:
     """Export the source and bulk-load it into an empty store; returns stored movies."""
     prepare(spark)

@@ -10,6 +10,8 @@ non-null score counts, which equals the mean over the individual fact rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,6 +111,33 @@ def compute_insights(movies: DataFrame, ratings: DataFrame, more_than: int = 5):
     return all_insights(rated_movie_totals(movies, ratings), more_than)
 
 
+# What an insight's rows stand for, and the column that holds their value.
+INSIGHT_GROUPS = {
+    "best_movies": ("movie_id", "average"),
+    "best_genres": ("genre", "average"),
+    "movies_by_year": ("year", "movies"),
+    "movies_by_decade": ("decade", "movies"),
+    "average_by_year": ("year", "average"),
+    "movies_by_genre": ("genre", "movies"),
+}
+
+
+def insight_rows(insights: dict[str, DataFrame]) -> DataFrame:
+    """All insights in one table: insight, group_key, value and, for films, their attributes."""
+    parts = []
+    for name, df in insights.items():
+        group, value = INSIGHT_GROUPS[name]
+        film = {"title": "string", "year": "int", "genres": "array<string>"}
+        parts.append(df.select(
+            F.lit(name).alias("insight"),
+            F.col(group).cast("string").alias("group_key"),
+            F.col(value).cast("double").alias("value"),
+            *[(F.col(c) if name == "best_movies" else F.lit(None)).cast(t).alias(c)
+              for c, t in film.items()],
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _check_n(n: int | None) -> None:
     if n is not None and n < 1:
         raise ValueError(f"n must be at least 1, got {n}")

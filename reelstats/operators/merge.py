@@ -2,8 +2,8 @@
 
 Each merge reduces the batch to one event per key (the highest event id wins),
 then rewrites only the touched keys: stored rows are split by an anti join and
-a semi join against the batch's keys, which are broadcast when a row count
-proves them small, so the stored table is never shuffled for a small batch.
+a semi join against the batch's keys; adaptive execution broadcasts them when their
+real size is small.
 
 Stored tables may carry ``change_id``, the id of the last film or rating event
 applied to the row (null for bulk-loaded rows). An event replaces a row only
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from reelstats import schemas
 from reelstats.functions.arrays import union_sorted
-from reelstats.functions.joins import bounded_broadcast
 from reelstats.operators.changes import genre_additions, movie_changes, rating_changes
 
 VERSION = "change_id"
@@ -33,8 +32,19 @@ def with_versions(table: DataFrame) -> DataFrame:
 
 def upsert(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Replace whole rows by ``key`` and add new keys (``updates`` one row per key)."""
-    keys = bounded_broadcast(updates.select(key))
-    return stored.join(keys, key, "left_anti").unionByName(updates.select(*stored.columns))
+    return stored.join(updates.select(key), key, "left_anti").unionByName(
+        updates.select(*stored.columns)
+    )
+
+
+def keep_versions(updates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Give bulk-loaded rows the ``change_id`` of the stored rows they replace.
+
+    An event that was applied before the load is then still known, and a copy of
+    it delivered later doesn't undo the load.
+    """
+    known = stored.where(F.col(VERSION).isNotNull()).select(key, VERSION)
+    return updates.drop(VERSION).join(known, key, "left")
 
 
 def _latest(events: DataFrame, key: str, cols: list[str]) -> DataFrame:
@@ -48,9 +58,7 @@ def _touched(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def batch_keys(keys: DataFrame, broadcast: bool | None) -> DataFrame:
-    """The batch's keys, broadcast when known small (``None``: count them first)."""
-    if broadcast is None:
-        return bounded_broadcast(keys)
+    """The batch's keys, broadcast when known small; else Spark decides as it runs."""
     return F.broadcast(keys) if broadcast else keys
 
 
@@ -126,7 +134,7 @@ def apply_changes(movies: DataFrame, ratings: DataFrame, changes: DataFrame,
     """Apply one batch in the fixed order films, genres, ratings.
 
     ``broadcast`` maps a target to whether its keys are known to be small
-    enough to broadcast; targets not named are counted first. Returns
+    enough to broadcast; for others Spark decides as it runs. Returns
     ``(movies, ratings)``, both with ``change_id``.
     """
     known = broadcast or {}

@@ -18,7 +18,7 @@ from reelstats.operators.denormalize import denormalize
 from reelstats.operators.extract import settle_movies, settle_ratings
 from reelstats.operators.facts import movie_year_totals, rated_movie_totals_from, update_year_totals
 from reelstats.operators.insights import INSIGHT_NAMES, all_insights
-from reelstats.operators.merge import batch_keys, upsert, with_versions
+from reelstats.operators.merge import keep_versions, upsert, with_versions
 from reelstats.sources.export_file import classify_export_lines, encode_export, split_classified
 from reelstats.sources.store import SnapshotStore
 
@@ -96,9 +96,9 @@ def refresh_insights(store: SnapshotStore, more_than: int = 5) -> int:
 
     Each insight is replaced whole, so vanished groups disappear.
     """
-    written, marks = write_insights(store, store.read("movies"), store.table_path("ratings"),
-                                    more_than)
-    return store.commit(written, marks)
+    return store.update(lambda base: write_insights(
+        store, store.read("movies", manifest=base), store.table_path("ratings", base), more_than
+    ))
 
 
 def insight_row_counts(store: SnapshotStore) -> DataFrame:
@@ -121,8 +121,15 @@ def bulk_ingest(store: SnapshotStore, lines: DataFrame, more_than: int = 5) -> i
     verbatim. One row per rating id (and per film) is kept, the greatest when
     lines disagree, and upserted into the stored tables. Tables, insights and
     quarantine are published in one commit. Loading the same lines again
-    changes nothing. Returns the commit sequence.
+    changes nothing. Should another writer commit meanwhile, the load is redone
+    on what it left. Returns the commit sequence.
     """
+    return store.update(lambda base: _load(store, base, lines, more_than))
+
+
+def _load(store: SnapshotStore, base: dict, lines: DataFrame,
+          more_than: int) -> tuple[dict[str, str], dict]:
+    """Write everything a bulk load changes in the store as ``base`` has it."""
     spark = lines.sparkSession
     # Lines are parsed once; typed rows and rejects both read the cached classification.
     classified = classify_export_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
@@ -132,23 +139,25 @@ def bulk_ingest(store: SnapshotStore, lines: DataFrame, more_than: int = 5) -> i
         "ratings": with_versions(settle_ratings(rows)).persist(StorageLevel.MEMORY_AND_DISK),
     }
     keys = {"movies": "movie_id", "ratings": "rating_id"}
-    stored_ratings = store.read("ratings")
-    current_totals = store.read(TOTALS) if (
-        stored_ratings is not None and store.mark(TOTALS_OF) == store.table_path("ratings")
+    stored_ratings = store.read("ratings", manifest=base)
+    current_totals = store.read(TOTALS, manifest=base) if (
+        stored_ratings is not None
+        and store.mark(TOTALS_OF, base) == store.table_path("ratings", base)
     ) else None
     try:
         written = {}
         for name, updates in settled.items():
-            stored = store.read(name)
-            merged = updates if stored is None else upsert(with_versions(stored), updates, keys[name])
+            stored = store.read(name, manifest=base)
+            merged = updates
+            if stored is not None:
+                stored = with_versions(stored)
+                merged = upsert(stored, keep_versions(updates, stored, keys[name]), keys[name])
             written[name] = store.write_table(name, merged)
         written["export_rejects"] = store.write_table("export_rejects", rejects)
         if current_totals is not None:
             # Totals move by the loaded ratings only: old versions out, new in.
             loaded = settled["ratings"]
-            replaced = stored_ratings.join(
-                batch_keys(loaded.select("rating_id"), None), "rating_id", "left_semi"
-            )
+            replaced = stored_ratings.join(loaded.select("rating_id"), "rating_id", "left_semi")
             written[TOTALS] = store.write_table(
                 TOTALS, update_year_totals(current_totals, replaced, loaded)
             )
@@ -166,7 +175,7 @@ def bulk_ingest(store: SnapshotStore, lines: DataFrame, more_than: int = 5) -> i
         insights, marks = write_insights(store, spark.read.parquet(written["movies"]),
                                          written["ratings"], more_than)
         written.update(insights)
-    return store.commit(written, marks)
+    return written, marks
 
 
 def new_store(spark, root: str, movies_path: str | None = None,

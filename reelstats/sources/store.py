@@ -17,13 +17,22 @@ would replace it where one is available.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstats.operators.insights import INSIGHT_NAMES
 from reelstats.sources.files import SharedFolder
 
 _SEQ_WIDTH = 12
+# A local file system's rename may replace a file: one commit at a time here.
+_COMMITTING = threading.Lock()
+
+
+class StoreMoved(RuntimeError):
+    """Another writer has committed since the job read the store."""
 
 
 class SnapshotStore:
@@ -46,6 +55,10 @@ class SnapshotStore:
         seqs = self._sequences()
         return self._manifest(seqs[-1]) if seqs else None
 
+    def snapshot(self) -> dict:
+        """The newest manifest; for an empty store, one without tables."""
+        return self.latest() or {"seq": 0, "tables": {}, "marks": {}}
+
     def manifests(self) -> list[dict]:
         return [self._manifest(s) for s in self._sequences()]
 
@@ -76,32 +89,50 @@ class SnapshotStore:
         m = manifest if manifest is not None else self.latest()
         return (m or {}).get("marks", {}).get(key)
 
-    def commit(self, tables: dict[str, str], marks: dict | None = None) -> int:
+    def update(self, job: Callable[[dict], tuple[dict[str, str], dict] | None]) -> int:
+        """Run a job on one manifest and commit what it returns (tables and marks).
+
+        When another writer commits meanwhile, the job runs again on the newer
+        manifest, so neither loses what the other stored. A job that returns
+        None changes nothing. Returns the sequence number of the result.
+        """
+        while True:
+            base = self.snapshot()
+            changed = job(base)
+            if changed is None:
+                return base["seq"]
+            try:
+                return self.commit(*changed, base=base)
+            except StoreMoved:
+                continue
+
+    def commit(self, tables: dict[str, str], marks: dict | None = None,
+               base: dict | None = None) -> int:
         """Publish table versions (name -> folder) and progress marks together.
 
         Returns the new sequence number. Tables and marks not named keep their
-        previous values.
+        previous values. With ``base``, the manifest the tables were made from,
+        the commit is refused (:class:`StoreMoved`) if a newer one exists.
         """
-        previous = self.latest()
-        merged = dict(previous["tables"]) if previous else {}
-        merged.update(tables)
-        all_marks = dict(previous.get("marks", {})) if previous else {}
-        all_marks.update(marks or {})
-        seq = (previous["seq"] + 1) if previous else 1
-        manifest = {"seq": seq, "tables": merged, "marks": all_marks}
-        if not self._commits.write_json(f"{seq:0{_SEQ_WIDTH}d}.json", manifest):
-            raise RuntimeError(f"commit {seq} lost a race with another writer")
+        with _COMMITTING:
+            previous = self.snapshot()
+            if base is not None and base["seq"] != previous["seq"]:
+                raise StoreMoved(f"commit {previous['seq']} followed {base['seq']}")
+            seq = previous["seq"] + 1
+            manifest = {
+                "seq": seq,
+                "tables": previous["tables"] | tables,
+                "marks": previous.get("marks", {}) | (marks or {}),
+            }
+            if not self._commits.write_json(f"{seq:0{_SEQ_WIDTH}d}.json", manifest):
+                raise StoreMoved(f"commit {seq} lost a race with another writer")
         return seq
 
 
-INSIGHTS = ("best_movies", "best_genres", "movies_by_year", "movies_by_decade",
-            "average_by_year", "movies_by_genre")
-
-
 def read_insight(store: SnapshotStore, name: str) -> DataFrame:
     """Unfiltered scan of one stored insight from the newest commit."""
-    if name not in INSIGHTS:
-        raise ValueError(f"unknown insight {name!r}; expected one of {INSIGHTS}")
+    if name not in INSIGHT_NAMES:
+        raise ValueError(f"unknown insight {name!r}; expected one of {INSIGHT_NAMES}")
     df = store.read(name)
     if df is None:
         raise LookupError(f"insight {name!r} has not been stored yet")

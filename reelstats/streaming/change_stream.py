@@ -59,7 +59,10 @@ def read_change_stream(spark: SparkSession, source: str, max_files_per_trigger:
     ``fmt='text'`` reads plain message lines instead (``arrived_at`` is then
     the time the batch is read).
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    # The relay publishes each round as a folder of its own.
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option(
+        "recursiveFileLookup", True
+    )
     if fmt == "text":
         return reader.schema(schemas.LINES).text(stream_source(spark, source)).withColumn(
             "arrived_at", F.current_timestamp()
@@ -137,7 +140,8 @@ class BatchMerger:
     snapshot commit tagged with the batch id; unreadable messages go to an
     append-only quarantine folder per batch first. The insights are
     refreshed from per-(film, rating year) totals that each batch updates with
-    only the ratings it replaced, so a batch does not rescan the rating history.
+    only the ratings it replaced instead of recomputed from all ratings. A batch
+    with rating events still writes a new version of the whole ratings table.
     """
 
     def __init__(self, store: SnapshotStore, stream_key: str, more_than: int = 5):
@@ -146,12 +150,17 @@ class BatchMerger:
         self.more_than = more_than
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.update(lambda base: self._merge(base, batch, batch_id))
+
+    def _merge(self, base: dict, batch: DataFrame,
+               batch_id: int) -> tuple[dict[str, str], dict] | None:
+        """Write what the batch changes in the store as ``base`` has it."""
         store = self.store
-        done = store.mark(self.stream_key)
+        done = store.mark(self.stream_key, base)
         if done is not None and batch_id <= done:
-            return
+            return None
         if batch.isEmpty():
-            return
+            return None
         spark = batch.sparkSession
         staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
         events = None
@@ -168,13 +177,15 @@ class BatchMerger:
             quarantine_batch(store, self.stream_key, batch_id, rejects)
             films_change = counts[schemas.TARGET_MOVIES] + counts[schemas.TARGET_GENRE] > 0
             ratings_change = counts[schemas.TARGET_RATINGS] > 0
-            movies = with_versions(store.read("movies") or spark.createDataFrame([], schemas.MOVIES))
+            movies = with_versions(
+                store.read("movies", manifest=base) or spark.createDataFrame([], schemas.MOVIES)
+            )
             ratings = with_versions(
-                store.read("ratings") or spark.createDataFrame([], schemas.RATINGS)
+                store.read("ratings", manifest=base) or spark.createDataFrame([], schemas.RATINGS)
             )
             year_totals = None
-            if store.mark(TOTALS_OF) == store.table_path("ratings"):
-                year_totals = store.read(TOTALS)
+            if store.mark(TOTALS_OF, base) == store.table_path("ratings", base):
+                year_totals = store.read(TOTALS, manifest=base)
             if films_change:
                 written["movies"] = store.write_table(
                     "movies",
@@ -188,9 +199,9 @@ class BatchMerger:
                     "ratings", merge_ratings(ratings, events, small[schemas.TARGET_RATINGS])
                 )
             if ratings_change or year_totals is None:
-                base = year_totals
-                if base is None:
-                    base = movie_year_totals(ratings)
+                totals = year_totals
+                if totals is None:
+                    totals = movie_year_totals(ratings)
                 if ratings_change:
                     # Only the ratings this batch touched change the totals.
                     touched = batch_keys(
@@ -201,19 +212,31 @@ class BatchMerger:
                     after = spark.read.parquet(written["ratings"]).join(
                         touched, "rating_id", "left_semi"
                     )
-                    base = update_year_totals(base, before, after)
-                written[TOTALS] = store.write_table(TOTALS, base)
-                marks[TOTALS_OF] = written.get("ratings") or store.table_path("ratings")
+                    totals = update_year_totals(totals, before, after)
+                written[TOTALS] = store.write_table(TOTALS, totals)
+                marks[TOTALS_OF] = written.get("ratings") or store.table_path("ratings", base)
         finally:
             staged.unpersist()
             if events is not None:
                 events.unpersist()
         if written:
             movies_now = spark.read.parquet(written["movies"]) if "movies" in written else (
-                store.read("movies") or spark.createDataFrame([], schemas.MOVIES))
-            totals_now = spark.read.parquet(written[TOTALS]) if TOTALS in written else store.read(TOTALS)
+                store.read("movies", manifest=base) or spark.createDataFrame([], schemas.MOVIES))
+            totals_now = spark.read.parquet(written[TOTALS]) if TOTALS in written else (
+                store.read(TOTALS, manifest=base))
             written.update(write_insights_from_totals(store, movies_now, totals_now, self.more_than))
-        store.commit(written, marks)
+        return written, marks
+
+
+def stream_key(spark: SparkSession, checkpoint: str) -> str:
+    """Name of a stream's progress mark: its query id, which Spark keeps in the checkpoint.
+
+    The id outlives restarts, and a new checkpoint at an old path gets a new one,
+    so its first batches are not taken for batches already done.
+    """
+    folder = SharedFolder(spark, checkpoint)
+    known = folder.read_json("metadata")["id"] if folder.exists("metadata") else checkpoint
+    return f"stream:{known}"
 
 
 def _quarantine_dir(store: SnapshotStore, stream_key: str) -> str:
@@ -246,10 +269,10 @@ def quarantine_batch(store: SnapshotStore, stream_key: str, batch_id: int,
 
 def read_quarantine(store: SnapshotStore, checkpoint: str) -> DataFrame:
     """All messages the stream with this checkpoint set aside, for committed batches."""
-    key = f"stream:{checkpoint}"
+    spark = store.spark
+    key = stream_key(spark, checkpoint)
     last = store.mark(key)
     folder = _quarantine_dir(store, key)
-    spark = store.spark
     paths = []
     if last is not None:
         for name in SharedFolder(spark, folder).names():
@@ -270,10 +293,11 @@ def run_change_stream(messages: DataFrame, store: SnapshotStore, checkpoint: str
     ``available_now`` drains all available input and stops; otherwise a batch
     runs every ``trigger_seconds``.
     """
-    writer = (
-        messages.writeStream.foreachBatch(BatchMerger(store, f"stream:{checkpoint}"))
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        BatchMerger(store, stream_key(store.spark, checkpoint))(batch, batch_id)
+
+    writer = messages.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:

@@ -32,14 +32,17 @@ class RelayState:
     def __init__(self, spark: SparkSession, folder: str):
         self.files = SharedFolder(spark, folder)
 
-    def rounds(self) -> list[dict]:
-        names = [n for n in self.files.names() if n.startswith("round-") and n.endswith(".json")]
-        return sorted((self.files.read_json(n) for n in names), key=lambda r: r["cursor"])
+    def _names(self) -> list[str]:
+        """Records by starting cursor, which their names spell with leading zeros."""
+        return sorted(n for n in self.files.names() if n.startswith("round-") and n.endswith(".json"))
 
     def position(self) -> tuple[int, int]:
-        """(cursor, rows sent so far)."""
-        rs = self.rounds()
-        return (rs[-1]["cursor"], rs[-1]["rows"]) if rs else (0, 0)
+        """(cursor, rows sent so far), from the last record alone."""
+        names = self._names()
+        if not names:
+            return 0, 0
+        last = self.files.read_json(names[-1])
+        return last["cursor"], last["rows"]
 
     def record(self, start_cursor: int, cursor: int, rows: int, folder: str) -> None:
         self.files.write_json(
@@ -48,7 +51,7 @@ class RelayState:
         )
 
     def folders(self) -> list[str]:
-        return [r["folder"] for r in self.rounds()]
+        return [self.files.read_json(n)["folder"] for n in self._names()]
 
 
 def _paged_messages(pending: DataFrame, rows_sent: int, page_size: int,

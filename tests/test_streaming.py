@@ -96,7 +96,7 @@ def test_stream_restart_and_replayed_batch(spark, data_root, scratch):
     store = _run(spark, folder, inbox, f"{scratch}/run")
     assert len(store.manifests()) == 5
     # A batch delivered again after its commit is skipped.
-    merger = cs.BatchMerger(store, f"stream:{scratch}/run/checkpoint")
+    merger = cs.BatchMerger(store, cs.stream_key(spark, f"{scratch}/run/checkpoint"))
     merger(spark.read.parquet(f"{staged}/batch-000.parquet"), 0)
     assert len(store.manifests()) == 5
     want_m, _ = _expected(spark, folder)

@@ -19,7 +19,7 @@ from reelstats.operators import insights as ins
 from reelstats.operators import live as lv
 from reelstats.operators import merge as mg
 from reelstats.plans import bulk
-from reelstats.session import fresh_folder, prepare
+from reelstats.session import checkpoint_root, fresh_folder, prepare
 from reelstats.sources import change_log, json_sink
 from reelstats.sources.export_file import encode_export, parse_export_lines
 from reelstats.sources.messages import encode_changes as encode_messages
@@ -216,7 +216,10 @@ def live_top_genres(spark: SparkSession, folder: str) -> DataFrame:
 def stored_live_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Groups where a stored insight and its live twin disagree."""
     movies, ratings = _tables(spark, folder, "movies", "ratings")
-    return lv.stored_live_diff(ins.compute_insights(movies, ratings), lv.live_insights(movies, ratings))
+    checkpoint_root(spark)
+    totals = fa.movie_year_totals(ratings).checkpoint()
+    stored = ins.all_insights(fa.rated_movie_totals_from(movies, totals))
+    return lv.stored_live_diff(stored, lv.live_insights(movies, totals))
 
 
 # -- change log -------------------------------------------------------------------

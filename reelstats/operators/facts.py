@@ -32,6 +32,16 @@ def movie_rating_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_stats_from(year_totals: DataFrame) -> DataFrame:
+    """:func:`movie_rating_stats` from per-(film, rating year) totals."""
+    scores = F.sum("num_scores")
+    return year_totals.groupBy("movie_id").agg(
+        F.sum("num_rows").alias("num_ratings"),
+        F.sum("score_sum").alias("rating_sum"),
+        F.when(scores > 0, F.sum("score_sum") / scores).alias("average"),
+    )
+
+
 def orphan_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Stored ratings whose film is null or not stored."""
     return ratings.join(movies.select("movie_id"), "movie_id", "left_anti").select(

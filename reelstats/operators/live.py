@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.facts import movie_rating_stats
+from reelstats.operators.facts import movie_rating_stats, rating_stats_from
 from reelstats.operators.insights import decade, top_n
 
 
@@ -22,9 +22,12 @@ def live_best_movies(movies: DataFrame, ratings: DataFrame, more_than: int = 5)
 
     Ordered by average, title and year, all descending with nulls last.
     """
-    stats = movie_rating_stats(ratings).where(F.col("num_ratings") > more_than)
+    return _best_movies(movies, movie_rating_stats(ratings), more_than)
+
+
+def _best_movies(movies: DataFrame, stats: DataFrame, more_than: int) -> DataFrame:
     return (
-        stats.join(movies.select("movie_id", "title", "year", "genres"), "movie_id", "inner")
+        stats.where(F.col("num_ratings") > more_than).join(movies.select("movie_id", "title", "year", "genres"), "movie_id", "inner")
         .select("movie_id", "title", "year", "genres", "average")
         .orderBy(F.desc_nulls_last("average"), F.desc_nulls_last("title"), F.desc_nulls_last("year"))
     )
@@ -36,7 +39,10 @@ def live_best_genres(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     Films absent from ``movies`` or without genres fall under a null genre;
     the '' genre is dropped.
     """
-    stats = movie_rating_stats(ratings)
+    return _best_genres(movies, movie_rating_stats(ratings))
+
+
+def _best_genres(movies: DataFrame, stats: DataFrame) -> DataFrame:
     placed = stats.join(movies.select("movie_id", "genres"), "movie_id", "left")
     return (
         placed.select(F.explode_outer("genres").alias("genre"), "num_ratings", "rating_sum")
@@ -141,14 +147,22 @@ def stored_live_diff(stored: dict[str, DataFrame], live: dict[str, DataFrame],
     return reduce(DataFrame.unionByName, parts)
 
 
-def live_insights(movies: DataFrame, ratings: DataFrame, more_than: int = 5) -> dict[str, DataFrame]:
-    """The live twins of the six stored insights, keyed by the stored name."""
+def live_insights(movies: DataFrame, year_totals: DataFrame, more_than: int = 5) -> dict[str, DataFrame]:
+    """The live twins of the six stored insights, keyed by the stored name.
+
+    All come from the per-(film, rating year) totals that the stored ones are made
+    of, so both sides of an audit read the ratings once.
+    """
+    stats, scores = rating_stats_from(year_totals), F.sum("num_scores")
+    by_year = year_totals.groupBy(F.col("rating_year").alias("year")).agg(
+        F.when(scores > 0, F.sum("score_sum") / scores).alias("average")
+    )
     return {
-        "best_movies": live_best_movies(movies, ratings, more_than),
-        "best_genres": live_best_genres(movies, ratings),
+        "best_movies": _best_movies(movies, stats, more_than),
+        "best_genres": _best_genres(movies, stats),
         "movies_by_year": live_movies_by_year(movies),
         "movies_by_decade": live_movies_by_decade(movies),
-        "average_by_year": live_average_by_year(ratings),
+        "average_by_year": by_year,
         "movies_by_genre": live_movies_by_genre(movies),
     }
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats import schemas
-from reelstats.functions.arrays import union_sorted
+from reelstats.functions.arrays import union_genres
 from reelstats.operators.changes import genre_additions, movie_changes, rating_changes
 
 VERSION = "change_id"
@@ -97,9 +97,7 @@ def merge_genres(movies: DataFrame, changes: DataFrame,
     additions = genre_additions(changes).withColumnRenamed("genres", "_new")
     keys = batch_keys(additions.select("movie_id"), broadcast)
     old = _touched(stored, keys, "movie_id")
-    updated = additions.join(old, "movie_id", "left").withColumn(
-        "genres", union_sorted("genres", "_new")
-    )
+    updated = union_genres(additions.join(old, "movie_id", "left"), "genres", "_new")
     return stored.join(keys, "movie_id", "left_anti").unionByName(updated.select(*stored.columns))
 
 

@@ -61,9 +61,5 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
 def local_os_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path

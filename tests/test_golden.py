@@ -7,6 +7,7 @@ import pytest
 
 from reelstats.operators import insights as ins
 from reelstats.operators import live as lv
+from reelstats.operators.facts import movie_year_totals
 from reelstats.operators.merge import apply_changes
 from reelstats.plans import bulk
 from reelstats.sources.store import SnapshotStore
@@ -83,7 +84,7 @@ def test_batch_then_stored_and_live(spark, loaded):
     new_rating = ratings.where("rating_id = 24").first()
     assert new_rating.feeling is None and new_rating.rating_value == 7
     _check(ins.compute_insights(movies, ratings), STORED_AFTER_BATCH)
-    _check(lv.live_insights(movies, ratings), LIVE_AFTER_BATCH)
+    _check(lv.live_insights(movies, movie_year_totals(ratings)), LIVE_AFTER_BATCH)
     top = ins.top_movies(ins.compute_insights(movies, ratings)["best_movies"], 2).collect()
     assert [r.movie_id for r in top] == [3, 1] and [r.position for r in top] == [1, 2]
     live_top = lv.live_top_movies(movies, ratings, 2).collect()

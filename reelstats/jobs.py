@@ -9,6 +9,7 @@ Every job returns a DataFrame; nothing is collected on the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats import schemas
 from reelstats.operators import changes as ch
@@ -391,6 +392,23 @@ def stream_changes_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return _rating_columns(_run_stream(spark, folder).read("ratings"))
 
 
+def reload_during_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-load the export on 1 July 2023, between the messages before and after; returns stored movies."""
+    from reelstats.streaming.change_stream import read_change_stream, run_change_stream
+
+    (lines,) = _tables(spark, folder, "export_lines")
+    work = fresh_folder(spark, "reload")
+    store = bulk.new_store(spark, f"{work}/store",
+                           table_path(folder, "movies"), table_path(folder, "ratings"))
+    messages = read_change_stream(spark, table_path(folder, "change_messages"))
+    loaded_at = F.lit("2023-07-01 00:00:00").cast("timestamp")
+    before = F.col("arrived_at") < loaded_at
+    run_change_stream(messages.where(before), store, f"{work}/before").awaitTermination()
+    bulk.bulk_ingest(store, lines)
+    run_change_stream(messages.where(~before), store, f"{work}/after").awaitTermination()
+    return _movie_columns(store.read("movies"))
+
+
 def read_change_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the relayed messages as a stream into an exactly-once Parquet sink."""
     from reelstats.streaming import change_stream as cs

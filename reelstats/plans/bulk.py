@@ -19,8 +19,8 @@ from reelstats.operators.extract import settle_movies, settle_ratings
 from reelstats.operators.facts import movie_year_totals, rated_movie_totals_from, update_year_totals
 from reelstats.operators.insights import INSIGHT_NAMES, all_insights
 from reelstats.operators.merge import keep_versions, upsert, with_versions
-from reelstats.sources.export_file import classify_export_lines, encode_export, split_classified
-from reelstats.sources.store import SnapshotStore
+from reelstats.sources.export_file import encode_export, parse_export_lines
+from reelstats.sources.store import Folders, SnapshotStore, touched_ranges, version_name
 
 
 def export_snapshot(src: dict[str, DataFrame], out_dir: str) -> tuple[str, str]:
@@ -53,20 +53,25 @@ TOTALS = "movie_year_totals"
 TOTALS_OF = "movie_year_totals_of"
 
 
-def write_insights(store: SnapshotStore, movies: DataFrame, ratings_path: str,
-                   more_than: int = 5) -> tuple[dict[str, str], dict[str, str]]:
-    """Write year totals of the ratings at ``ratings_path`` and the six insights.
+def write_insights(store: SnapshotStore, movies: DataFrame, ratings: Folders,
+                   more_than: int = 5) -> tuple[dict[str, Folders], dict[str, str]]:
+    """Write year totals of a stored version of the ratings and the six insights.
 
     Returns (name -> unpublished folder, marks); the marks record which ratings
     version the totals belong to, so an incremental refresh can trust them.
     """
-    ratings = store.spark.read.parquet(ratings_path)
-    totals_path = store.write_table(TOTALS, movie_year_totals(ratings))
-    written = {TOTALS: totals_path}
-    written.update(
-        write_insights_from_totals(store, movies, store.spark.read.parquet(totals_path), more_than)
-    )
-    return written, {TOTALS_OF: ratings_path}
+    totals_path = store.write_table(TOTALS, movie_year_totals(store.open(ratings)))
+    written: dict[str, Folders] = {TOTALS: totals_path}
+    written.update(write_insights_from_totals(store, movies, store.open(totals_path), more_than))
+    return written, {TOTALS_OF: version_name(ratings)}
+
+
+def current_totals(store: SnapshotStore, base: dict) -> DataFrame | None:
+    """The stored year totals, if they belong to the ratings as ``base`` has them."""
+    ratings = version_name(store.folders("ratings", base))
+    if ratings is None or store.mark(TOTALS_OF, base) != ratings:
+        return None
+    return store.read(TOTALS, manifest=base)
 
 
 def write_insights_from_totals(store: SnapshotStore, movies: DataFrame, year_totals: DataFrame,
@@ -97,7 +102,7 @@ def refresh_insights(store: SnapshotStore, more_than: int = 5) -> int:
     Each insight is replaced whole, so vanished groups disappear.
     """
     return store.update(lambda base: write_insights(
-        store, store.read("movies", manifest=base), store.table_path("ratings", base), more_than
+        store, store.read("movies", manifest=base), store.folders("ratings", base), more_than
     ))
 
 
@@ -128,54 +133,42 @@ def bulk_ingest(store: SnapshotStore, lines: DataFrame, more_than: int = 5) -> i
 
 
 def _load(store: SnapshotStore, base: dict, lines: DataFrame,
-          more_than: int) -> tuple[dict[str, str], dict]:
+          more_than: int) -> tuple[dict[str, Folders], dict]:
     """Write everything a bulk load changes in the store as ``base`` has it."""
-    spark = lines.sparkSession
-    # Lines are parsed once; typed rows and rejects both read the cached classification.
-    classified = classify_export_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    rows, rejects = split_classified(classified)
+    rows, rejects = parse_export_lines(lines)
+    # Only the settled rows are kept for reuse; rejected lines are found in a pass of their own.
     settled = {
         "movies": with_versions(settle_movies(rows)).persist(StorageLevel.MEMORY_AND_DISK),
         "ratings": with_versions(settle_ratings(rows)).persist(StorageLevel.MEMORY_AND_DISK),
     }
     keys = {"movies": "movie_id", "ratings": "rating_id"}
-    stored_ratings = store.read("ratings", manifest=base)
-    current_totals = store.read(TOTALS, manifest=base) if (
-        stored_ratings is not None
-        and store.mark(TOTALS_OF, base) == store.table_path("ratings", base)
-    ) else None
+    totals = current_totals(store, base)
+    written: dict[str, Folders] = {}
+    replaced = {}
     try:
-        written = {}
         for name, updates in settled.items():
-            stored = store.read(name, manifest=base)
-            merged = updates
-            if stored is not None:
-                stored = with_versions(stored)
-                merged = upsert(stored, keep_versions(updates, stored, keys[name]), keys[name])
-            written[name] = store.write_table(name, merged)
+            key = keys[name]
+            stored = store.read(name, manifest=base, ranges=touched_ranges(updates, key))
+            stored = updates.limit(0) if stored is None else with_versions(stored)
+            replaced[name] = stored.join(updates.select(key), key, "left_semi")
+            merged = upsert(stored, keep_versions(updates, stored, key), key)
+            written[name] = store.write_ranges(name, merged, key, base)
         written["export_rejects"] = store.write_table("export_rejects", rejects)
-        if current_totals is not None:
+        if totals is not None:
             # Totals move by the loaded ratings only: old versions out, new in.
-            loaded = settled["ratings"]
-            replaced = stored_ratings.join(loaded.select("rating_id"), "rating_id", "left_semi")
             written[TOTALS] = store.write_table(
-                TOTALS, update_year_totals(current_totals, replaced, loaded)
+                TOTALS, update_year_totals(totals, replaced["ratings"], settled["ratings"])
             )
     finally:
         for df in settled.values():
             df.unpersist()
-        classified.unpersist()
-    if TOTALS in written:
-        written.update(write_insights_from_totals(
-            store, spark.read.parquet(written["movies"]), spark.read.parquet(written[TOTALS]),
-            more_than,
-        ))
-        marks = {TOTALS_OF: written["ratings"]}
+    movies = store.open(written["movies"])
+    if totals is None:
+        insights, marks = write_insights(store, movies, written["ratings"], more_than)
     else:
-        insights, marks = write_insights(store, spark.read.parquet(written["movies"]),
-                                         written["ratings"], more_than)
-        written.update(insights)
-    return written, marks
+        insights = write_insights_from_totals(store, movies, store.open(written[TOTALS]), more_than)
+        marks = {TOTALS_OF: version_name(written["ratings"])}
+    return written | insights, marks
 
 
 def new_store(spark, root: str, movies_path: str | None = None,

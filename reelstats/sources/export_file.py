@@ -40,18 +40,6 @@ def _fits(field: Column, sql_type: str) -> Column:
     return (field == "") | field.try_cast(sql_type).isNotNull()
 
 
-def classify_export_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``_valid`` and its typed fields (see :func:`split_classified`)."""
-    return _classify(lines)
-
-
-def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, rejected lines) of a classified frame."""
-    rows = classified.where("_valid").select(*schemas.EXPORT_COLUMNS)
-    rejects = classified.where(~F.col("_valid")).select("value")
-    return rows, rejects
-
-
 def _classify(lines: DataFrame) -> DataFrame:
     line = drop_trailing_cr(F.col("value"))
     split = lines.select("value", F.split(line, r"\|", -1).alias("_f"))
@@ -86,7 +74,9 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     repeated and genres keep file order (an empty field gives ``['']``).
     Rejects keep the line exactly as given.
     """
-    return split_classified(_classify(lines))
+    classified = _classify(lines)
+    rows = classified.where("_valid").select(*schemas.EXPORT_COLUMNS)
+    return rows, classified.where(~F.col("_valid")).select("value")
 
 
 def read_export(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -2,13 +2,16 @@
 
 Layout under the store root::
 
-    tables/<name>/<version>/   Parquet files of one table version
-    commits/<seq>.json         manifest: table name -> version folder, plus tags
+    tables/<name>/<version>/               Parquet files of one table version
+    tables/<name>/<version>/key_range=<n>/ those of one range of keys
+    commits/<seq>.json                     manifest: table name -> folders, plus marks
 
 Writers put new table versions next to the old ones and then publish them all
 at once by creating the next manifest; readers take the newest manifest, so
 they never see half a batch. Tables a commit does not touch keep their previous
-version. Manifests are written through the Hadoop file-system API, so the store
+version. Large keyed tables are stored by ranges of their key, each with a folder
+that the manifest names, so a small change rewrites only the ranges it falls into.
+Manifests are written through the Hadoop file-system API, so the store
 works on any shared file system Spark can reach.
 
 This is a thin convention for plain Parquet; a table format with ``MERGE INTO``
@@ -17,16 +20,22 @@ would replace it where one is available.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import threading
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.operators.insights import INSIGHT_NAMES
 from reelstats.sources.files import SharedFolder
 
 _SEQ_WIDTH = 12
+#: Keys in one range. Ids grow, so most changes fall into the last few ranges.
+RANGE_KEYS = 10_000_000
+_RANGE = "key_range"
 # A local file system's rename may replace a file: one commit at a time here.
 _COMMITTING = threading.Lock()
 
@@ -35,6 +44,26 @@ class StoreMoved(RuntimeError):
     """Another writer has committed since the job read the store."""
 
 
+# A table in a manifest: its folder, or a folder for each range of its keys.
+Folders = str | dict[str, str]
+
+
+def _key_range(key: str) -> Column:
+    return F.coalesce(F.expr(f"`{key}` div {RANGE_KEYS}"), F.lit(0).cast("bigint"))
+
+
+def touched_ranges(rows: DataFrame, key: str) -> set[str]:
+    """The key ranges that hold a key of ``rows``."""
+    return {str(r[0]) for r in rows.select(_key_range(key)).distinct().collect()}
+
+
+def version_name(folders: Folders | None) -> str | None:
+    """A short text that tells one version of a table from another."""
+    if not isinstance(folders, dict):
+        return folders
+    return hashlib.sha256(json.dumps(folders, sort_keys=True).encode("utf-8")).hexdigest()
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -69,27 +98,51 @@ class SnapshotStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def table_path(self, name: str, manifest: dict | None = None) -> str | None:
+    def write_ranges(self, name: str, df: DataFrame, key: str, base: dict) -> Folders:
+        """Write rows in a folder for each range of ``key``, not yet published.
+
+        Ranges without any of the rows keep the folders they have in the manifest
+        ``base``; the others are replaced whole.
+        """
+        path = f"{self.root}/tables/{name}/v-{uuid.uuid4().hex}"
+        ranged = df.withColumn(_RANGE, _key_range(key)).hint("rebalance", F.col(_RANGE))
+        ranged.write.mode("errorifexists").partitionBy(_RANGE).parquet(path)
+        own = {
+            n.split("=", 1)[1]: f"{path}/{n}"
+            for n in SharedFolder(self.spark, path).names() if n.startswith(f"{_RANGE}=")
+        }
+        held = self.folders(name, base)
+        kept = held if isinstance(held, dict) else {}
+        return kept | own or self.write_table(name, df)
+
+    def folders(self, name: str, manifest: dict | None = None) -> Folders | None:
         m = manifest if manifest is not None else self.latest()
         if not m:
             return None
         return m["tables"].get(name)
 
-    def read(self, name: str, schema=None, manifest: dict | None = None) -> DataFrame | None:
-        path = self.table_path(name, manifest)
-        if path is None:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+    def open(self, folders: Folders, ranges: set[str] | None = None) -> DataFrame | None:
+        """Rows below the given folders; with ``ranges``, None where none of them is stored.
+
+        A table that is not stored by ranges is read whole.
+        """
+        if isinstance(folders, str):
+            return self.spark.read.parquet(folders)
+        paths = [f for n, f in folders.items() if ranges is None or n in ranges]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def read(self, name: str, manifest: dict | None = None,
+             ranges: set[str] | None = None) -> DataFrame | None:
+        """A stored table, or those of its key ranges; None if nothing of it is stored."""
+        folders = self.folders(name, manifest)
+        return None if folders is None else self.open(folders, ranges)
 
     def mark(self, key: str, manifest: dict | None = None):
         """Value of a progress mark (for example a stream's last batch), or None."""
         m = manifest if manifest is not None else self.latest()
         return (m or {}).get("marks", {}).get(key)
 
-    def update(self, job: Callable[[dict], tuple[dict[str, str], dict] | None]) -> int:
+    def update(self, job: Callable[[dict], tuple[dict[str, Folders], dict] | None]) -> int:
         """Run a job on one manifest and commit what it returns (tables and marks).
 
         When another writer commits meanwhile, the job runs again on the newer
@@ -106,9 +159,9 @@ class SnapshotStore:
             except StoreMoved:
                 continue
 
-    def commit(self, tables: dict[str, str], marks: dict | None = None,
+    def commit(self, tables: dict[str, Folders], marks: dict | None = None,
                base: dict | None = None) -> int:
-        """Publish table versions (name -> folder) and progress marks together.
+        """Publish table versions (name -> folders) and progress marks together.
 
         Returns the new sequence number. Tables and marks not named keep their
         previous values. With ``base``, the manifest the tables were made from,

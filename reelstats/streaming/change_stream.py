@@ -30,12 +30,15 @@ from reelstats.operators.merge import (
     merge_ratings,
     with_versions,
 )
-from reelstats.plans.bulk import TOTALS, TOTALS_OF, write_insights_from_totals
+from reelstats.plans.bulk import TOTALS, TOTALS_OF, current_totals, write_insights_from_totals
 from reelstats.sources.messages import classify_messages, parse_changes
 from reelstats.sources.files import SharedFolder, is_file
-from reelstats.sources.store import SnapshotStore
+from reelstats.sources.store import Folders, SnapshotStore, touched_ranges, version_name
+from reelstats.sources.tables import DECLARED
 
 DEFAULT_TRIGGER_SECONDS = 20
+#: Stored ids of the genre events merged so far.
+GENRE_EVENTS = "genre_events"
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -140,8 +143,13 @@ class BatchMerger:
     snapshot commit tagged with the batch id; unreadable messages go to an
     append-only quarantine folder per batch first. The insights are
     refreshed from per-(film, rating year) totals that each batch updates with
-    only the ratings it replaced instead of recomputed from all ratings. A batch
-    with rating events still writes a new version of the whole ratings table.
+    only the ratings it replaced instead of recomputed from all ratings. Films
+    and ratings are stored by ranges of their ids; a batch reads and writes only
+    the ranges that its events fall into.
+
+    Films and ratings carry the id of their last event. Genre events have no such
+    place, so their ids are stored beside the tables: one delivered again after a
+    bulk load replaced a film's genres then has no effect.
     """
 
     def __init__(self, store: SnapshotStore, stream_key: str, more_than: int = 5):
@@ -153,7 +161,7 @@ class BatchMerger:
         self.store.update(lambda base: self._merge(base, batch, batch_id))
 
     def _merge(self, base: dict, batch: DataFrame,
-               batch_id: int) -> tuple[dict[str, str], dict] | None:
+               batch_id: int) -> tuple[dict[str, Folders], dict] | None:
         """Write what the batch changes in the store as ``base`` has it."""
         store = self.store
         done = store.mark(self.stream_key, base)
@@ -164,7 +172,7 @@ class BatchMerger:
         spark = batch.sparkSession
         staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
         events = None
-        written: dict[str, str] = {}
+        written: dict[str, Folders] = {}
         marks = {self.stream_key: batch_id}
         try:
             parsed, rejects = parse_changes(staged)
@@ -177,56 +185,75 @@ class BatchMerger:
             quarantine_batch(store, self.stream_key, batch_id, rejects)
             films_change = counts[schemas.TARGET_MOVIES] + counts[schemas.TARGET_GENRE] > 0
             ratings_change = counts[schemas.TARGET_RATINGS] > 0
-            movies = with_versions(
-                store.read("movies", manifest=base) or spark.createDataFrame([], schemas.MOVIES)
-            )
-            ratings = with_versions(
-                store.read("ratings", manifest=base) or spark.createDataFrame([], schemas.RATINGS)
-            )
-            year_totals = None
-            if store.mark(TOTALS_OF, base) == store.table_path("ratings", base):
-                year_totals = store.read(TOTALS, manifest=base)
+            totals = current_totals(store, base)
+            totals_change = ratings_change or totals is None
+            if totals is None:
+                totals = movie_year_totals(self._stored("ratings", base))
             if films_change:
-                written["movies"] = store.write_table(
+                fresh = events
+                if counts[schemas.TARGET_GENRE]:
+                    fresh, written[GENRE_EVENTS] = self._new_genre_events(base, events)
+                film_events = events.where(
+                    F.col("target").isin(schemas.TARGET_MOVIES, schemas.TARGET_GENRE)
+                ).select(F.col("key_value").alias("movie_id"))
+                movies = self._stored("movies", base, touched_ranges(film_events, "movie_id"))
+                written["movies"] = store.write_ranges(
                     "movies",
                     merge_genres(
                         merge_movies(movies, events, small[schemas.TARGET_MOVIES]),
-                        events, small[schemas.TARGET_GENRE],
+                        fresh, small[schemas.TARGET_GENRE],
                     ),
+                    "movie_id", base,
                 )
             if ratings_change:
-                written["ratings"] = store.write_table(
-                    "ratings", merge_ratings(ratings, events, small[schemas.TARGET_RATINGS])
+                keys = rating_changes(events).select("rating_id").distinct()
+                ranges = touched_ranges(keys, "rating_id")
+                ratings = self._stored("ratings", base, ranges)
+                written["ratings"] = store.write_ranges(
+                    "ratings", merge_ratings(ratings, events, small[schemas.TARGET_RATINGS]),
+                    "rating_id", base,
+                )
+                # Only the ratings this batch touched change the totals.
+                touched = batch_keys(keys, small[schemas.TARGET_RATINGS])
+                after = store.open(written["ratings"], ranges)
+                totals = update_year_totals(
+                    totals,
+                    ratings.join(touched, "rating_id", "left_semi"),
+                    after.join(touched, "rating_id", "left_semi"),
                 )
-            if ratings_change or year_totals is None:
-                totals = year_totals
-                if totals is None:
-                    totals = movie_year_totals(ratings)
-                if ratings_change:
-                    # Only the ratings this batch touched change the totals.
-                    touched = batch_keys(
-                        rating_changes(events).select("rating_id").distinct(),
-                        small[schemas.TARGET_RATINGS],
-                    )
-                    before = ratings.join(touched, "rating_id", "left_semi")
-                    after = spark.read.parquet(written["ratings"]).join(
-                        touched, "rating_id", "left_semi"
-                    )
-                    totals = update_year_totals(totals, before, after)
+            if totals_change:
                 written[TOTALS] = store.write_table(TOTALS, totals)
-                marks[TOTALS_OF] = written.get("ratings") or store.table_path("ratings", base)
+                marks[TOTALS_OF] = version_name(
+                    written.get("ratings") or store.folders("ratings", base)
+                )
         finally:
             staged.unpersist()
             if events is not None:
                 events.unpersist()
         if written:
-            movies_now = spark.read.parquet(written["movies"]) if "movies" in written else (
-                store.read("movies", manifest=base) or spark.createDataFrame([], schemas.MOVIES))
-            totals_now = spark.read.parquet(written[TOTALS]) if TOTALS in written else (
-                store.read(TOTALS, manifest=base))
-            written.update(write_insights_from_totals(store, movies_now, totals_now, self.more_than))
+            now = {"tables": base["tables"] | written}
+            movies = self._stored("movies", now)
+            written.update(write_insights_from_totals(
+                store, movies, store.read(TOTALS, manifest=now), self.more_than
+            ))
         return written, marks
 
+    def _stored(self, name: str, manifest: dict, ranges: set[str] | None = None) -> DataFrame:
+        """A stored table with its event ids; an empty one where nothing is stored yet."""
+        stored = self.store.read(name, manifest=manifest, ranges=ranges)
+        if stored is None:
+            stored = self.store.spark.createDataFrame([], DECLARED[name])
+        return with_versions(stored)
+
+    def _new_genre_events(self, base: dict, events: DataFrame) -> tuple[DataFrame, Folders]:
+        """Events without the genre events merged before, and the ids of all merged by now."""
+        ids = events.where(F.col("target") == schemas.TARGET_GENRE).select("id")
+        seen = self.store.read(GENRE_EVENTS, manifest=base, ranges=touched_ranges(ids, "id"))
+        if seen is not None:
+            events = events.join(seen, "id", "left_anti")
+            ids = seen.unionByName(ids).distinct()
+        return events, self.store.write_ranges(GENRE_EVENTS, ids, "id", base)
+
 
 def stream_key(spark: SparkSession, checkpoint: str) -> str:
     """Name of a stream's progress mark: its query id, which Spark keeps in the checkpoint.

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from reelstats import jobs, schemas
 from reelstats.operators import insights as ins
-from reelstats.operators.changes import rating_changes
+from reelstats.operators.changes import movie_changes, rating_changes
+from reelstats.operators.extract import settle_movies
 from reelstats.operators.merge import apply_changes, merge_ratings
 from reelstats.plans import bulk
 from reelstats.session import local_os_path
+from reelstats.sources import store as store_module
 from reelstats.sources.export_file import parse_export_lines
-from reelstats.sources.messages import encode_changes
+from reelstats.sources.messages import encode_changes, parse_changes
 from reelstats.sources.tables import read_table
 from reelstats.streaming import change_stream as cs
 from reelstats.streaming.relay import relay_changes
@@ -79,6 +81,55 @@ def test_a_new_checkpoint_at_an_old_path_loses_nothing(spark, scratch):
     assert {r.movie_id for r in store.read("movies").collect()} == {1, 2}
 
 
+def test_a_batch_rewrites_only_the_key_ranges_it_touches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store_module, "RANGE_KEYS", 100)
+    store = bulk.new_store(spark, scratch)
+    bulk.bulk_ingest(store, lines(spark, (1, 1, 5), (1, 150, 6), (2, 250, 7)))
+    before = store.latest()["tables"]["ratings"]
+    assert set(before) == {"0", "1", "2"}
+    merger = cs.BatchMerger(store, "stream:test")
+    merger(messages(spark, (1, "MOVIE_RATINGS", "I", 150, "1,2,1400000000"),
+                    (2, "MOVIE_RATINGS", "I", 399, "1,3,1400000000")), 0)
+    after = store.latest()["tables"]["ratings"]
+    assert {n for n in after if after[n] != before.get(n)} == {"1", "3"}
+    assert scores(store) == {1: 5, 150: 2, 250: 7, 399: 3}
+    full = ins.compute_insights(store.read("movies"), store.read("ratings"))
+    for name, df in full.items():
+        assert sorted(map(str, df.collect())) == sorted(map(str, store.read(name).collect())), name
+
+
+def _after_reload(spark, folder):
+    """Films after messages, a load and more messages, one event at a time."""
+    films = {r.movie_id: [r.title, r.year, r.genres] for r in read_table(spark, folder, "movies").collect()}
+    last, merged = {}, set()
+    received = read_table(spark, folder, "change_messages")
+    early = F.col("arrived_at") < F.lit("2023-07-01").cast("timestamp")
+
+    def merge(part):
+        found = cs.distinct_events(parse_changes(part)[0])
+        for r in movie_changes(found).collect():
+            if r.id > last.get(r.movie_id, -(2**63)):
+                last[r.movie_id] = r.id
+                films.setdefault(r.movie_id, [None, None, None])[:2] = r.title, r.year
+        for r in found.where("target = 'MOVIE_GENRE'").collect():
+            if r.id not in merged:
+                merged.add(r.id)
+                film = films.setdefault(r.key_value, [None, None, None])
+                film[2] = sorted({*(film[2] or []), r.payload})
+
+    merge(received.where(early))
+    loaded = settle_movies(parse_export_lines(read_table(spark, folder, "export_lines"))[0])
+    films |= {r.movie_id: [r.title, r.year, r.genres] for r in loaded.collect()}
+    merge(received.where(~early))
+    return sorted(str((k, *v)) for k, v in films.items())
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_a_load_while_the_stream_is_under_way(spark, data_root, name):
+    got = jobs.reload_during_stream(spark, f"{data_root}/{name}").collect()
+    assert sorted(str(tuple(r)) for r in got) == _after_reload(spark, f"{data_root}/{name}")
+
+
 def test_the_stream_reads_every_relayed_message(spark, scratch):
     log = events(spark, *[(i, "MOVIES", "I", i, f"Film {i},2001") for i in range(1, 41)])
     assert relay_changes(log, f"{scratch}/outbox", f"{scratch}/state", page_size=10, max_pages=1) == 40

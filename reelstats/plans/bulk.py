@@ -8,6 +8,7 @@ either the state before the job or the complete state after it.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -81,8 +82,6 @@ def write_insights_from_totals(store: SnapshotStore, movies: DataFrame, year_tot
     The per-film totals they share are computed once and kept for the six
     writes, which run as concurrent jobs. Returns name -> unpublished folder.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     totals = rated_movie_totals_from(movies, year_totals).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         totals.count()
@@ -143,30 +142,38 @@ def _load(store: SnapshotStore, base: dict, lines: DataFrame,
     }
     keys = {"movies": "movie_id", "ratings": "rating_id"}
     totals = current_totals(store, base)
-    written: dict[str, Folders] = {}
-    replaced = {}
+
+    def merge(name: str) -> tuple[Folders, DataFrame]:
+        """Write one merged table; also returns the stored rows that the load replaced."""
+        updates, key = settled[name], keys[name]
+        stored = store.read(name, manifest=base, ranges=touched_ranges(updates, key))
+        stored = updates.limit(0) if stored is None else with_versions(stored)
+        merged = upsert(stored, keep_versions(updates, stored, key), key)
+        return store.write_ranges(name, merged, key, base), stored.join(
+            updates.select(key), key, "left_semi"
+        )
+
     try:
-        for name, updates in settled.items():
-            key = keys[name]
-            stored = store.read(name, manifest=base, ranges=touched_ranges(updates, key))
-            stored = updates.limit(0) if stored is None else with_versions(stored)
-            replaced[name] = stored.join(updates.select(key), key, "left_semi")
-            merged = upsert(stored, keep_versions(updates, stored, key), key)
-            written[name] = store.write_ranges(name, merged, key, base)
-        written["export_rejects"] = store.write_table("export_rejects", rejects)
+        # Three independent passes over the lines: submit them together.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            rejected = pool.submit(store.write_table, "export_rejects", rejects)
+            movies, ratings = pool.map(merge, settled)
+        written: dict[str, Folders] = {
+            "movies": movies[0], "ratings": ratings[0], "export_rejects": rejected.result()
+        }
         if totals is not None:
             # Totals move by the loaded ratings only: old versions out, new in.
             written[TOTALS] = store.write_table(
-                TOTALS, update_year_totals(totals, replaced["ratings"], settled["ratings"])
+                TOTALS, update_year_totals(totals, ratings[1], settled["ratings"])
             )
     finally:
         for df in settled.values():
             df.unpersist()
-    movies = store.open(written["movies"])
+    films = store.open(written["movies"])
     if totals is None:
-        insights, marks = write_insights(store, movies, written["ratings"], more_than)
+        insights, marks = write_insights(store, films, written["ratings"], more_than)
     else:
-        insights = write_insights_from_totals(store, movies, store.open(written[TOTALS]), more_than)
+        insights = write_insights_from_totals(store, films, store.open(written[TOTALS]), more_than)
         marks = {TOTALS_OF: version_name(written["ratings"])}
     return written | insights, marks
 

@@ -45,8 +45,11 @@ def movie_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def rating_changes(changes: DataFrame) -> DataFrame:
-    """Rating events typed into (id, rating_id, movie_id, rating_value, rated_at)."""
+def rating_changes(changes: DataFrame, *kept: str) -> DataFrame:
+    """Rating events typed into (id, rating_id, movie_id, rating_value, rated_at).
+
+    ``kept`` names further columns of the log to carry along.
+    """
     parts = F.split(F.col("payload"), ",", -1)
     return _events(changes, schemas.TARGET_RATINGS).select(
         "id",
@@ -54,6 +57,7 @@ def rating_changes(changes: DataFrame) -> DataFrame:
         lenient_integer(F.get(parts, 0), "bigint").alias("movie_id"),
         lenient_integer(F.get(parts, 1), "int").alias("rating_value"),
         epoch_to_timestamp(lenient_integer(F.get(parts, 2), "bigint")).alias("rated_at"),
+        *kept,
     )
 
 

@@ -15,7 +15,7 @@ in closed form instead:
 Each version adds (rows, scores, sum) at its first page and removes them at
 its last; running sums per year over the pages give the state after every
 page, and pages without change repeat the state before them. The only windows
-are per rating id (event versions) and per rating year over change points.
+are per rating id (its events alone) and per rating year over change points.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reelstats import schemas
 from reelstats.functions.ranking import with_global_rank
-from reelstats.operators.changes import movie_changes, rating_changes
+from reelstats.operators.changes import rating_changes
 
 PAGE_SIZE = 1000
 
@@ -47,58 +47,44 @@ def average_by_year_by_page(movies: DataFrame, ratings: DataFrame, changes: Data
     if last_page is None:
         return movies.sparkSession.createDataFrame([], "page int, year int, average double")
 
-    events = paged.select("id", "page")
-    film_pages = (
-        movie_changes(paged).select("id", "movie_id")
-        .unionByName(
-            paged.where(
-                (F.col("target") == schemas.TARGET_GENRE)
-                & F.col("key_value").isNotNull() & F.col("payload").isNotNull()
-            ).select("id", F.col("key_value").alias("movie_id"))
-        )
-        .join(events, "id")
-        .groupBy("movie_id").agg(F.min("page").alias("film_from"))
-    )
+    film_pages = paged.where(
+        F.col("target").isin(schemas.TARGET_MOVIES, schemas.TARGET_GENRE)
+        & F.col("key_value").isNotNull() & F.col("payload").isNotNull()
+    ).select(F.col("key_value").alias("movie_id"), F.col("page").alias("film_from"))
     film_from = (
         movies.select("movie_id", F.lit(0).alias("film_from"))
         .unionByName(film_pages)
         .groupBy("movie_id").agg(F.min("film_from").alias("film_from"))
     )
 
-    rating_events = rating_changes(paged).join(events, "id")
     # Only the last event of a rating within a page is ever current.
-    last_in_page = rating_events.groupBy("rating_id", "page").agg(
+    updated = rating_changes(paged, "page").groupBy("rating_id", F.col("page").alias("start")).agg(
         F.max(F.struct("id", "movie_id", "rating_value", "rated_at")).alias("_e")
-    ).select("rating_id", F.col("page").alias("start"), "_e.movie_id", "_e.rating_value",
-             "_e.rated_at")
-    versions = ratings.select(
-        "rating_id", F.lit(0).alias("start"), "movie_id", "rating_value", "rated_at"
-    ).unionByName(last_in_page)
+    ).select("rating_id", "start", "_e.movie_id", "_e.rating_value", "_e.rated_at")
     by_rating = Window.partitionBy("rating_id").orderBy("start")
-    versions = versions.withColumn("end", F.lead("start").over(by_rating))
+    updated = updated.withColumn("end", F.lead("start").over(by_rating))
+    # A stored rating is current until its first event; most never have one.
+    replaced = updated.groupBy("rating_id").agg(F.min("start").alias("end"))
+    stored = ratings.join(replaced, "rating_id", "left").withColumn("start", F.lit(0))
 
+    score = F.coalesce(F.col("rating_value"), F.lit(0)).cast("long")
     spans = (
-        versions.join(film_from, "movie_id", "inner")
-        .select(
-            F.year("rated_at").alias("year"),
-            F.greatest(F.col("start"), F.col("film_from"), F.lit(1)).alias("lo"),
-            F.col("end").alias("hi"),
-            F.col("rating_value").isNotNull().cast("long").alias("scores"),
-            F.coalesce(F.col("rating_value"), F.lit(0)).cast("long").alias("total"),
-        )
-        .where(F.col("hi").isNull() | (F.col("lo") < F.col("hi")))
+        stored.select(*updated.columns).unionByName(updated)
+        # Versions alike in film, year and pages are summed before they meet the films.
+        .groupBy("movie_id", F.year("rated_at").alias("year"), "start", "end")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count("rating_value").alias("scores"),
+             F.sum(score).alias("total"))
+        .join(film_from, "movie_id")
+        .withColumn("lo", F.greatest("start", "film_from", F.lit(1)))
+        .where(F.col("end").isNull() | (F.col("lo") < F.col("end")))
     )
+    sums = ("rows", "scores", "total")
     deltas = (
-        spans.select("year", F.col("lo").alias("page"), F.lit(1).cast("long").alias("d_rows"),
-                     F.col("scores").alias("d_scores"), F.col("total").alias("d_total"))
-        .unionByName(
-            spans.where(F.col("hi").isNotNull()).select(
-                "year", F.col("hi").alias("page"), F.lit(-1).cast("long").alias("d_rows"),
-                (-F.col("scores")).alias("d_scores"), (-F.col("total")).alias("d_total"))
-        )
+        spans.select("year", F.col("lo").alias("page"), *sums)
+        .unionByName(spans.where(F.col("end").isNotNull()).select(
+            "year", F.col("end").alias("page"), *[(-F.col(c)).alias(c) for c in sums]))
         .groupBy("year", "page")
-        .agg(F.sum("d_rows").alias("d_rows"), F.sum("d_scores").alias("d_scores"),
-             F.sum("d_total").alias("d_total"))
+        .agg(*[F.sum(c).alias(f"d_{c}") for c in sums])
     )
     by_year = Window.partitionBy("year").orderBy("page")
     running = Window.partitionBy("year").orderBy("page").rowsBetween(Window.unboundedPreceding, 0)

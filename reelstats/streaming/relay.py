@@ -5,8 +5,8 @@ most ``page_size`` rows; page ``p`` holds the rows ranked ``page_size*(p-1)+1``
 to ``page_size*p`` since the log began. Ranks come from a distributed range
 sort, so a round can publish many pages in one job. Each round writes its pages
 into a staging folder beside the relay state, renames the finished folder into
-the outbox under a name taken from its starting cursor, and then appends a
-cursor record. The stream input therefore never sees a half-written round; a
+the outbox under a name taken from its starting cursor, then stores the cursor
+after each of its pages as a small table, and last appends a cursor record. The stream input therefore never sees a half-written round; a
 round interrupted after writing or publishing is recognised on restart and
 only its remaining steps run, so no row is sent twice or skipped.
 """
@@ -44,14 +44,16 @@ class RelayState:
         last = self.files.read_json(names[-1])
         return last["cursor"], last["rows"]
 
-    def record(self, start_cursor: int, cursor: int, rows: int, folder: str) -> None:
+    def record(self, start_cursor: int, cursor: int, rows: int, folder: str, pages: str) -> None:
         self.files.write_json(
             f"round-{start_cursor:020d}.json",
-            {"start_cursor": start_cursor, "cursor": cursor, "rows": rows, "folder": folder},
+            {"start_cursor": start_cursor, "cursor": cursor, "rows": rows, "folder": folder,
+             "pages": pages},
         )
 
-    def folders(self) -> list[str]:
-        return [self.files.read_json(n)["folder"] for n in self._names()]
+    def folders(self, kind: str = "folder") -> list[str]:
+        """Every round's folder of messages, or of page cursors (``kind='pages'``)."""
+        return [self.files.read_json(n)[kind] for n in self._names()]
 
 
 def _paged_messages(pending: DataFrame, rows_sent: int, page_size: int,
@@ -100,13 +102,17 @@ def relay_round(changes: DataFrame, outbox: str, state: RelayState,
             messages.write.mode("errorifexists").parquet(ready)
         if not published.move_into(ready, name):
             raise RuntimeError(f"could not publish relay round {name}")
-    summary = spark.read.parquet(target).agg(
-        F.max("id").alias("cursor"), F.count(F.lit(1)).alias("n")
+    pages = f"{state.files.folder}/pages/{name}-{uuid.uuid4().hex[:12]}"
+    spark.read.parquet(target).groupBy("page").agg(
+        F.max("id").alias("cursor"), F.count(F.lit(1)).alias("rows")
+    ).write.mode("errorifexists").parquet(pages)
+    sent = spark.read.parquet(pages).agg(
+        F.max("cursor").alias("cursor"), F.sum("rows").alias("rows")
     ).first()
-    if summary["n"] == 0:
+    if not sent["rows"]:
         return 0
-    state.record(cursor, int(summary["cursor"]), rows_sent + int(summary["n"]), target)
-    return int(summary["n"])
+    state.record(cursor, int(sent["cursor"]), rows_sent + int(sent["rows"]), target, pages)
+    return int(sent["rows"])
 
 
 def relay_changes(changes: DataFrame, outbox: str, state_dir: str, page_size: int = PAGE_SIZE,
@@ -139,6 +145,19 @@ def read_relayed(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(*folders).select("id", "page", "value", "arrived_at")
 
 
+def read_page_cursors(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The cursor after each page sent: ``page``, ``cursor`` (largest id) and ``rows``.
+
+    A page that a later round went on filling has the cursor after its last row.
+    """
+    folders = RelayState(spark, state_dir).folders("pages")
+    if not folders:
+        return spark.createDataFrame([], "page int, cursor long, rows long")
+    return spark.read.parquet(*folders).groupBy("page").agg(
+        F.max("cursor").alias("cursor"), F.sum("rows").alias("rows")
+    )
+
+
 # Equivalent SQL (DuckDB): a fresh relay of the whole log in pages of 1000.
 
 def _relay_sql() -> str:

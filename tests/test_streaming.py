@@ -14,7 +14,7 @@ from reelstats.session import local_os_path
 from reelstats.sources.messages import parse_changes
 from reelstats.sources.tables import read_table
 from reelstats.streaming import change_stream as cs
-from reelstats.streaming.relay import read_relayed, relay_changes, relay_round, RelayState
+from reelstats.streaming.relay import read_page_cursors, read_relayed, relay_changes, relay_round, RelayState
 from tests.compare import same_rows, spark_rows
 
 
@@ -150,6 +150,12 @@ def test_relay_pages_survive_stops(spark, data_root, scratch):
     assert same_rows(whole, stepped)
     assert len(whole) == changes.count()
     assert max(r[1] for r in whole) == -(-changes.count() // 70)
+    ends = {}
+    for id_, page, _ in whole:
+        ends[page] = max(id_, ends.get(page, id_))
+    for run in ("all", "step"):
+        cursors = read_page_cursors(spark, f"{scratch}/{run}/state").collect()
+        assert {r.page: r.cursor for r in cursors} == ends
 
 
 def test_bulk_load_between_stream_batches_keeps_insights_exact(spark, data_root, scratch):

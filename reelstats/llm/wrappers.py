@@ -285,7 +285,7 @@ def page_texts(
         .withColumn("part", F.pmod(F.hash(id_col), F.coalesce("parts", F.lit(1))))
         .drop("parts")
         .repartition("host", "part")
-        .sortWithinPartitions("host", "part")
+        .sortWithinPartitions("host", "part", id_col)  # a task run again learns the same template
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

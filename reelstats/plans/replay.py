@@ -79,10 +79,12 @@ def average_by_year_by_page(movies: DataFrame, ratings: DataFrame, changes: Data
         .where(F.col("end").isNull() | (F.col("lo") < F.col("end")))
     )
     sums = ("rows", "scores", "total")
+    # Each span adds its sums at its first page and takes them back at its end, in one pass.
+    first = F.struct(F.col("lo").alias("page"), *sums)
+    last = F.struct(F.col("end").alias("page"), *[(-F.col(c)).alias(c) for c in sums])
     deltas = (
-        spans.select("year", F.col("lo").alias("page"), *sums)
-        .unionByName(spans.where(F.col("end").isNotNull()).select(
-            "year", F.col("end").alias("page"), *[(-F.col(c)).alias(c) for c in sums]))
+        spans.select("year", F.inline(F.array(first, last)))
+        .where(F.col("page").isNotNull())
         .groupBy("year", "page")
         .agg(*[F.sum(c).alias(f"d_{c}") for c in sums])
     )

@@ -301,6 +301,66 @@ def test_empty_tables(text_spark, tokenizers, rows):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+#: Names that the operators use for columns of their own.
+CLASHING = (
+    "row id key block words maybe sha group node part ids train label at start winner host keys best v needed size shard "
+    "component fingerprint sequence_id offset score rank n_tokens keep_id kept count"
+).split()
+
+
+def with_clashing_columns(table):
+    """The rows with one column more for each such name, every other value null."""
+    from pyspark.sql import functions as F
+
+    own = {c.lower() for c in table.columns}
+    extra = [F.when(F.rand(1) < 0.5, F.lit(7)).alias(c) for c in CLASHING if c not in own]
+    return table.select("*", *extra)
+
+
+def test_null_ids_repeated_rows_and_clashing_columns(text_spark, tokenizers):
+    # Made up for the test: ids are missing or repeated, and so are whole rows.
+    rows = [(None, None), (None, "river stone light house"), (None, "river stone light house"), (1, "a b c"), (1, "a b c"),
+            (2, "A b C"), (3, None), (3, ""), (4, "x" * 200_000), (5, "word " * 50_000)]
+    docs = text_spark.createDataFrame(rows, "doc_id long, text string")
+    pages = docs.selectExpr("doc_id as page_id", "'http://a.org/' || text as url", "'<p>' || text as html")
+    vectors = docs.selectExpr("doc_id as vec_id", "array(double(length(text)), 2D) as embedding")
+    words = os.path.join(tokenizers, "word_bpe_49k.json")
+    labels = text_spark.createDataFrame([(1, 1), (2, 0), (None, 1), (3, None)], "doc_id long, toxic int")
+    model = toxicity.train(with_clashing_columns(docs), with_clashing_columns(labels))
+    rules = [url_filter.Rule("org", "/", "block")]
+    jobs = {
+        "shards": (docs, len(rows), lambda t: sharding.assign_shards(t, "doc_id", {"text": t["text"]}, 3)),
+        "equal texts": (docs, len(rows), exact_dedup.mark_duplicates),
+        "pieces": (docs, None, packing.pack_documents),
+        "near-duplicates": (docs, len(rows), simhash.near_duplicates),
+        "ids": (docs, len(rows), lambda t: trie_bpe.encode_texts(t, words)),
+        "toxicity": (docs, len(rows), lambda t: toxicity.score_texts(t, model)),
+        "likelihood": (docs, len(rows), lambda t: hidden_markov.score_texts(t, t["doc_id"] > 1)),
+        "page texts": (pages, len(rows), wrappers.page_texts),
+        "urls": (pages, len(rows), lambda t: url_filter.judge_urls(t, rules)),
+        "search": (vectors, None, lambda t: retrieval.top_k(t, t.filter("vec_id % 2 = 0"), 3)),
+    }
+    for name, (table, count, job) in jobs.items():
+        plain, crowded = (sorted(map(repr, job(t).collect())) for t in (table, with_clashing_columns(table)))
+        assert plain == crowded, name
+        assert count is None or len(plain) == count, name
+
+
+def test_stages_keep_clashing_columns_and_rows_without_id(text_spark, data_root):
+    import corpus_pipeline
+
+    # Made up for the test.
+    rows = [(None, None), (None, "river stone light house"), (1, "a b c d e"), (1, "a b c d e"), (2, "A b C d e"), (3, "night walk")]
+    docs = with_clashing_columns(text_spark.createDataFrame(rows, "doc_id long, text string"))
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(text_spark, docs, f"{data_root}/sf0.001")
+        assert docs.columns == columns
+    assert sorted((r.text or "").lower() for r in docs.collect()) == ["", "a b c d e", "night walk", "river stone light house"]
+    packed = corpus_pipeline.STAGES[-1][1](text_spark, docs, f"{data_root}/sf0.001").collect()
+    assert sorted(i or 0 for r in packed for i in r.doc_ids) == [0, 0, 2, 3]
+
+
 def test_pipeline_keeps_clean_documents(text_spark, data_root):
     import corpus_pipeline
 

@@ -155,13 +155,13 @@ def top_genres(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_movies_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    """Sketch-based count of distinct rated films per genre."""
+    """Rated films per genre, counted by film rows without rating totals."""
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return ins.approx_movies_by_genre(movies, ratings)
 
 
 def approx_movies_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Sketch-based count of distinct rated films per release year."""
+    """Rated films per release year, counted by film rows without rating totals."""
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return ins.approx_movies_by_year(movies, ratings)
 

@@ -169,26 +169,22 @@ def top_genres(best: DataFrame, n: int | None = 10) -> DataFrame:
     return top_n(best, [F.desc_nulls_last("average"), F.asc_nulls_last("genre")], n)
 
 
-def approx_movies_by_genre(movies: DataFrame, ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct rated films per genre (HyperLogLog++ sketches).
+def _rated_films(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Stored films with a rating; ratings are reduced to their film ids before the shuffle."""
+    return movies.join(ratings.select("movie_id").distinct(), "movie_id", "left_semi")
 
-    Rated film ids are reduced map-side, joined to the films, and counted with
-    mergeable sketches, so no (genre, film) pair is ever shuffled.
+
+def approx_movies_by_genre(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Rated films per genre without any rating totals, for very large histories.
+
+    Counts film rows, not distinct ids: a film that is stored twice counts twice.
     """
-    rated = ratings.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
-    facts = movies.select("movie_id", "genres").join(rated, "movie_id", "left_semi")
-    return (
-        facts.select("movie_id", F.explode("genres").alias("genre"))
-        .groupBy("genre")
-        .agg(F.approx_count_distinct("movie_id", rsd).alias("movies"))
-    )
+    return movies_by_genre(_rated_films(movies, ratings))
 
 
-def approx_movies_by_year(movies: DataFrame, ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct rated films per release year (null year included)."""
-    rated = ratings.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
-    facts = movies.select("movie_id", "year").join(rated, "movie_id", "left_semi")
-    return facts.groupBy("year").agg(F.approx_count_distinct("movie_id", rsd).alias("movies"))
+def approx_movies_by_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Rated films per release year, null year included; counts like :func:`approx_movies_by_genre`."""
+    return movies_by_year(_rated_films(movies, ratings))
 
 
 # Equivalent SQL (DuckDB): each insight stated directly over the fact rows.

@@ -20,26 +20,17 @@ from reelstats.operators.extract import settle_movies, settle_ratings
 from reelstats.operators.facts import movie_year_totals, rated_movie_totals_from, update_year_totals
 from reelstats.operators.insights import INSIGHT_NAMES, all_insights
 from reelstats.operators.merge import keep_versions, upsert, with_versions
-from reelstats.sources.export_file import encode_export, parse_export_lines
+from reelstats.sources.export_file import parse_export_lines, write_export
 from reelstats.sources.store import Folders, SnapshotStore, touched_ranges, version_name
 
 
 def export_snapshot(src: dict[str, DataFrame], out_dir: str) -> tuple[str, str]:
     """Write the export of the source tables as a headerless text folder.
 
-    Rows the format cannot carry go to a Parquet rejects folder instead.
-    Returns ``(lines_folder, refused_folder)`` below ``out_dir``.
+    Rows the format cannot carry are set aside. Returns
+    ``(lines_folder, refused_folder)`` below ``out_dir``.
     """
-    lines_dir = f"{out_dir.rstrip('/')}/export"
-    refused_dir = f"{out_dir.rstrip('/')}/refused"
-    rows = denormalize(src).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lines, refusals = encode_export(rows)
-        lines.select("value").write.mode("errorifexists").text(lines_dir)
-        refusals.write.mode("errorifexists").parquet(refused_dir)
-    finally:
-        rows.unpersist()
-    return lines_dir, refused_dir
+    return write_export(denormalize(src), f"{out_dir.rstrip('/')}/export")
 
 
 def read_written_lines(spark, lines_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from reelstats.functions.text import (
     epoch_to_timestamp,
     strict_integer,
 )
+from reelstats.sources.files import SharedFolder
 
 FIELD_COUNT = 8
 
@@ -126,16 +127,25 @@ def encode_export(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, refusals
 
 
-def write_export(rows: DataFrame, path: str, rejects_path: str | None = None) -> DataFrame:
-    """Write the export as a headerless text folder; refused rows go to ``rejects_path``.
+def write_export(rows: DataFrame, folder: str) -> tuple[str, str]:
+    """Write denormalized rows as a headerless text export, in one pass over them.
 
-    Returns the refused rows.
+    Returns two folders below ``folder``: the export's lines, and the refused rows
+    as JSON records, which :func:`read_refused` reads. Either may hold no rows.
     """
-    lines, refusals = encode_export(rows)
-    lines.select("value").write.mode("errorifexists").text(path)
-    if rejects_path is not None:
-        refusals.write.mode("errorifexists").parquet(rejects_path)
-    return refusals
+    is_refused = refused(rows)
+    record = F.to_json(F.struct(*schemas.EXPORT_COLUMNS), {"ignoreNullFields": "false"})
+    rows.select(
+        F.when(is_refused, record).otherwise(export_line(rows)).alias("value"),
+        F.when(is_refused, "refused").otherwise("lines").alias("kind"),
+    ).write.mode("errorifexists").partitionBy("kind").text(folder)
+    written = SharedFolder(rows.sparkSession, folder)
+    return written.make("kind=lines"), written.make("kind=refused")
+
+
+def read_refused(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that an export refused, as they were before it."""
+    return spark.read.schema(schemas.EXPORT).json(path)
 
 
 # Equivalent SQL (DuckDB) for reading and writing the export format.

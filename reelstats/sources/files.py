@@ -33,6 +33,11 @@ class SharedFolder:
             return []
         return sorted(st.getPath().getName() for st in self.fs.listStatus(root))
 
+    def make(self, name: str) -> str:
+        """Path of a folder in this one, created if there is none yet."""
+        self.fs.mkdirs(self.path(name))
+        return f"{self.folder}/{name}"
+
     def move_into(self, source: str, name: str) -> bool:
         """Rename folder ``source`` (same file system) to ``name`` in this folder."""
         self.fs.mkdirs(self._Path(self.folder))

@@ -13,7 +13,7 @@ from reelstats.operators.insights import average_by_year, compute_insights
 from reelstats.operators.merge import apply_changes
 from reelstats.plans import bulk
 from reelstats.plans.replay import average_by_year_by_page, paged_changes
-from reelstats.sources.export_file import read_export, write_export
+from reelstats.sources.export_file import encode_export, read_export, read_refused, write_export
 from reelstats.sources.messages import encode_changes, parse_changes
 from reelstats.sources.tables import read_source, read_table
 from tests.compare import same_rows, spark_rows
@@ -33,10 +33,11 @@ def test_message_round_trip(spark, data_root):
 
 def test_export_round_trip(spark, data_root, scratch):
     rows = dn.denormalize(read_source(spark, f"{data_root}/odd"))
-    refused = write_export(rows, f"{scratch}/export", f"{scratch}/refused")
-    back, rejects = read_export(spark, f"{scratch}/export")
+    lines, set_aside = write_export(rows, f"{scratch}/export")
+    back, rejects = read_export(spark, lines)
+    refused = encode_export(rows)[1]
     assert rejects.count() == 0
-    assert same_rows(spark_rows(refused), spark_rows(spark.read.parquet(f"{scratch}/refused")))
+    assert same_rows(spark_rows(refused), spark_rows(read_refused(spark, set_aside)))
     expected = rows.join(refused.select("rating_id"), "rating_id", "left_anti").select(
         "movie_id",
         F.when(F.col("title") != "", F.col("title")).alias("title"),
@@ -47,6 +48,19 @@ def test_export_round_trip(spark, data_root, scratch):
     assert same_rows(spark_rows(back), spark_rows(expected))
 
 
+def test_export_of_no_rows_is_readable(spark, data_root, scratch):
+    rows = dn.denormalize(read_source(spark, f"{data_root}/odd")).limit(0)
+    lines, set_aside = write_export(rows, f"{scratch}/empty-export")
+    assert read_export(spark, lines)[0].count() == read_refused(spark, set_aside).count() == 0
+
+
+def test_lookups_too_large_to_ship_give_the_same_rows(spark, data_root, monkeypatch):
+    src = read_source(spark, f"{data_root}/odd")
+    shipped = spark_rows(dn.denormalize(src))
+    monkeypatch.setattr(dn, "LOOKUP_ROWS", 0)
+    assert same_rows(spark_rows(dn.denormalize(src)), shipped)
+
+
 def _tables(spark, folder):
     return (read_table(spark, folder, "movies"), read_table(spark, folder, "ratings"),
             read_table(spark, folder, "changes"))

@@ -44,7 +44,8 @@ def epoch_to_timestamp(seconds) -> Column:
 
 def drop_trailing_cr(c) -> Column:
     """Remove one carriage return at the very end of a line."""
-    return F.regexp_replace(_col(c), r"\r\z", "")
+    c = _col(c)
+    return F.when(c.endswith("\r"), F.left(c, F.length(c) - 1)).otherwise(c)
 
 
 def contains_any(c, chars: str) -> Column:

@@ -20,21 +20,25 @@ from reelstats.functions.text import (
     drop_trailing_cr,
     empty_to_null,
     epoch_to_timestamp,
-    strict_integer,
 )
 from reelstats.sources.files import SharedFolder
 
 FIELD_COUNT = 8
 
 
-# The shape of a valid line: eight fields, integers where the format has them
-# (movie_id and rating_id required, year, rating_value and rated_at optional).
-_INT = r"-?[0-9]++"
-_TEXT = r"[^|]*+"
-VALID_SHAPE = (
-    r"^" + r"\|".join([_INT, _TEXT, f"(?:{_INT})?", _TEXT, _INT, f"(?:{_INT})?", _TEXT,
-                       f"(?:{_INT})?"]) + r"\z"
-)
+def _line_shape(int_digits: str, bigint_digits: str) -> str:
+    """Pattern of a line with so many digits in its integers.
+
+    ``movie_id`` and ``rating_id`` are required, ``year``, ``rating_value`` and
+    ``rated_at`` may be empty.
+    """
+    text, number, key = r"[^|]*+", f"(?:-?[0-9]{int_digits})?", f"-?[0-9]{bigint_digits}"
+    return r"^" + r"\|".join([key, text, number, text, key, number, text, f"(?:{key})?"]) + r"\z"
+
+
+VALID_SHAPE = _line_shape("++", "++")
+#: Integers this short are in range, so that the fields need no further look.
+_IN_RANGE = _line_shape("{1,9}+", "{1,18}+")
 
 
 def _fits(field: Column, sql_type: str) -> Column:
@@ -45,8 +49,8 @@ def _classify(lines: DataFrame) -> DataFrame:
     line = drop_trailing_cr(F.col("value"))
     split = lines.select("value", F.split(line, r"\|", -1).alias("_f"))
     fld = [F.get(F.col("_f"), i) for i in range(FIELD_COUNT)]
-    # The shape match reads the raw line; only the range checks need the split.
-    valid = (
+    # Nearly every line is settled by the first pattern; only long integers are read here.
+    valid = line.rlike(_IN_RANGE) | (
         line.rlike(VALID_SHAPE)
         & fld[0].try_cast("bigint").isNotNull()
         & fld[4].try_cast("bigint").isNotNull()
@@ -54,17 +58,18 @@ def _classify(lines: DataFrame) -> DataFrame:
         & _fits(fld[5], "int")
         & _fits(fld[7], "bigint")
     )
+    # These are read from valid lines only, where an integer field is digits or empty.
     return split.select(
         "value",
         F.coalesce(valid, F.lit(False)).alias("_valid"),
-        strict_integer(fld[0], "bigint").alias("movie_id"),
+        fld[0].try_cast("bigint").alias("movie_id"),
         empty_to_null(fld[1]).alias("title"),
-        strict_integer(fld[2], "int").alias("year"),
+        fld[2].try_cast("int").alias("year"),
         F.split(fld[3], ",", -1).alias("genres"),
-        strict_integer(fld[4], "bigint").alias("rating_id"),
-        strict_integer(fld[5], "int").alias("rating_value"),
+        fld[4].try_cast("bigint").alias("rating_id"),
+        fld[5].try_cast("int").alias("rating_value"),
         empty_to_null(fld[6]).alias("feeling"),
-        epoch_to_timestamp(strict_integer(fld[7], "bigint")).alias("rated_at"),
+        epoch_to_timestamp(fld[7].try_cast("bigint")).alias("rated_at"),
     )
 
 

@@ -196,7 +196,10 @@ def keep_representatives(
     words: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
 ) -> DataFrame:
-    """The input's rows and columns without near-duplicates of a smaller id."""
+    """The input's rows and columns without near-duplicates of a smaller id.
+
+    A row without an id always stays.
+    """
     found = near_duplicates(docs, id_col, text_col, words, max_bits)
     others = found.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id"))
     rows = packed_rows(docs)

@@ -22,8 +22,6 @@ _SESSION_DEFAULTS = {
     # Jobs cache shared intermediates (parsed lines, batch events, totals);
     # let AQE coalesce and re-plan inside those cached plans as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Good and refused rows go to two folders in one pass; two open files spare a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "2",
 }
 
 

@@ -6,10 +6,10 @@ depend on the vocabulary and the word shares come from exact corpus counts.
 
 Documents are stored in blocks, each with a list of its distinct words. Word
 counts and their way back to the documents need a row per block and distinct
-word, never one per token. Baum-Welch runs over the blocks: every task adds up the
-expected counts of its documents, which Spark sums over all tasks. Starting
-values come from a bounded sample of blocks; the counts that make the final model
-come from every training document.
+word, never one per token. Baum-Welch runs over all blocks, from states that differ
+by chance: every task adds up the expected counts of its training documents, which
+Spark sums over all tasks. Passes follow each other until the likelihood of the
+training documents settles.
 
 A document's score is the exact likelihood of all its words and its end, by the
 forward recursion scaled at every step.
@@ -32,9 +32,8 @@ from reelstats.session import fresh_folder
 STATES = 8
 CLASSES = 1 << 14
 BLOCK_CHARS = 8 << 20
-SAMPLE_BLOCKS = 1
-SAMPLE_STEPS = 12
-PASSES = 1
+#: Training ends with the pass that raises the log-likelihood by less than this share.
+SETTLED = 1e-5
 _ENDING = 5
 #: Weight of the corpus-wide class shares in each state's own.
 _PRIOR = 200.0
@@ -104,50 +103,57 @@ def text_blocks(docs: DataFrame) -> DataFrame:
 
 
 class _Lattice:
-    """Texts side by side, longest first: step t holds the t-th word of each text that has one."""
+    """Texts side by side, longest first: step t holds the t-th word of each text that has one.
+
+    Words are kept step by step, so that each step's rows lie together.
+    """
 
     def __init__(self, classes: np.ndarray, lengths: np.ndarray) -> None:
-        self.order = np.argsort(-lengths, kind="stable")
-        self.starts = (np.cumsum(lengths) - lengths)[self.order]
-        self.classes, lengths = classes, lengths[self.order]
-        self.active = np.searchsorted(-lengths, -np.arange(1, lengths[0] + 1), "right")
-
-    def forward(self, model: Model, keep: bool = False) -> tuple[np.ndarray, list, list]:
-        """Natural log-likelihood of each text; with ``keep`` also every step's states and scales."""
-        total = np.zeros(len(self.order))
-        steps, scales = [], []
-        state = None
-        for t, n in enumerate(self.active):
-            seen = model.classes[self.classes[self.starts[:n] + t]]
-            state = seen * (model.first if state is None else state[:n] @ model.moves)
-            scale = state.sum(1)
-            state /= scale[:, None]
-            total[:n] += np.log(scale)
-            if keep:
-                steps.append(state)
-                scales.append(scale)
-        found = np.empty_like(total)
-        found[self.order] = total
-        return found, steps, scales
+        order = np.argsort(-lengths, kind="stable")
+        self.active = np.searchsorted(-lengths[order], -np.arange(1, lengths.max() + 1), "right")
+        self.bounds = np.concatenate([[0], np.cumsum(self.active)]).tolist()
+        rank = np.empty(len(lengths), np.int64)
+        rank[order] = np.arange(len(lengths))
+        step = np.arange(len(classes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        self.places = np.array(self.bounds)[step] + np.repeat(rank, lengths)  # of each word, in the order given
+        self.starts = np.cumsum(lengths) - lengths
+        self.classes = np.empty_like(classes)
+        self.classes[self.places] = classes
+
+    def forward(self, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Natural log-likelihood of each text; every word's states and scale."""
+        seen = model.classes[self.classes]
+        states, scales = np.empty_like(seen), np.empty((len(seen), 1), seen.dtype)
+        ones, moves, last = np.ones((seen.shape[1], 1), seen.dtype), model.moves.astype(seen.dtype), None
+        for start, end in zip(self.bounds, self.bounds[1:]):
+            state, scale = states[start:end], scales[start:end]
+            if last is None:
+                state[:] = model.first
+            else:
+                np.matmul(last[: end - start], moves, out=state)
+            state *= seen[start:end]
+            np.matmul(state, ones, out=scale)
+            state /= scale
+            last = state
+        return np.add.reduceat(np.log(scales[:, 0], dtype=np.float64)[self.places], self.starts), states, scales
 
     def expected(self, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
         """Expected counts (first states, moves, classes) and the log-likelihood."""
-        total, steps, scales = self.forward(model, keep=True)
-        k = len(model.first)
-        moves = np.zeros((k, k))
-        after = np.ones((len(self.order), k), model.classes.dtype)
-        shares = np.empty((len(self.classes), k), model.classes.dtype)
-        for t in range(len(self.active) - 1, -1, -1):
-            n = self.active[t]
-            at = self.starts[:n] + t
-            shares[at] = steps[t] * after[:n]
-            if t:
-                ahead = model.classes[self.classes[at]] * after[:n] / scales[t][:, None]
-                moves += steps[t - 1][:n].T @ ahead
-                after[:n] = ahead @ model.moves.T
-        first = shares[self.starts].sum(0)
-        classes = np.stack([np.bincount(self.classes, shares[:, i], CLASSES) for i in range(k)], 1)
-        return first, moves * model.moves, classes, float(total.sum())
+        total, states, scales = self.forward(model)
+        ahead = model.classes[self.classes]
+        ahead /= scales
+        after, back = np.ones_like(states), np.ascontiguousarray(model.moves.T, states.dtype)
+        for t in range(len(self.active) - 1, 0, -1):
+            before, start, end = self.bounds[t - 1 : t + 2]
+            reached = ahead[start:end]
+            reached *= after[start:end]
+            np.matmul(reached, back, out=after[before : before + end - start])
+        later = self.bounds[1]
+        previous = np.arange(later, len(states)) - np.repeat(self.active[:-1], self.active[1:])
+        moves = states[previous].T @ ahead[later:]
+        states *= after
+        classes = np.stack([np.bincount(self.classes, weights, CLASSES) for weights in states.T], 1)
+        return states[:later].sum(0), moves * model.moves, classes, float(total.sum())
 
 
 def _training_texts(row: dict) -> _Lattice | None:
@@ -166,45 +172,49 @@ def _normalised(first: np.ndarray, moves: np.ndarray, classes: np.ndarray, share
     return Model((first / first.sum()).astype(kind), (moves / moves.sum(1, keepdims=True)).astype(kind), (classes / classes.sum(0)).astype(kind))
 
 
-def _starting_model(blocks: DataFrame, shares: np.ndarray, states: int) -> Model:
-    """Baum-Welch on a few blocks, from states that differ by chance and rarely change."""
+def _starting_model(shares: np.ndarray, states: int) -> Model:
+    """States that differ by chance and rarely change."""
     noise = np.random.default_rng(1).gamma(2.0, 0.5, (CLASSES, states))
     model = _normalised(np.ones(states), np.ones((states, states)) + 50 * states * np.eye(states), 0 * noise, shares)
     tilted = shares[:, None] * noise
     model.classes = (tilted / tilted.sum(0)).astype(np.float32)
-    columns = blocks.select("block", "lengths", "train", "tokens", "classes")
-    # The numbers first: sorting whole blocks would send one from every task.
-    drawn = [r["block"] for r in blocks.select("block").orderBy("block").limit(SAMPLE_BLOCKS).collect()]
-    rows = columns.filter(F.col("block").isin(drawn)).collect() if drawn else []
-    texts = [x for r in rows if (x := _training_texts(r.asDict()))]
-    for _ in range(SAMPLE_STEPS if texts else 0):
-        found = [t.expected(model) for t in texts]
-        model = _normalised(*(sum(f[i] for f in found) for i in range(3)), shares)
     return model
 
 
-def _baum_welch(blocks: DataFrame, model: Model, shares: np.ndarray) -> Model:
-    """One pass over all training texts."""
+def _baum_welch(blocks: DataFrame, model: Model, shares: np.ndarray) -> tuple[Model, float]:
+    """One pass over all training texts: the next model, and their log-likelihood by the given one."""
     states = len(model.first)
     names = [f"s{i}" for i in range(states)]
     shared = blocks.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows: first states, moves from each state, then classes.
-        total = np.zeros((1 + states + CLASSES, states))
+        # Rows: first states, moves from each state, classes, then the log-likelihood.
+        total = np.zeros((1 + states + CLASSES + 1, states))
         for batch in batches:
             for row in batch.to_pylist():
                 if texts := _training_texts(row):
-                    first, moves, classes, _ = texts.expected(shared.value)
-                    total += np.concatenate([first[None], moves, classes])
+                    first, moves, classes, likelihood = texts.expected(shared.value)
+                    total[:-1] += np.concatenate([first[None], moves, classes])
+                    total[-1, 0] += likelihood
         rows = np.nonzero(total.any(1))[0]
         yield pa.RecordBatch.from_arrays([pa.array(rows.astype(np.int32)), *[pa.array(total[rows, i]) for i in range(states)]], ["row", *names])
 
     parts = blocks.select("lengths", "train", "tokens", "classes").mapInArrow(run, ", ".join(["row int", *[f"{n} double" for n in names]]))
-    total = np.zeros((1 + states + CLASSES, states))
+    total = np.zeros((1 + states + CLASSES + 1, states))
     for r in parts.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).collect():  # as many rows as the model has
         total[r["row"]] = r[1:]
-    return _normalised(total[0], total[1 : 1 + states], total[1 + states :], shares)
+    shared.destroy()
+    return _normalised(total[0], total[1 : 1 + states], total[1 + states : -1], shares), float(total[-1, 0])
+
+
+def _trained(blocks: DataFrame, shares: np.ndarray, states: int) -> Model:
+    """Baum-Welch over all training texts until their likelihood settles."""
+    model, last = _starting_model(shares, states), -np.inf
+    while True:
+        model, likelihood = _baum_welch(blocks, model, shares)
+        if likelihood - last <= SETTLED * abs(likelihood):
+            return model
+        last = likelihood
 
 
 def score_texts(
@@ -213,7 +223,6 @@ def score_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     states: int = STATES,
-    passes: int = PASSES,
 ) -> DataFrame:
     """Fit on the rows where ``train`` holds and score every row.
 
@@ -241,9 +250,7 @@ def score_texts(
     total, vocabulary = int(in_class.sum()), int(kinds.sum())
 
     shares = (in_class + 1) / (total + CLASSES)
-    model = _starting_model(blocks, shares, states)
-    for _ in range(passes):
-        model = _baum_welch(blocks, model, shares)
+    model = _trained(blocks, shares, states)
 
     # Blocks know their own counts; only words that others use too are sent back.
     elsewhere = (

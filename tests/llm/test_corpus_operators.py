@@ -268,6 +268,18 @@ def test_language_model_scores(text_spark):
     assert sum(got[i].score for i in held_out) > sum(got[i].base_score for i in held_out) + 3 * len(held_out)
 
 
+def test_language_model_learns_from_every_block(text_spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "BLOCK_CHARS", 5000)
+    rng = np.random.default_rng(10)
+    # Three made-up languages that never share a text; the table starts with many texts of one.
+    kinds = ["cc"] * 100 + ["aa", "zz"] * 150
+    texts = [" ".join(f"{kind}{i}" for i in rng.integers(0, 40, 30)) for kind in kinds]
+    table = text_spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    scores = hidden_markov.score_texts(table, table["doc_id"] % 7 != 2, states=4).collect()
+    gains = [r.score - r.base_score for r in scores if r.doc_id % 7 == 2 and r.doc_id >= 100]
+    assert np.mean(gains) > 5
+
+
 def test_forward_recursion_sums_over_all_paths():
     from itertools import product
 

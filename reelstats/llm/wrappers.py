@@ -42,8 +42,24 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
-_HIDDEN = frozenset("head script style noscript template title textarea select option svg canvas iframe object button".split())
+_HIDDEN = frozenset("script style noscript template title textarea select option svg canvas iframe object button".split())
 _RAW = frozenset("script style title textarea noscript iframe".split())
+#: They show nothing and part no text. What stands in a head besides these and hidden elements is the body's.
+_UNSEEN = frozenset("head base link meta".split())
+#: Hidden elements that end where one of these opens, closing tag or not.
+_HIDDEN_ENDS = {
+    "option": frozenset(("option", "optgroup")),
+    "select": frozenset(("select", "input", "textarea")),
+    "button": frozenset(("button",)),
+    "svg": frozenset(
+        "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 hr i img li menu nobr ol p pre "
+        "ruby s small span strong strike sub sup table tt u ul var".split()
+    ),
+}
+#: Hidden elements that the closing tag of an element around them does not end.
+_SEALED = frozenset(("template", "object"))
+#: A slash at the end of a tag that belongs to a value without quotes.
+_SLASH_IN_VALUE = re.compile(r"""=\s*[^\s"'=]*/\Z""")
 _CHROME = frozenset("nav header footer aside form menu dialog".split())
 _CHROME_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side|menu|nav\w*|breadcrumbs?|header|footer|"
@@ -130,7 +146,8 @@ class Page:
         pieces: list[str] = []
         # Open elements: tag, shapes of what is in them, whether they are left out, whether in an article.
         stack: list[tuple[str, list[int], bool, bool]] = [("", [], False, False)]
-        skip = ""
+        # The hidden element that the place is in, and how many elements of each tag are open from there.
+        skip, inside = "", Counter()
 
         def end_text() -> None:
             nonlocal count, plain
@@ -162,17 +179,35 @@ class Page:
                 continue
             tag = tag.lower()
             closing = token[1]
+            if tag in _UNSEEN:
+                continue
+            empty = token[3].endswith("/") and (tag == "svg" or inside["svg"] > 0) and not _SLASH_IN_VALUE.search(token[3])
             if skip:
-                if closing and tag == skip or skip == "head" and tag == "body":
+                if closing:
+                    ends = not inside[tag] and skip not in _SEALED and any(tag == e[0] for e in stack)
+                    if inside[tag]:
+                        inside[tag] -= 1
+                        if not inside[skip]:
+                            skip = ""
+                            inside.clear()
+                else:
+                    ends = tag in _HIDDEN_ENDS.get(skip, ()) and not (inside["foreignobject"] or inside["desc"])
+                    if not ends and tag not in _RAW and tag not in _VOID and not empty:
+                        inside[tag] += 1
+                if ends:
                     skip = ""
-                if not (tag == "body" and not closing):
+                    inside.clear()
+                elif closing or tag not in _RAW:
                     continue
             if not closing and tag in _HIDDEN:
+                if empty:
+                    continue
                 if tag in _RAW:  # no markup inside: go on behind its end
                     end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(source, at)
                     at = end.end() if end else len(source)
                 else:
                     skip = tag
+                    inside[tag] = 1
                 continue
             if tag in _INLINE:
                 if tag == "a":

@@ -250,6 +250,38 @@ def test_page_texts_without_template(text_spark):
     assert (got[90], got[91], got[92], got[93]) == ("", "", "deep", "plain")
 
 
+def plain_texts(sources):
+    """The texts of one host's pages."""
+    wrapper = wrappers.Wrapper()
+    parsed = [wrappers.Page(s, wrapper.shapes) for s in sources]
+    wrapper.learn(parsed)
+    return [wrapper.content(p) for p in parsed]
+
+
+@pytest.mark.parametrize(
+    "hidden",
+    [
+        "<datalist><option value=a>A<option value=b>B</datalist>",
+        "<div><option>A</div>",
+        '<svg viewBox="0 0 1 1"/>',
+        "<svg width=5/><path d=x></svg>",
+        "<svg><g><path/></g><title/><svg/></svg>",
+        "<svg><path>",
+        "<div><button>A<div>B</div></div>",
+        '<button>A<script>"</button>"</script>B</button>',
+        "<select><option>A<option>B</select>",
+        "<template><div>A</div><template>B</template>C</template>",
+    ],
+)
+def test_hidden_elements_end_where_html_ends_them(hidden):
+    assert plain_texts([f"<body>{hidden}<p>Story</p>"]) == ["Story"]
+
+
+def test_head_without_its_end():
+    assert plain_texts(["<html><head><meta charset=utf-8><title>T</title><link href=x><h1>Story</h1><p>Text"]) == ["Story\nText"]
+    assert plain_texts(["<head><title>T</title>Text"]) == ["Text"]
+
+
 def test_language_model_scores(text_spark):
     rng = np.random.default_rng(9)
     # Two made-up languages that never share a text.

@@ -6,7 +6,8 @@ tags do, and their children are matched in order so that as many nodes as
 possible correspond. A text node whose text stays the same over the host's pages
 belongs to the template; one whose text varies is a slot. Slots in page regions
 for menus, adverts, comments and the like, told by tag or class name, and slots
-that hold links only are left out. The rest is the page's content.
+that hold links only are left out. The rest is the page's content. Class names say
+nothing about what is in an article or around one.
 
 Pages that share their three longest texts count once when texts are compared,
 so copies of an article don't turn it into template.
@@ -62,9 +63,8 @@ _SEALED = frozenset(("template", "object"))
 _SLASH_IN_VALUE = re.compile(r"""=\s*[^\s"'=]*/\Z""")
 _CHROME = frozenset("nav header footer aside form menu dialog".split())
 _CHROME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side|menu|nav\w*|breadcrumbs?|header|footer|"
-    r"comments?|respond|replies|cookies?|consent|notice|alert|popup|modal|subscribe|newsletter|share|social|related|login|search)"
-    r"(?:$|[\s_-])",
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side|menu|nav\w*|breadcrumbs?|header|footer|"
+    r"comments?|respond|replies|cookies?|consent|notice|alert|popup|modal|subscribe|newsletter|share|social|related|login|search)",
     re.I,
 )
 #: An opening tag on the left ends an open one on the right.
@@ -142,10 +142,14 @@ class Page:
 
     def __init__(self, source: str, shapes: Shapes) -> None:
         self.texts: dict[int, tuple[str, bool, bool]] = {}  # node -> text, in a region to leave out, links only
+        by_name: dict[int, int] = {}  # text -> the innermost element around it whose name says to leave it out
+        outer: dict[int, int] = {}  # such an element -> the next one around it, or 0
+        around: set[int] = set()  # such elements that hold an article
         count, linked, plain = 1, 0, False
         pieces: list[str] = []
-        # Open elements: tag, shapes of what is in them, whether they are left out, whether in an article.
-        stack: list[tuple[str, list[int], bool, bool]] = [("", [], False, False)]
+        # Open elements: tag, shapes of what is in them, whether they are left out, whether in an article,
+        # and the innermost element there that is left out by name, or 0.
+        stack: list[tuple[str, list[int], bool, bool, int]] = [("", [], False, False, 0)]
         # The hidden element that the place is in, and how many elements of each tag are open from there.
         skip, inside = "", Counter()
 
@@ -155,13 +159,15 @@ class Page:
             pieces.clear()
             if text:
                 self.texts[count] = text, stack[-1][2], not plain
+                if stack[-1][4]:
+                    by_name[count] = stack[-1][4]
                 stack[-1][1].append(text_shape)
                 count += 1
             plain = False
 
         def close(to: int) -> None:
             while len(stack) > to:
-                tag, below, _, _ = stack.pop()
+                tag, below, *_ = stack.pop()
                 stack[-1][1].append(shapes.of(tag, below))
 
         text_shape = shapes.of("#text", [])
@@ -231,12 +237,21 @@ class Page:
                 stack[-1][1].append(shapes.of(tag, []))
                 count += 1
                 continue
-            _, _, out, article = stack[-1]
-            names = " ".join(filter(None, (x for n in _NAMES.findall(token[3]) for x in n))) if token[3] else ""
-            out = out or tag in _CHROME and not (tag == "header" and article) or bool(names and tag not in ("html", "body") and _CHROME_NAMES.search(names))
+            _, _, out, article, named = stack[-1]
+            out = out or tag in _CHROME and not (tag == "header" and article)
+            if tag in ("article", "main"):
+                while named and named not in around:
+                    around.add(named)
+                    named = outer[named]
+                article, named = True, 0
+            elif not article and token[3] and tag not in ("html", "body"):
+                names = (name for found in _NAMES.findall(token[3]) for value in found for name in value.split())
+                if any(map(_CHROME_NAMES.fullmatch, names)):
+                    outer[count] = named
+                    named = count
             if len(stack) > _MOST_DEPTH:  # deeper elements stand beside each other
                 close(len(stack) - 1)
-            stack.append((tag, [], out, article or tag in ("article", "main")))
+            stack.append((tag, [], out, article, named))
             count += 1
         if not skip and at < len(source):
             rest = source[at:]
@@ -245,6 +260,10 @@ class Page:
             plain = plain or not linked
         end_text()
         close(1)
+        for node, element in by_name.items():
+            if element not in around:
+                text, _, links_only = self.texts[node]
+                self.texts[node] = text, True, links_only
         self.shape = shapes.of("", stack[0][1])
 
 

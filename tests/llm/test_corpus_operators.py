@@ -282,6 +282,22 @@ def test_head_without_its_end():
     assert plain_texts(["<head><title>T</title>Text"]) == ["Text"]
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        '<div class="content no-sidebar"><h1>Story {0}</h1><p>Text {0}</p></div>',
+        '<div class="site has-sidebar"><article><h1>Story {0}</h1><p>Text {0}</p></article></div>',
+        '<div class="search-results"><h1>Story {0}</h1><p>Text {0}</p></div>',
+        '<article><header class="entry-header"><h1>Story {0}</h1></header><p>Text {0}</p></article>',
+        '<article><header class="header"><h1>Story {0}</h1></header><p class="notice">Text {0}</p></article>',
+        '<div class="sidebar"><div class="related"><main><h1>Story {0}</h1><p>Text {0}</p></main></div></div>',
+        '<div class="box ad">Buy {0}</div><article><h1>Story {0}</h1><p>Text {0}</p></article><div id=comments><p>Nice {0}</p></div>',
+    ],
+)
+def test_names_leave_articles_alone(body):
+    assert plain_texts([body.format(i) for i in range(6)]) == [f"Story {i}\nText {i}" for i in range(6)]
+
+
 def test_language_model_scores(text_spark):
     rng = np.random.default_rng(9)
     # Two made-up languages that never share a text.

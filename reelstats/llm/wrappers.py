@@ -9,8 +9,8 @@ for menus, adverts, comments and the like, told by tag or class name, and slots
 that hold links only are left out. The rest is the page's content. Class names say
 nothing about what is in an article or around one.
 
-Pages that share their three longest texts count once when texts are compared,
-so copies of an article don't turn it into template.
+Pages with the same article count once when texts are compared, whatever their
+adverts and footers say, so copies of an article don't turn it into template.
 """
 
 from __future__ import annotations
@@ -142,6 +142,7 @@ class Page:
 
     def __init__(self, source: str, shapes: Shapes) -> None:
         self.texts: dict[int, tuple[str, bool, bool]] = {}  # node -> text, in a region to leave out, links only
+        self.in_article: set[int] = set()  # text nodes
         by_name: dict[int, int] = {}  # text -> the innermost element around it whose name says to leave it out
         outer: dict[int, int] = {}  # such an element -> the next one around it, or 0
         around: set[int] = set()  # such elements that hold an article
@@ -159,6 +160,8 @@ class Page:
             pieces.clear()
             if text:
                 self.texts[count] = text, stack[-1][2], not plain
+                if stack[-1][3]:
+                    self.in_article.add(count)
                 if stack[-1][4]:
                     by_name[count] = stack[-1][4]
                 stack[-1][1].append(text_shape)
@@ -275,6 +278,8 @@ class Wrapper:
         self.reference: int | None = None
         self.aligned: dict[int, dict[int, int]] = {}
         self.seen: set[int] = set()
+        self.first: dict[int, int] = {}  # the text that each slot had first
+        self.varying: set[int] = set()
         self.common: dict[int, Counter] = {}
         self.links: Counter = Counter()
 
@@ -284,16 +289,27 @@ class Wrapper:
             by_size = sorted((self.shapes.nodes[p.shape], p.shape) for p in pages)
             self.reference = by_size[len(by_size) // 4][1]
         for page in pages:
-            longest = hash(tuple(sorted((t[0] for t in page.texts.values()), key=len)[-3:]))
-            if longest in self.seen:
-                continue
-            self.seen.add(longest)
             to = self._nodes(page)
+            for node, (text, _, _) in page.texts.items():
+                if (slot := to.get(node)) is not None and self.first.setdefault(slot, hash(text)) != hash(text):
+                    self.varying.add(slot)
+        for page in pages:
+            to = self._nodes(page)
+            article = self._article(page, to)
+            if article in self.seen:
+                continue
+            self.seen.add(article)
             for node, (text, _, links_only) in page.texts.items():
                 if (slot := to.get(node)) is not None:
                     self.common.setdefault(slot, Counter())[hash(text)] += 1
                     self.links[slot] += links_only
 
+    def _article(self, page: Page, to: dict[int, int]) -> int:
+        """The same for pages that differ in their template, adverts and menus only."""
+        kept = [n for n, (_, left_out, links_only) in page.texts.items() if not (left_out or links_only)]
+        kept = [n for n in kept if n in page.in_article] or kept
+        return hash(tuple(page.texts[n][0] for n in kept if n not in to or to[n] in self.varying))
+
     def _nodes(self, page: Page) -> dict[int, int]:
         if (known := self.aligned.get(page.shape)) is None:
             known = self.aligned[page.shape] = self.shapes.align(page.shape, self.reference)

@@ -258,6 +258,7 @@ def plain_texts(sources):
     return [wrapper.content(p) for p in parsed]
 
 
+# Made up for the tests: markup with missing closing tags.
 @pytest.mark.parametrize(
     "hidden",
     [
@@ -298,6 +299,15 @@ def test_names_leave_articles_alone(body):
     assert plain_texts([body.format(i) for i in range(6)]) == [f"Story {i}\nText {i}" for i in range(6)]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_copies_of_a_short_article_keep_their_text(tag):
+    story = lambda i: f"<{tag}><h1>Story {i}</h1><p>Text {i}</p></{tag}>"
+    around = "<div>Our shop is open daily</div><div class=ad>A long advert that changes, number {0}</div>{1}<footer>A long footer that changes, number {0}</footer>"
+    numbers = [0] * 12 + [1, 2, 3, 4]
+    got = plain_texts([around.format(i, story(n)) for i, n in enumerate(numbers)])
+    assert got == [f"Story {n}\nText {n}" for n in numbers]
+
+
 def test_language_model_scores(text_spark):
     rng = np.random.default_rng(9)
     # Two made-up languages that never share a text.

@@ -30,7 +30,8 @@ _QUERIES = 512
 #: Cosine from which single coordinates tell enough to be looked at first.
 _COORDINATE_COSINE = 0.6
 _FOCUS = 4
-_LARGEST = float(1 << 20)
+#: Sums of products are exact in doubles while no vector's squares add up to more.
+_MOST_SQUARES = float(1 << 52)
 
 
 def usable(vector: str) -> str:
@@ -61,12 +62,14 @@ def search_bucket(
     query_ids: np.ndarray, queries: np.ndarray, needed: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> Iterator[tuple[int, np.ndarray]]:
     """For each query, the places of its best matches in a bucket that reach the score it needs."""
-    norms = np.sqrt((vectors**2).sum(1))
+    squares = (vectors**2).sum(1)
+    norms = np.sqrt(squares)
     order = np.argsort(-norms, kind="stable")
     longest_first = norms[order]
     products = None
     for i, query in enumerate(queries):
-        own = float(np.sqrt(query @ query))
+        own_squares = float(query @ query)
+        own = np.sqrt(own_squares)
         reach = own * norms.max(initial=0.0)
         if reach * (1 + 1e-9) < needed[i]:
             continue
@@ -74,7 +77,7 @@ def search_bucket(
             # Over the focus coordinates f: q.v <= q_f.v_f + |rest of q| * |rest of v|.
             focus = np.argpartition(-np.abs(query), min(_FOCUS, len(query) - 1))[:_FOCUS]
             part = vectors[:, focus]
-            rest = np.sqrt(np.maximum(norms**2 - (part**2).sum(1), 0)) * np.sqrt(max(own**2 - (query[focus] ** 2).sum(), 0))
+            rest = np.sqrt(np.maximum(squares - (part**2).sum(1), 0)) * np.sqrt(max(own_squares - (query[focus] ** 2).sum(), 0))
             may = np.nonzero((part @ query[focus] + rest) * (1 + 1e-9) + 1e-6 >= needed[i])[0]
             scores = vectors[may] @ query
         elif needed[i] > 0:
@@ -118,7 +121,7 @@ def _blocks(limit: int, width: int):
                 "least": pa.array([least * (1 - 1e-9)]),
                 "ids": pa.array([part.column("id").to_numpy().astype("<i8").tobytes()], pa.binary()),
                 "needed": pa.array([needed.astype("<f8").tobytes()], pa.binary()),
-                "vectors": pa.array([vectors.astype("<f4").tobytes()], pa.binary()),
+                "vectors": pa.array([vectors.astype("<f8").tobytes()], pa.binary()),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -126,7 +129,7 @@ def _blocks(limit: int, width: int):
 
 
 def _unpacked(ids: bytes, vectors: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(ids, "<i8"), np.frombuffer(vectors, "<f4").reshape(-1, width).astype(np.float64)
+    return np.frombuffer(ids, "<i8"), np.frombuffer(vectors, "<f8").reshape(-1, width)
 
 
 def _first_needs(block: tuple[bytes, bytes], width: int, k: int):
@@ -173,27 +176,28 @@ def top_k(
     Both tables have an id and a vector of whole numbers. A row with the query's own
     id is no match for it. Unusable vectors (see :func:`usable`) and null ids take no
     part; of two lengths, the shorter vector counts as filled up with zeros.
-    Components are held within 2**20 either way, so that all products are exact.
+    All scores are exact; vectors too long for that (over 2**26) raise a ValueError.
     Ties go to the smaller id. A query without any candidate gives no rows.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
 
     def prepared(table: DataFrame) -> DataFrame:
-        held = f"transform(v, x -> greatest(least(double(x), {_LARGEST}D), {-_LARGEST}D))"
         rows = table.select(table[id_col].cast("long").alias("id"), table[vector_col].alias("v"))
-        return rows.filter("id is not null").filter(usable("v")).withColumn("v", F.expr(held))
+        return rows.filter("id is not null").filter(usable("v")).withColumn("v", F.expr("transform(v, x -> double(x))"))
 
     candidates, asked = prepared(vectors), prepared(queries)
-    count, width = candidates.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
-    query_width = asked.agg(F.max(F.size("v"))).first()[0]
+    squares = F.expr("aggregate(v, 0D, (a, x) -> a + x * x)")
+    count, width, most = candidates.agg(F.count(F.lit(1)), F.max(F.size("v")), F.max(squares)).first()
+    query_width, query_most = asked.agg(F.max(F.size("v")), F.max(squares)).first()
     if not count or not query_width:
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score long")
+    if max(most, query_most) > _MOST_SQUARES:
+        raise ValueError(f"a vector of length {max(most, query_most) ** 0.5:.4g} is too long for exact scores; the limit is 2**26")
     width = max(width, query_width)
     block = "longest double, least double, ids binary, needed binary, vectors binary"
-    norm = F.expr("aggregate(v, 0D, (a, x) -> a + x * x)")
     buckets = (
-        candidates.repartitionByRange(-(-count // BUCKET), norm.desc(), "id")
+        candidates.repartitionByRange(-(-count // BUCKET), squares.desc(), "id")
         .withColumn("needed", F.lit(0.0))
         .mapInArrow(_blocks(BUCKET, width), block)
         .select("longest", "ids", "vectors")

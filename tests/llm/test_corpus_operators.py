@@ -218,6 +218,17 @@ def test_top_k_matches_brute_force(text_spark, monkeypatch):
         assert sorted(got[q]) == [(n, i, -s) for n, (s, i) in enumerate(best, 1)]
 
 
+def test_top_k_of_long_vectors_is_exact(text_spark):
+    large = float((1 << 25) + 1)
+    rows = [(0, [large, 1.0]), (1, [large - 1, 3.0]), (2, [large - 2, 5.0]), (3, [1.0, -large])]
+    table = text_spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [(r.vec_id, r.score) for r in retrieval.top_k(table, table.filter("vec_id = 0"), 3).sort("rank").collect()]
+    assert got == [(i, int(large) * int(v[0]) + int(v[1])) for i, v in rows[1:]]
+    longer = text_spark.createDataFrame([(4, [1e9])], table.schema)
+    with pytest.raises(ValueError, match="too long"):
+        retrieval.top_k(table.union(longer), table, 3)
+
+
 def test_toxicity_on_texts_kept_from_training():
     rng = np.random.default_rng(7)
     # Made-up prose; the second half is marked toxic and holds made-up insults.

@@ -16,8 +16,11 @@ from reelstats.llm import (
     hidden_markov,
     packing,
     retrieval,
+    reversed_search,
     sharding,
     simhash,
+    simplex_clusters,
+    token_files,
     toxicity,
     trie_bpe,
     url_filter,
@@ -123,6 +126,24 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    return reversed_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), 10)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen clusters of all vectors after three rounds, with each vector's distance to its centroid."""
+    return simplex_clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def corpus_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' ids to token files and read back where each document lies."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = token_files.write_token_files(_table(spark, tables_dir, "documents"), vocabulary)
+    found = token_files.read_token_files(spark, folder)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _held_out(id_col: str, folds: int, fold: int) -> Column:
     """Whether an id falls into one fold, by the CRC-32 of its decimal digits."""
     return F.crc32(F.col(id_col).cast("string")) % folds == fold

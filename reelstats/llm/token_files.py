@@ -48,6 +48,8 @@ _HEADER = np.dtype([("least", "<u4"), ("count", "<u2"), ("exceptions", "<u2"), (
 _TRAILER = np.dtype([("documents_at", "<u8"), ("starts_at", "<u8"), ("mark", "S4")])
 _MARK = b"PFR1"
 _KEPT_WORDS = 500_000
+#: Behind a letter, these make a piece of their own.
+_MARKS = '.,;:!?)"#*$%&'
 #: Python splits texts at these, the tokenizer doesn't take them for white space.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
 
@@ -157,13 +159,27 @@ class TokenFileReader:
 
 
 class _Words(dict):
-    """Ids of the words seen so far, as bytes; unknown ones are encoded on demand."""
+    """Ids of the words seen so far, as bytes; unknown ones are encoded on demand.
+
+    A word of Latin letters, with or without marks behind it, needs none of the tokenizer's
+    normalizing and splitting: it goes straight to the merges, which is several times faster.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        beyond_ascii = [c for c in map(chr, range(128, 256)) if c.isalpha()]
+        # How the vocabulary writes these letters' bytes.
+        self.written = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in beyond_ascii}
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        letters = word.rstrip(_MARKS)
+        if letters.isalpha() and max(letters) <= "\xff":
+            merged = self.merge(letters.lower().translate(self.written))
+            ids = array("I", [t.id for t in merged]).tobytes()
+            if letters != word:
+                ids += self[word[len(letters) :]]
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) < 64:
             if len(self) > _KEPT_WORDS:
                 self.clear()

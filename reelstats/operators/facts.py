@@ -72,24 +72,28 @@ def movie_year_totals(ratings: DataFrame) -> DataFrame:
     )
 
 
-def update_year_totals(totals: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """Totals after replacing the rating rows ``removed`` by ``added``.
+_YEAR_SUMS = ("num_rows", "num_scores", "score_sum")
 
-    Both are rating rows; their contributions are subtracted and added and
-    groups left with no rows disappear. The cost follows the totals table and
-    the change, not the rating history.
+
+def year_totals_change(removed: DataFrame, added: DataFrame) -> DataFrame:
+    """What replacing the rating rows ``removed`` by ``added`` adds to the year totals.
+
+    One row per film and year that they touch; what falls away counts as negative.
     """
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        part = movie_year_totals(rows)
-        return part.select(
-            "movie_id", "rating_year",
-            *[(F.col(c) * sign).alias(c) for c in ("num_rows", "num_scores", "score_sum")],
+        return movie_year_totals(rows).select(
+            "movie_id", "rating_year", *[(F.col(c) * sign).alias(c) for c in _YEAR_SUMS]
         )
 
-    merged = totals.unionByName(signed(removed, -1)).unionByName(signed(added, 1))
+    both = signed(removed, -1).unionByName(signed(added, 1))
+    return both.groupBy("movie_id", "rating_year").agg(*[F.sum(c).alias(c) for c in _YEAR_SUMS])
+
+
+def sum_year_totals(parts: DataFrame) -> DataFrame:
+    """Year totals put together from totals and changes; those left without rows disappear."""
     return (
-        merged.groupBy("movie_id", "rating_year")
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("num_rows", "num_scores", "score_sum")])
+        parts.groupBy("movie_id", "rating_year")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in _YEAR_SUMS])
         .where(F.col("num_rows") > 0)
     )
 

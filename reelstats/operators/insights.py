@@ -37,18 +37,19 @@ def decade(year_col: Column) -> Column:
     return F.floor(year_col / F.lit(10)).cast("bigint")
 
 
-def best_movies(totals: DataFrame, more_than: int = 5) -> DataFrame:
-    """Films with more than ``more_than`` fact rows, by mean score, best first."""
-    return (
-        totals.where(F.col("num_rows") > more_than)
-        .select(
-            "movie_id", "title", "year", "genres",
-            _mean(F.col("score_sum"), F.col("num_scores")).alias("average"),
-        )
-        .orderBy(F.desc_nulls_last("average"))
+def film_averages(totals: DataFrame, more_than: int = 5) -> DataFrame:
+    """Films with more than ``more_than`` fact rows and their mean score."""
+    return totals.where(F.col("num_rows") > more_than).select(
+        "movie_id", "title", "year", "genres",
+        _mean(F.col("score_sum"), F.col("num_scores")).alias("average"),
     )
 
 
+def best_movies(totals: DataFrame, more_than: int = 5) -> DataFrame:
+    """:func:`film_averages`, best first."""
+    return film_averages(totals, more_than).orderBy(F.desc_nulls_last("average"))
+
+
 def best_genres(totals: DataFrame) -> DataFrame:
     """Mean score per genre element over all fact rows, best first."""
     return (
@@ -106,6 +107,60 @@ def all_insights(totals: DataFrame, more_than: int = 5) -> dict[str, DataFrame]:
     }
 
 
+def group_totals(films: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """What films add to each genre, release year and rating year.
+
+    Columns: ``kind`` (``genre``, ``year`` or ``rating_year``), ``genre`` or ``year``,
+    ``members`` (films), ``num_scores`` and ``score_sum``. With a ``sign`` of -1, a
+    film's share is taken away. A genre that a film lists twice holds it once,
+    but its scores twice, as in :func:`best_genres`.
+    """
+    sign = F.lit(sign) if isinstance(sign, int) else sign
+    none, zero = F.lit(None), F.lit(0).cast("bigint")
+
+    def entry(kind: str, genre: Column, year: Column, members: Column, scores: Column, total: Column) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"), genre.cast("string").alias("genre"), year.cast("int").alias("year"),
+            (members * sign).cast("bigint").alias("members"),
+            (scores * sign).alias("num_scores"), (total * sign).alias("score_sum"),
+        )
+
+    genres = F.coalesce("genres", F.array().cast("array<string>"))
+    one, scores, total = F.lit(1), F.col("num_scores"), F.col("score_sum")
+    entries = F.concat(
+        F.transform(F.array_distinct(genres), lambda g: entry("genre", g, none, one, zero, zero)),
+        F.transform(genres, lambda g: entry("genre", g, none, zero, scores, total)),
+        F.array(entry("year", none, F.col("year"), one, zero, zero)),
+        F.transform("by_year", lambda y: entry("rating_year", none, y.rating_year, one, y.num_scores, y.score_sum)),
+    )
+    return _summed(films.select(F.explode(entries).alias("e")).select("e.*"))
+
+
+def _summed(groups: DataFrame) -> DataFrame:
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("members", "num_scores", "score_sum")]
+    return groups.groupBy("kind", "genre", "year").agg(*sums)
+
+
+def sum_groups(groups: DataFrame) -> DataFrame:
+    """Groups put together from totals and changes; those left without films disappear."""
+    return _summed(groups).where(F.col("members") > 0)
+
+
+def grouped_insights(groups: DataFrame) -> dict[str, DataFrame]:
+    """The five insights over groups, from the sums of :func:`group_totals`."""
+    average = _mean(F.col("score_sum"), F.col("num_scores")).alias("average")
+    movies = F.col("members").alias("movies")
+    genres, years = groups.where("kind = 'genre'"), groups.where("kind = 'year'")
+    decades = years.groupBy(decade(F.col("year")).alias("decade")).agg(F.sum("members").alias("movies"))
+    return {
+        "best_genres": genres.select("genre", average).orderBy(F.desc_nulls_last("average")),
+        "movies_by_year": years.select("year", movies).orderBy(F.desc("movies")),
+        "movies_by_decade": decades.orderBy(F.desc_nulls_last("decade")),
+        "average_by_year": groups.where("kind = 'rating_year'").select("year", average),
+        "movies_by_genre": genres.select("genre", movies).orderBy(F.desc("movies")),
+    }
+
+
 def compute_insights(movies: DataFrame, ratings: DataFrame, more_than: int = 5):
     """Convenience: totals from the stored tables, then the six insights."""
     return all_insights(rated_movie_totals(movies, ratings), more_than)

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from reelstats import schemas
 from reelstats.operators.denormalize import denormalize
 from reelstats.operators.extract import settle_movies, settle_ratings
-from reelstats.operators.facts import movie_year_totals, rated_movie_totals_from, update_year_totals
-from reelstats.operators.insights import INSIGHT_NAMES, all_insights
+from reelstats.operators.facts import year_totals_change
+from reelstats.operators.insights import INSIGHT_NAMES
 from reelstats.operators.merge import keep_versions, upsert, with_versions
+from reelstats.plans.refresh import update_insights, write_insights
 from reelstats.sources.export_file import parse_export_lines, write_export
-from reelstats.sources.store import Folders, SnapshotStore, touched_ranges, version_name
+from reelstats.sources.store import Folders, SnapshotStore
 
 
 def export_snapshot(src: dict[str, DataFrame], out_dir: str) -> tuple[str, str]:
@@ -41,59 +42,12 @@ def read_written_lines(spark, lines_dir: str) -> DataFrame:
     )
 
 
-TOTALS = "movie_year_totals"
-TOTALS_OF = "movie_year_totals_of"
-
-
-def write_insights(store: SnapshotStore, movies: DataFrame, ratings: Folders,
-                   more_than: int = 5) -> tuple[dict[str, Folders], dict[str, str]]:
-    """Write year totals of a stored version of the ratings and the six insights.
-
-    Returns (name -> unpublished folder, marks); the marks record which ratings
-    version the totals belong to, so an incremental refresh can trust them.
-    """
-    totals_path = store.write_table(TOTALS, movie_year_totals(store.open(ratings)))
-    written: dict[str, Folders] = {TOTALS: totals_path}
-    written.update(write_insights_from_totals(store, movies, store.open(totals_path), more_than))
-    return written, {TOTALS_OF: version_name(ratings)}
-
-
-def current_totals(store: SnapshotStore, base: dict) -> DataFrame | None:
-    """The stored year totals, if they belong to the ratings as ``base`` has them."""
-    ratings = version_name(store.folders("ratings", base))
-    if ratings is None or store.mark(TOTALS_OF, base) != ratings:
-        return None
-    return store.read(TOTALS, manifest=base)
-
-
-def write_insights_from_totals(store: SnapshotStore, movies: DataFrame, year_totals: DataFrame,
-                               more_than: int = 5) -> dict[str, str]:
-    """Write the six insights derived from per-(film, rating year) totals.
-
-    The per-film totals they share are computed once and kept for the six
-    writes, which run as concurrent jobs. Returns name -> unpublished folder.
-    """
-    totals = rated_movie_totals_from(movies, year_totals).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        totals.count()
-        insights = all_insights(totals, more_than)
-        # Six small independent jobs over one cached table: submit them together.
-        with ThreadPoolExecutor(max_workers=len(insights)) as pool:
-            futures = {name: pool.submit(store.write_table, name, df)
-                       for name, df in insights.items()}
-            return {name: f.result() for name, f in futures.items()}
-    finally:
-        totals.unpersist()
-
-
 def refresh_insights(store: SnapshotStore, more_than: int = 5) -> int:
     """Recompute all six insights from the current stored tables and publish them.
 
     Each insight is replaced whole, so vanished groups disappear.
     """
-    return store.update(lambda base: write_insights(
-        store, store.read("movies", manifest=base), store.folders("ratings", base), more_than
-    ))
+    return store.update(lambda base: write_insights(store, base["tables"], more_than))
 
 
 def insight_row_counts(store: SnapshotStore) -> DataFrame:
@@ -132,41 +86,32 @@ def _load(store: SnapshotStore, base: dict, lines: DataFrame,
         "ratings": with_versions(settle_ratings(rows)).persist(StorageLevel.MEMORY_AND_DISK),
     }
     keys = {"movies": "movie_id", "ratings": "rating_id"}
-    totals = current_totals(store, base)
 
     def merge(name: str) -> tuple[Folders, DataFrame]:
         """Write one merged table; also returns the stored rows that the load replaced."""
         updates, key = settled[name], keys[name]
-        stored = store.read(name, manifest=base, ranges=touched_ranges(updates, key))
+        ranges = store.touched_ranges(name, updates, key, base)
+        stored = store.read(name, manifest=base, ranges=ranges)
         stored = updates.limit(0) if stored is None else with_versions(stored)
         merged = upsert(stored, keep_versions(updates, stored, key), key)
-        return store.write_ranges(name, merged, key, base), stored.join(
+        return store.write_ranges(name, merged, key, base, ranges), stored.join(
             updates.select(key), key, "left_semi"
         )
 
+    change = None
     try:
         # Three independent passes over the lines: submit them together.
         with ThreadPoolExecutor(max_workers=3) as pool:
             rejected = pool.submit(store.write_table, "export_rejects", rejects)
             movies, ratings = pool.map(merge, settled)
-        written: dict[str, Folders] = {
-            "movies": movies[0], "ratings": ratings[0], "export_rejects": rejected.result()
-        }
-        if totals is not None:
-            # Totals move by the loaded ratings only: old versions out, new in.
-            written[TOTALS] = store.write_table(
-                TOTALS, update_year_totals(totals, ratings[1], settled["ratings"])
-            )
+        written: dict[str, Folders] = {"movies": movies[0], "ratings": ratings[0]}
+        change = year_totals_change(ratings[1], settled["ratings"]).persist(StorageLevel.MEMORY_AND_DISK)
+        insights, marks = update_insights(store, base, written, settled["movies"], change, more_than)
+        return written | insights | {"export_rejects": rejected.result()}, marks
     finally:
-        for df in settled.values():
-            df.unpersist()
-    films = store.open(written["movies"])
-    if totals is None:
-        insights, marks = write_insights(store, films, written["ratings"], more_than)
-    else:
-        insights = write_insights_from_totals(store, films, store.open(written[TOTALS]), more_than)
-        marks = {TOTALS_OF: version_name(written["ratings"])}
-    return written | insights, marks
+        for df in [*settled.values(), change]:
+            if df is not None:
+                df.unpersist()
 
 
 def new_store(spark, root: str, movies_path: str | None = None,

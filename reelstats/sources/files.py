@@ -33,6 +33,10 @@ class SharedFolder:
             return []
         return sorted(st.getPath().getName() for st in self.fs.listStatus(root))
 
+    def size(self, path: str) -> int:
+        """Bytes below a path on the same file system."""
+        return self.fs.getContentSummary(self._Path(path)).getLength()
+
     def make(self, name: str) -> str:
         """Path of a folder in this one, created if there is none yet."""
         self.fs.mkdirs(self.path(name))

@@ -2,15 +2,17 @@
 
 Layout under the store root::
 
-    tables/<name>/<version>/               Parquet files of one table version
-    tables/<name>/<version>/key_range=<n>/ those of one range of keys
-    commits/<seq>.json                     manifest: table name -> folders, plus marks
+    tables/<name>/<version>/                   Parquet files of one table version
+    tables/<name>/<version>/key_range=<start>/ those of the keys from a start up to the next
+    commits/<seq>.json                         manifest: table name -> folders, plus marks
 
 Writers put new table versions next to the old ones and then publish them all
 at once by creating the next manifest; readers take the newest manifest, so
 they never see half a batch. Tables a commit does not touch keep their previous
 version. Large keyed tables are stored by ranges of their key, each with a folder
 that the manifest names, so a small change rewrites only the ranges it falls into.
+Ranges are cut where the table's own keys lie, to hold about equally many rows, however
+the ids are spread; one that has outgrown this is cut anew when it is next written.
 Manifests are written through the Hadoop file-system API, so the store
 works on any shared file system Spark can reach.
 
@@ -20,22 +22,23 @@ would replace it where one is available.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelstats.operators.insights import INSIGHT_NAMES
 from reelstats.sources.files import SharedFolder
 
 _SEQ_WIDTH = 12
-#: Keys in one range. Ids grow, so most changes fall into the last few ranges.
-RANGE_KEYS = 10_000_000
+#: Rows that a new range of keys holds, and bytes from which a range is cut anew.
+RANGE_ROWS, RANGE_BYTES = 10_000_000, 1 << 30
+_MOST_CUTS = 4096
 _RANGE = "key_range"
+_LOWEST = -(2**63)
 # A local file system's rename may replace a file: one commit at a time here.
 _COMMITTING = threading.Lock()
 
@@ -44,24 +47,29 @@ class StoreMoved(RuntimeError):
     """Another writer has committed since the job read the store."""
 
 
-# A table in a manifest: its folder, or a folder for each range of its keys.
+# A table in a manifest: its folder, or the folder of each key range by the range's start.
 Folders = str | dict[str, str]
 
 
-def _key_range(key: str) -> Column:
-    return F.coalesce(F.expr(f"`{key}` div {RANGE_KEYS}"), F.lit(0).cast("bigint"))
+def _range_start(key: str, starts: Iterable[int]) -> Column:
+    """Start of the range that a key falls into; null keys lie in the first."""
+    def search(part: list[int]) -> str:
+        if len(part) == 1:
+            return f"{part[0]}L"
+        middle = len(part) // 2
+        return f"if({value} < {part[middle]}L, {search(part[:middle])}, {search(part[middle:])})"
 
+    value = f"coalesce(`{key}`, {_LOWEST}L)"
+    return F.expr(search(sorted(starts)))
 
-def touched_ranges(rows: DataFrame, key: str) -> set[str]:
-    """The key ranges that hold a key of ``rows``."""
-    return {str(r[0]) for r in rows.select(_key_range(key)).distinct().collect()}
 
-
-def version_name(folders: Folders | None) -> str | None:
-    """A short text that tells one version of a table from another."""
-    if not isinstance(folders, dict):
-        return folders
-    return hashlib.sha256(json.dumps(folders, sort_keys=True).encode("utf-8")).hexdigest()
+def _cuts(rows: DataFrame, key: str) -> set[int]:
+    """Keys that cut the rows into ranges of about equally many."""
+    parts = min(rows.count() // RANGE_ROWS, _MOST_CUTS)
+    if parts < 2:
+        return set()
+    shares = [i / parts for i in range(1, parts)]
+    return set(rows.agg(F.percentile_approx(key, shares, 100 * parts)).first()[0])
 
 
 class SnapshotStore:
@@ -69,6 +77,8 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits = SharedFolder(spark, f"{self.root}/commits")
+        # Of the folders written here, so that reading them back needs no look at their files.
+        self._schemas: dict[str, StructType] = {}
 
     # -- manifests -------------------------------------------------------
     def _sequences(self) -> list[int]:
@@ -96,25 +106,47 @@ class SnapshotStore:
         """Write a new, not yet published version of ``name``; returns its folder."""
         path = f"{self.root}/tables/{name}/v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
+        self._schemas[path] = df.schema
         return path
 
-    def write_ranges(self, name: str, df: DataFrame, key: str, base: dict) -> Folders:
-        """Write rows in a folder for each range of ``key``, not yet published.
+    def touched_ranges(self, name: str, rows: DataFrame, key: str, base: dict) -> set[str]:
+        """The key ranges of a table, as ``base`` has it, that the keys of ``rows`` fall into."""
+        held = self.folders(name, base)
+        if not isinstance(held, dict) or len(held) == 1:
+            return set(held) if isinstance(held, dict) else {str(_LOWEST)}
+        return {str(r[0]) for r in rows.select(_range_start(key, map(int, held))).distinct().collect()}
+
+    def write_ranges(self, name: str, df: DataFrame, key: str, base: dict, ranges: set[str]) -> Folders:
+        """Replace the given key ranges of a table by ``df``, not yet published.
 
-        Ranges without any of the rows keep the folders they have in the manifest
-        ``base``; the others are replaced whole.
+        ``ranges`` are those that :meth:`touched_ranges` found for all keys of ``df``. The other
+        ranges keep the folders they have in the manifest ``base``. A table that isn't
+        stored by ranges yet is replaced whole.
         """
+        held = self.folders(name, base)
+        old = held if isinstance(held, dict) else {str(_LOWEST): held} if held else {}
+        starts = {int(r) for r in ranges}
+        large = [int(r) for r in ranges if r in old and self._commits.size(old[r]) > RANGE_BYTES]
+        if large or not old:
+            crowded = df.where(_range_start(key, starts).isin(large)) if large else df
+            starts |= _cuts(crowded, key)
         path = f"{self.root}/tables/{name}/v-{uuid.uuid4().hex}"
-        ranged = df.withColumn(_RANGE, _key_range(key)).hint("rebalance", F.col(_RANGE))
+        ranged = df.withColumn(_RANGE, _range_start(key, starts))
+        if len(starts) > 1:
+            ranged = ranged.hint("rebalance", F.col(_RANGE))
         ranged.write.mode("errorifexists").partitionBy(_RANGE).parquet(path)
         own = {
             n.split("=", 1)[1]: f"{path}/{n}"
             for n in SharedFolder(self.spark, path).names() if n.startswith(f"{_RANGE}=")
         }
-        held = self.folders(name, base)
-        kept = held if isinstance(held, dict) else {}
+        self._schemas |= dict.fromkeys(own.values(), df.schema)
+        kept = {r: f for r, f in old.items() if r not in ranges}
         return kept | own or self.write_table(name, df)
 
+    def write_all_ranges(self, name: str, df: DataFrame, key: str) -> Folders:
+        """Write a whole table in key ranges, not yet published."""
+        return self.write_ranges(name, df, key, {"tables": {}}, {str(_LOWEST)})
+
     def folders(self, name: str, manifest: dict | None = None) -> Folders | None:
         m = manifest if manifest is not None else self.latest()
         if not m:
@@ -126,10 +158,13 @@ class SnapshotStore:
 
         A table that is not stored by ranges is read whole.
         """
-        if isinstance(folders, str):
-            return self.spark.read.parquet(folders)
-        paths = [f for n, f in folders.items() if ranges is None or n in ranges]
-        return self.spark.read.parquet(*paths) if paths else None
+        paths = [folders] if isinstance(folders, str) else [
+            f for n, f in folders.items() if ranges is None or n in ranges
+        ]
+        if not paths:
+            return None
+        known = self._schemas.get(paths[0])
+        return (self.spark.read.schema(known) if known else self.spark.read).parquet(*paths)
 
     def read(self, name: str, manifest: dict | None = None,
              ranges: set[str] | None = None) -> DataFrame | None:

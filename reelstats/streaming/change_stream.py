@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats import schemas
 from reelstats.functions.joins import DEFAULT_BROADCAST_ROWS
 from reelstats.operators.changes import rating_changes
-from reelstats.operators.facts import movie_year_totals, update_year_totals
+from reelstats.operators.facts import year_totals_change
 from reelstats.operators.merge import (
     batch_keys,
     merge_genres,
@@ -30,10 +31,10 @@ from reelstats.operators.merge import (
     merge_ratings,
     with_versions,
 )
-from reelstats.plans.bulk import TOTALS, TOTALS_OF, current_totals, write_insights_from_totals
+from reelstats.plans.refresh import update_insights
 from reelstats.sources.messages import classify_messages, parse_changes
 from reelstats.sources.files import SharedFolder, is_file
-from reelstats.sources.store import Folders, SnapshotStore, touched_ranges, version_name
+from reelstats.sources.store import Folders, SnapshotStore
 from reelstats.sources.tables import DECLARED
 
 DEFAULT_TRIGGER_SECONDS = 20
@@ -139,11 +140,11 @@ def target_counts(events: DataFrame) -> dict[str, int]:
 class BatchMerger:
     """``foreachBatch`` handler: merge films, genres, ratings; refresh; commit.
 
-    Stored tables, rating-year totals and the six insights are published in one
+    Stored tables and the six insights are published in one
     snapshot commit tagged with the batch id; unreadable messages go to an
-    append-only quarantine folder per batch first. The insights are
-    refreshed from per-(film, rating year) totals that each batch updates with
-    only the ratings it replaced instead of recomputed from all ratings. Films
+    append-only quarantine folder per batch first. Of the insights, only
+    the films and groups that the batch touched are worked out again
+    (:func:`reelstats.plans.refresh.update_insights`). Films
     and ratings are stored by ranges of their ids; a batch reads and writes only
     the ranges that its events fall into.
 
@@ -169,9 +170,8 @@ class BatchMerger:
             return None
         if batch.isEmpty():
             return None
-        spark = batch.sparkSession
         staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        events = None
+        events = change = None
         written: dict[str, Folders] = {}
         marks = {self.stream_key: batch_id}
         try:
@@ -182,61 +182,65 @@ class BatchMerger:
             events = distinct_events(parsed).persist(StorageLevel.MEMORY_AND_DISK)
             counts = target_counts(events)
             small = {t: n <= DEFAULT_BROADCAST_ROWS for t, n in counts.items()}
-            quarantine_batch(store, self.stream_key, batch_id, rejects)
-            films_change = counts[schemas.TARGET_MOVIES] + counts[schemas.TARGET_GENRE] > 0
-            ratings_change = counts[schemas.TARGET_RATINGS] > 0
-            totals = current_totals(store, base)
-            totals_change = ratings_change or totals is None
-            if totals is None:
-                totals = movie_year_totals(self._stored("ratings", base))
-            if films_change:
-                fresh = events
-                if counts[schemas.TARGET_GENRE]:
-                    fresh, written[GENRE_EVENTS] = self._new_genre_events(base, events)
-                film_events = events.where(
+            # Three independent steps over the cached messages and events: submit them together.
+            with ThreadPoolExecutor(max_workers=3) as pool:
+                aside = pool.submit(quarantine_batch, store, self.stream_key, batch_id, rejects)
+                films = pool.submit(self._merge_films, base, events, counts, small)
+                ratings = pool.submit(self._merge_ratings, base, events, counts, small)
+                written |= films.result()
+                merged, replaced, added = ratings.result()
+                aside.result()
+            if merged:
+                written["ratings"] = merged
+                change = year_totals_change(replaced, added).persist(StorageLevel.MEMORY_AND_DISK)
+            if written:
+                touched = events.where(
                     F.col("target").isin(schemas.TARGET_MOVIES, schemas.TARGET_GENRE)
                 ).select(F.col("key_value").alias("movie_id"))
-                movies = self._stored("movies", base, touched_ranges(film_events, "movie_id"))
-                written["movies"] = store.write_ranges(
-                    "movies",
-                    merge_genres(
-                        merge_movies(movies, events, small[schemas.TARGET_MOVIES]),
-                        fresh, small[schemas.TARGET_GENRE],
-                    ),
-                    "movie_id", base,
-                )
-            if ratings_change:
-                keys = rating_changes(events).select("rating_id").distinct()
-                ranges = touched_ranges(keys, "rating_id")
-                ratings = self._stored("ratings", base, ranges)
-                written["ratings"] = store.write_ranges(
-                    "ratings", merge_ratings(ratings, events, small[schemas.TARGET_RATINGS]),
-                    "rating_id", base,
-                )
-                # Only the ratings this batch touched change the totals.
-                touched = batch_keys(keys, small[schemas.TARGET_RATINGS])
-                after = store.open(written["ratings"], ranges)
-                totals = update_year_totals(
-                    totals,
-                    ratings.join(touched, "rating_id", "left_semi"),
-                    after.join(touched, "rating_id", "left_semi"),
-                )
-            if totals_change:
-                written[TOTALS] = store.write_table(TOTALS, totals)
-                marks[TOTALS_OF] = version_name(
-                    written.get("ratings") or store.folders("ratings", base)
+                insights, belong = update_insights(
+                    store, base, written, touched, change, self.more_than
                 )
+                return written | insights, marks | belong
+            return written, marks
         finally:
-            staged.unpersist()
-            if events is not None:
-                events.unpersist()
-        if written:
-            now = {"tables": base["tables"] | written}
-            movies = self._stored("movies", now)
-            written.update(write_insights_from_totals(
-                store, movies, store.read(TOTALS, manifest=now), self.more_than
-            ))
-        return written, marks
+            for df in (staged, events, change):
+                if df is not None:
+                    df.unpersist()
+
+    def _merge_films(self, base: dict, events: DataFrame, counts: dict[str, int],
+                     small: dict[str, bool]) -> dict[str, Folders]:
+        """Write the films that the batch changes, and the genre events merged by now."""
+        store, written = self.store, {}
+        if not counts[schemas.TARGET_MOVIES] + counts[schemas.TARGET_GENRE]:
+            return written
+        fresh = events
+        if counts[schemas.TARGET_GENRE]:
+            fresh, written[GENRE_EVENTS] = self._new_genre_events(base, events)
+        keys = events.where(
+            F.col("target").isin(schemas.TARGET_MOVIES, schemas.TARGET_GENRE)
+        ).select(F.col("key_value").alias("movie_id"))
+        ranges = store.touched_ranges("movies", keys, "movie_id", base)
+        movies = merge_movies(self._stored("movies", base, ranges), events, small[schemas.TARGET_MOVIES])
+        movies = merge_genres(movies, fresh, small[schemas.TARGET_GENRE])
+        written["movies"] = store.write_ranges("movies", movies, "movie_id", base, ranges)
+        return written
+
+    def _merge_ratings(self, base: dict, events: DataFrame, counts: dict[str, int],
+                       small: dict[str, bool]) -> tuple[Folders | None, DataFrame | None, DataFrame | None]:
+        """Write the ratings that the batch changes; also returns their old and their new rows."""
+        store = self.store
+        if not counts[schemas.TARGET_RATINGS]:
+            return None, None, None
+        keys = rating_changes(events).select("rating_id").distinct()
+        ranges = store.touched_ranges("ratings", keys, "rating_id", base)
+        ratings = self._stored("ratings", base, ranges)
+        merged = merge_ratings(ratings, events, small[schemas.TARGET_RATINGS])
+        written = store.write_ranges("ratings", merged, "rating_id", base, ranges)
+        now = {"tables": {"ratings": written}}
+        after = store.read("ratings", now, store.touched_ranges("ratings", keys, "rating_id", now))
+        touched = batch_keys(keys, small[schemas.TARGET_RATINGS])
+        return (written, ratings.join(touched, "rating_id", "left_semi"),
+                after.join(touched, "rating_id", "left_semi"))
 
     def _stored(self, name: str, manifest: dict, ranges: set[str] | None = None) -> DataFrame:
         """A stored table with its event ids; an empty one where nothing is stored yet."""
@@ -248,11 +252,12 @@ class BatchMerger:
     def _new_genre_events(self, base: dict, events: DataFrame) -> tuple[DataFrame, Folders]:
         """Events without the genre events merged before, and the ids of all merged by now."""
         ids = events.where(F.col("target") == schemas.TARGET_GENRE).select("id")
-        seen = self.store.read(GENRE_EVENTS, manifest=base, ranges=touched_ranges(ids, "id"))
+        ranges = self.store.touched_ranges(GENRE_EVENTS, ids, "id", base)
+        seen = self.store.read(GENRE_EVENTS, manifest=base, ranges=ranges)
         if seen is not None:
             events = events.join(seen, "id", "left_anti")
             ids = seen.unionByName(ids).distinct()
-        return events, self.store.write_ranges(GENRE_EVENTS, ids, "id", base)
+        return events, self.store.write_ranges(GENRE_EVENTS, ids, "id", base, ranges)
 
 
 def stream_key(spark: SparkSession, checkpoint: str) -> str:

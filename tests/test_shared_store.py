@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,21 +82,76 @@ def test_a_new_checkpoint_at_an_old_path_loses_nothing(spark, scratch):
     assert {r.movie_id for r in store.read("movies").collect()} == {1, 2}
 
 
+def rows_of(df):
+    return sorted(map(str, df.collect()))
+
+
+def assert_insights_are_current(store):
+    """Every stored insight equals one worked out from the whole stored tables."""
+    for name, df in ins.compute_insights(store.read("movies"), store.read("ratings")).items():
+        assert rows_of(df) == rows_of(store.read(name).select(*df.columns)), name
+
+
 def test_a_batch_rewrites_only_the_key_ranges_it_touches(spark, scratch, monkeypatch):
-    monkeypatch.setattr(store_module, "RANGE_KEYS", 100)
+    monkeypatch.setattr(store_module, "RANGE_ROWS", 50)
+    rng = random.Random(3)
+    ids = [rng.randrange(-(2**63), 2**63) for _ in range(600)]  # spread over all 64 bits
     store = bulk.new_store(spark, scratch)
-    bulk.bulk_ingest(store, lines(spark, (1, 1, 5), (1, 150, 6), (2, 250, 7)))
+    bulk.bulk_ingest(store, lines(spark, *[(i % 90, r, i % 10) for i, r in enumerate(ids)]))
     before = store.latest()["tables"]["ratings"]
-    assert set(before) == {"0", "1", "2"}
+    assert 8 <= len(before) <= 12
+    sizes = [spark.read.parquet(folder).count() for folder in before.values()]
+    assert sum(sizes) == 600 and max(sizes) < 100
     merger = cs.BatchMerger(store, "stream:test")
-    merger(messages(spark, (1, "MOVIE_RATINGS", "I", 150, "1,2,1400000000"),
-                    (2, "MOVIE_RATINGS", "I", 399, "1,3,1400000000")), 0)
+    merger(messages(spark, (1, "MOVIE_RATINGS", "I", ids[0], "1,2,1400000000"),
+                    (2, "MOVIE_RATINGS", "I", ids[0] + 1, "1,3,1400000000")), 0)
     after = store.latest()["tables"]["ratings"]
-    assert {n for n in after if after[n] != before.get(n)} == {"1", "3"}
-    assert scores(store) == {1: 5, 150: 2, 250: 7, 399: 3}
-    full = ins.compute_insights(store.read("movies"), store.read("ratings"))
-    for name, df in full.items():
-        assert sorted(map(str, df.collect())) == sorted(map(str, store.read(name).collect())), name
+    assert set(after) == set(before) and sum(after[n] != before[n] for n in after) <= 2
+    assert scores(store) == {r: i % 10 for i, r in enumerate(ids)} | {ids[0]: 2, ids[0] + 1: 3}
+    assert_insights_are_current(store)
+
+
+def test_a_range_that_has_outgrown_its_size_is_cut_and_an_empty_one_goes(spark, scratch, monkeypatch):
+    store = bulk.new_store(spark, scratch)
+    bulk.bulk_ingest(store, lines(spark, *[(1, r, 5) for r in range(300)]))
+    assert len(store.latest()["tables"]["ratings"]) == 1
+    monkeypatch.setattr(store_module, "RANGE_ROWS", 100)
+    monkeypatch.setattr(store_module, "RANGE_BYTES", 1)
+    bulk.bulk_ingest(store, lines(spark, (1, 300, 6)))
+    held = store.latest()["tables"]["ratings"]
+    assert len(held) == 3
+    monkeypatch.undo()
+    base = store.latest()
+    keys = spark.range(100, 200).withColumnRenamed("id", "rating_id")
+    ranges = store.touched_ranges("ratings", keys, "rating_id", base)
+    left = store.read("ratings", base, ranges).join(keys, "rating_id", "left_anti")
+    store.commit({"ratings": store.write_ranges("ratings", left, "rating_id", base, ranges)}, base=base)
+    assert sorted(scores(store)) == [*range(100), *range(200, 301)]
+
+
+def test_insights_follow_every_batch_and_load(spark, scratch):
+    """Films move between groups, groups vanish, ratings change film, another job writes in between."""
+    store = bulk.new_store(spark, scratch)
+    bulk.bulk_ingest(store, lines(spark, *[(m, 10 * m + i, i) for m in range(1, 5) for i in range(7)]))
+    assert_insights_are_current(store)
+    merger = cs.BatchMerger(store, "stream:test")
+    batches = [
+        [(1, "MOVIES", "I", 1, "Renamed,1987"), (2, "MOVIE_GENRE", "I", 1, "Crime"), (3, "MOVIE_GENRE", "I", 77, "Crime")],
+        [(4, "MOVIE_RATINGS", "I", 10, "2,9,1500000000"), (5, "MOVIE_RATINGS", "I", 999, "77,4,0")],
+        [(6, "MOVIE_RATINGS", "I", r, "88,1,1400000000") for r in range(20, 27)],
+        [(7, "MOVIES", "I", 88, "Late film,n/a"), (8, "MOVIE_RATINGS", "I", 999, "88,x,0")],
+    ]
+    untouched = store.latest()["tables"]
+    for n, batch in enumerate(batches):
+        merger(messages(spark, *batch), n)
+        assert_insights_are_current(store)
+    assert store.latest()["tables"] != untouched
+    merged = merge_ratings(store.read("ratings"), events(spark, (9, "MOVIE_RATINGS", "I", 30, "1,1,1400000000")))
+    store.commit({"ratings": store.write_table("ratings", merged)})  # a job that leaves the insights as they were
+    merger(messages(spark, (10, "MOVIE_RATINGS", "I", 31, "1,1,1400000000")), len(batches))
+    assert_insights_are_current(store)
+    bulk.bulk_ingest(store, lines(spark, (1, 10, 3), (5, 11, 4)))
+    assert_insights_are_current(store)
 
 
 def _after_reload(spark, folder):

@@ -7,7 +7,8 @@ possible correspond. A text node whose text stays the same over the host's pages
 belongs to the template; one whose text varies is a slot. Slots in page regions
 for menus, adverts, comments and the like, told by tag or class name, and slots
 that hold links only are left out. The rest is the page's content. Class names say
-nothing about what is in an article or around one.
+nothing about what is in an article or around one, and what an ``article`` element
+holds is content even where it is the same on all pages.
 
 Pages with the same article count once when texts are compared, whatever their
 adverts and footers say, so copies of an article don't turn it into template.
@@ -30,8 +31,10 @@ from reelstats.llm.url_filter import split_url
 GROUP_PAGES = 1000
 GROUP_CHARS = 8 << 20
 #: A text on this share of at least so many different pages is template.
-_CONSTANT_SHARE, _CONSTANT_PAGES = 0.6, 4
+_CONSTANT_SHARE, _CONSTANT_PAGES = 0.6, 2
 _MOST_DEPTH = 60
+#: Where two elements have more pairs of children than this, each child is matched with one of the next few.
+_MOST_CELLS, _NEAR = 1 << 20, 32
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>""", re.S
@@ -88,24 +91,54 @@ class Shapes:
             self.nodes.append(1 + sum(self.nodes[b] for b in below))
         return known
 
-    def _table(self, a: tuple, b: tuple) -> list[list[int]]:
-        """Best matches of each first few children of a with each first few of b."""
-        rows = [[0] * len(b)]
-        for x in a[1:]:
+    def _pairs(self, a: tuple, b: tuple) -> list[tuple[int, int]]:
+        """Places of the children of a and b that correspond in their best match."""
+        start, end_a, end_b = 1, len(a), len(b)
+        # Equal children at both ends correspond in some best match.
+        while start < min(end_a, end_b) and a[start] == b[start]:
+            start += 1
+        while start < min(end_a, end_b) and a[end_a - 1] == b[end_b - 1]:
+            end_a, end_b = end_a - 1, end_b - 1
+        pairs = [(i, i) for i in range(1, start)] + [(end_a + i, end_b + i) for i in range(len(a) - end_a)]
+        if (end_a - start) * (end_b - start) > _MOST_CELLS:
+            return pairs + self._next_pairs(a, b, start, end_a, end_b)
+        rows = [[0] * (end_b - start + 1)]
+        for x in a[start:end_a]:
             last, row = rows[-1], [0]
-            for j, y in enumerate(b[1:]):
+            for j, y in enumerate(b[start:end_b]):
                 row.append(max(last[j + 1], row[j], last[j] + self.match(x, y)))
             rows.append(row)
-        return rows
+        i, j = end_a - start, end_b - start
+        while i and j:
+            if rows[i][j] == rows[i - 1][j]:
+                i -= 1
+            elif rows[i][j] == rows[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs.append((start + i, start + j))
+        return pairs
+
+    def _next_pairs(self, a: tuple, b: tuple, start: int, end_a: int, end_b: int) -> list[tuple[int, int]]:
+        """For very many children: each of a with the next of b that has its shape, or else its tag."""
+        pairs, at = [], start
+        for i in range(start, end_a):
+            near = range(at, min(at + _NEAR, end_b))
+            found = next((j for j in near if a[i] == b[j]), None)
+            if found is None:
+                found = next((j for j in near if self.parts[a[i]][0] == self.parts[b[j]][0]), None)
+            if found is not None:
+                pairs.append((i, found))
+                at = found + 1
+        return pairs
 
     def match(self, a: int, b: int) -> int:
         """Simple tree matching: the most nodes of two trees that correspond."""
+        if a == b:
+            return self.nodes[a]
         if (known := self.matches.get((a, b))) is None:
             x, y = self.parts[a], self.parts[b]
-            if a == b:
-                known = self.nodes[a]
-            else:
-                known = 1 + self._table(x, y)[-1][-1] if x[0] == y[0] else 0
+            known = 1 + sum(self.match(x[i], y[j]) for i, j in self._pairs(x, y)) if x[0] == y[0] else 0
             self.matches[a, b] = known
         return known
 
@@ -125,15 +158,7 @@ class Shapes:
             if a == b:
                 waiting.extend((p, p, s, t) for p, s, t in zip(x[1:], *starts))
                 continue
-            rows, i, j = self._table(x, y), len(x) - 1, len(y) - 1
-            while i and j:
-                if rows[i][j] == rows[i - 1][j]:
-                    i -= 1
-                elif rows[i][j] == rows[i][j - 1]:
-                    j -= 1
-                else:
-                    i, j = i - 1, j - 1
-                    waiting.append((x[i + 1], y[j + 1], starts[0][i], starts[1][j]))
+            waiting.extend((x[i], y[j], starts[0][i - 1], starts[1][j - 1]) for i, j in self._pairs(x, y))
         return found
 
 
@@ -142,15 +167,16 @@ class Page:
 
     def __init__(self, source: str, shapes: Shapes) -> None:
         self.texts: dict[int, tuple[str, bool, bool]] = {}  # node -> text, in a region to leave out, links only
-        self.in_article: set[int] = set()  # text nodes
+        self.in_article: set[int] = set()  # text nodes in an article or the main part
+        self.told: set[int] = set()  # those in an article element, which need no comparison
         by_name: dict[int, int] = {}  # text -> the innermost element around it whose name says to leave it out
         outer: dict[int, int] = {}  # such an element -> the next one around it, or 0
         around: set[int] = set()  # such elements that hold an article
         count, linked, plain = 1, 0, False
         pieces: list[str] = []
-        # Open elements: tag, shapes of what is in them, whether they are left out, whether in an article,
-        # and the innermost element there that is left out by name, or 0.
-        stack: list[tuple[str, list[int], bool, bool, int]] = [("", [], False, False, 0)]
+        # Open elements: tag, shapes of what is in them, whether they are left out, whether in an article (2)
+        # or the main part (1), and the innermost element there that is left out by name, or 0.
+        stack: list[tuple[str, list[int], bool, int, int]] = [("", [], False, 0, 0)]
         # The hidden element that the place is in, and how many elements of each tag are open from there.
         skip, inside = "", Counter()
 
@@ -162,6 +188,8 @@ class Page:
                 self.texts[count] = text, stack[-1][2], not plain
                 if stack[-1][3]:
                     self.in_article.add(count)
+                if stack[-1][3] > 1:
+                    self.told.add(count)
                 if stack[-1][4]:
                     by_name[count] = stack[-1][4]
                 stack[-1][1].append(text_shape)
@@ -246,7 +274,7 @@ class Page:
                 while named and named not in around:
                     around.add(named)
                     named = outer[named]
-                article, named = True, 0
+                article, named = max(article, 1 + (tag == "article")), 0
             elif not article and token[3] and tag not in ("html", "body"):
                 names = (name for found in _NAMES.findall(token[3]) for value in found for name in value.split())
                 if any(map(_CHROME_NAMES.fullmatch, names)):
@@ -321,7 +349,7 @@ class Wrapper:
             if left_out:
                 continue
             texts = self.common.get(to.get(node, -1))
-            if texts:
+            if texts and node not in page.told:
                 total = texts.total()
                 same = texts[hash(text)]
                 if total >= _CONSTANT_PAGES and same >= _CONSTANT_SHARE * total:

@@ -269,6 +269,52 @@ def plain_texts(sources):
     return [wrapper.content(p) for p in parsed]
 
 
+def test_headings_and_links_in_an_article_stay():
+    body = "<h2>Summary</h2><p>Text {0}</p><ul><li><a href=/1>Link 1</a></li></ul><h2>Sources</h2>"
+    texts = plain_texts([page(i, body.format(i)) for i in range(6)])
+    assert texts == [f"Story {i}\nSummary\nText {i}\nLink 1\nSources" for i in range(6)]
+
+
+@pytest.mark.parametrize("pages", [2, 3, 9])
+def test_template_goes_from_two_pages_on(pages):
+    sources = [f"<div>Our shop is open</div><div><h1>Story {i}</h1><p>Text {i}</p></div><p>All rights reserved</p>" for i in range(pages)]
+    assert plain_texts(sources) == [f"Story {i}\nText {i}" for i in range(pages)]
+
+
+def test_pages_with_very_many_blocks():
+    plain = ["".join(f"<p>{i} {n}</p>" for n in range(20_000 + i)) for i in range(2)]
+    assert [t.count("\n") for t in plain_texts(plain)] == [19_999, 20_000]
+    # No two neighbours alike, and no equal ends.
+    mixed = ["".join("<ul>" + f"<li>{i} {n}</li>" * (1 + n * (i + 3) % 7) + "</ul>" for n in range(3000)) for i in range(2)]
+    assert [t.count("\n") + 1 for t in plain_texts(mixed)] == [sum(1 + n * (i + 3) % 7 for n in range(3000)) for i in range(2)]
+
+
+def slow_match(a, b):
+    """Most corresponding nodes of two trees given as (tag, children)."""
+    if a[0] != b[0]:
+        return 0
+    best = defaultdict(int)
+    for i, x in enumerate(a[1]):
+        for j, y in enumerate(b[1]):
+            best[i, j] = max(best[i - 1, j], best[i, j - 1], best[i - 1, j - 1] + slow_match(x, y))
+    return 1 + best[len(a[1]) - 1, len(b[1]) - 1]
+
+
+def test_tree_matching_equals_brute_force():
+    rng = np.random.default_rng(8)
+
+    def tree(depth):
+        return "pqr"[rng.integers(3)], [tree(depth - 1) for _ in range(rng.integers(5) if depth else 0)]
+
+    def number(t):
+        return shapes.of(t[0], [number(x) for x in t[1]])
+
+    for _ in range(300):
+        shapes = wrappers.Shapes()
+        a, b = ("p", tree(3)[1]), ("p", tree(3)[1])
+        assert shapes.match(number(a), number(b)) == slow_match(a, b) == len(shapes.align(number(a), number(b)))
+
+
 # Made up for the tests: markup with missing closing tags.
 @pytest.mark.parametrize(
     "hidden",

@@ -94,7 +94,10 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Components are turned into whole numbers, so that equal scores are equal.
     """
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
+    def floor(x: Column) -> Column:  # from 2**53 on, doubles are whole, and F.floor ends at the range of a long
+        return F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)
+
+    whole = F.transform("embedding", lambda x: floor(x.cast("double") * 64))
     rows = _table(spark, tables_dir, "embeddings").filter(retrieval.usable("embedding"))
     vectors = rows.select("vec_id", whole.alias("embedding"))
     return retrieval.top_k(vectors, vectors.filter("vec_id % 20 = 0"), 20)

@@ -30,8 +30,9 @@ _QUERIES = 512
 #: Cosine from which single coordinates tell enough to be looked at first.
 _COORDINATE_COSINE = 0.6
 _FOCUS = 4
-#: Sums of products are exact in doubles while no vector's squares add up to more.
-_MOST_SQUARES = float(1 << 52)
+#: Sums of products are exact in doubles while the product of two vectors' lengths is no greater.
+_EXACT = float(1 << 52)
+_LARGEST = (1 << 63) - 1
 
 
 def usable(vector: str) -> str:
@@ -58,10 +59,25 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
+def exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers as 64-bit integers; greater ones count as the largest such."""
+    scores = vectors @ query
+    with np.errstate(over="ignore"):
+        long = np.nonzero(~(np.sqrt((vectors**2).sum(1)) * np.sqrt(query @ query) <= _EXACT))[0]
+    if not len(long):
+        return scores.astype(np.int64)
+    scores[long] = 0
+    found, own = scores.astype(np.int64), [int(x) for x in query]
+    for i in long:
+        total = sum(int(x) * y for x, y in zip(vectors[i], own))
+        found[i] = max(-_LARGEST, min(_LARGEST, total))
+    return found
+
+
 def search_bucket(
     query_ids: np.ndarray, queries: np.ndarray, needed: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """For each query, the places of its best matches in a bucket that reach the score it needs."""
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each query, the places and scores of its best matches in a bucket that reach the score it needs."""
     squares = (vectors**2).sum(1)
     norms = np.sqrt(squares)
     order = np.argsort(-norms, kind="stable")
@@ -79,19 +95,21 @@ def search_bucket(
             part = vectors[:, focus]
             rest = np.sqrt(np.maximum(squares - (part**2).sum(1), 0)) * np.sqrt(max(own_squares - (query[focus] ** 2).sum(), 0))
             may = np.nonzero((part @ query[focus] + rest) * (1 + 1e-9) + 1e-6 >= needed[i])[0]
-            scores = vectors[may] @ query
+            scores = exact_scores(vectors[may], query)
         elif needed[i] > 0:
             may = order[: np.searchsorted(-longest_first * own * (1 + 1e-9), -needed[i], "right")]
-            scores = vectors[may] @ query
+            scores = exact_scores(vectors[may], query)
+        elif reach > _EXACT:
+            may, scores = np.arange(len(ids)), exact_scores(vectors, query)
         else:
             if products is None:
                 products = vectors @ queries.T
-            may, scores = np.arange(len(ids)), products[:, i]
+            may, scores = np.arange(len(ids)), products[:, i].astype(np.int64)
         fits = (scores >= needed[i]) & (ids[may] != query_ids[i])
         may, scores = may[fits], scores[fits]
         best = _best(ids[may], scores, k)
         if len(best):
-            yield i, may[best]
+            yield i, may[best], scores[best]
 
 
 def _blocks(limit: int, width: int):
@@ -141,7 +159,7 @@ def _first_needs(block: tuple[bytes, bytes], width: int, k: int):
             found = np.full(batch.num_rows, -np.inf)
             own = batch.column(0).to_numpy()
             for i, query in enumerate(_matrix(batch.column(1), width)):
-                scores = (vectors @ query)[ids != own[i]]
+                scores = exact_scores(vectors, query)[ids != own[i]]
                 if len(scores) >= k:
                     found[i] = np.partition(scores, -k)[-k]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found)], ["id", "v", "needed"])
@@ -158,8 +176,7 @@ def _verified(width: int, k: int):
                 query_ids, queries = _unpacked(row["query_ids"], row["queries"], width)
                 ids, vectors = _unpacked(row["ids"], row["vectors"], width)
                 needed = np.frombuffer(row["needed"], "<f8")
-                for i, at in search_bucket(query_ids, queries, needed, ids, vectors, k):
-                    scores = (vectors[at] @ queries[i]).astype(np.int64)
+                for i, at, scores in search_bucket(query_ids, queries, needed, ids, vectors, k):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(at), query_ids[i])), pa.array(ids[at]), pa.array(scores)],
                         ["query_id", "id", "score"],
@@ -176,7 +193,7 @@ def top_k(
     Both tables have an id and a vector of whole numbers. A row with the query's own
     id is no match for it. Unusable vectors (see :func:`usable`) and null ids take no
     part; of two lengths, the shorter vector counts as filled up with zeros.
-    All scores are exact; vectors too long for that (over 2**26) raise a ValueError.
+    All scores are exact; those beyond the range of a long count as its largest or least number.
     Ties go to the smaller id. A query without any candidate gives no rows.
     """
     spark = vectors.sparkSession
@@ -188,12 +205,10 @@ def top_k(
 
     candidates, asked = prepared(vectors), prepared(queries)
     squares = F.expr("aggregate(v, 0D, (a, x) -> a + x * x)")
-    count, width, most = candidates.agg(F.count(F.lit(1)), F.max(F.size("v")), F.max(squares)).first()
-    query_width, query_most = asked.agg(F.max(F.size("v")), F.max(squares)).first()
+    count, width = candidates.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
+    query_width = asked.agg(F.max(F.size("v"))).first()[0]
     if not count or not query_width:
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score long")
-    if max(most, query_most) > _MOST_SQUARES:
-        raise ValueError(f"a vector of length {max(most, query_most) ** 0.5:.4g} is too long for exact scores; the limit is 2**26")
     width = max(width, query_width)
     block = "longest double, least double, ids binary, needed binary, vectors binary"
     buckets = (
@@ -207,7 +222,8 @@ def top_k(
     needs = asked.mapInArrow(
         _first_needs((bytes(longest["ids"]), bytes(longest["vectors"])), width, k), "id long, v array<double>, needed double"
     )
-    asking = needs.mapInArrow(_blocks(_QUERIES, width), block).select(
+    # Queries of similar length share a block, so that a needy one doesn't take short ones along.
+    asking = needs.sortWithinPartitions(squares).mapInArrow(_blocks(_QUERIES, width), block).select(
         "least", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), "needed"
     )
     # Blocks of the stated queries meet the buckets long enough for one of them.

@@ -224,9 +224,14 @@ def test_top_k_of_long_vectors_is_exact(text_spark):
     table = text_spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = [(r.vec_id, r.score) for r in retrieval.top_k(table, table.filter("vec_id = 0"), 3).sort("rank").collect()]
     assert got == [(i, int(large) * int(v[0]) + int(v[1])) for i, v in rows[1:]]
-    longer = text_spark.createDataFrame([(4, [1e9])], table.schema)
-    with pytest.raises(ValueError, match="too long"):
-        retrieval.top_k(table.union(longer), table, 3)
+    # Two vectors of any length: exact where a long holds the score, else its ends.
+    longer = text_spark.createDataFrame([(4, [1e12, 7.0]), (5, [-1e200, 1.0]), (6, [3e9, 3.0]), (7, [3e200, 0.0])], table.schema)
+    found = {(r.query_id, r.vec_id): r.score for r in retrieval.top_k(table.union(longer), table.union(longer), 8).collect()}
+    vectors = {r.vec_id: [int(x) for x in r.embedding] for r in table.union(longer).collect()}
+    end = 2**63 - 1
+    assert found == {
+        (a, b): max(-end, min(end, sum(x * y for x, y in zip(vectors[a], vectors[b])))) for a in vectors for b in vectors if a != b
+    }
 
 
 def test_toxicity_on_texts_kept_from_training():

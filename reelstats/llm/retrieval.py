@@ -59,9 +59,14 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
-def exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products of whole numbers as 64-bit integers; greater ones count as the largest such."""
+def exact_scores(vectors: np.ndarray, query: np.ndarray, reach: float) -> np.ndarray:
+    """Inner products of whole numbers; those beyond 64-bit integers count as the largest such.
+
+    ``reach`` is at least the length of the query times that of any of the vectors.
+    """
     scores = vectors @ query
+    if reach <= _EXACT:
+        return scores
     with np.errstate(over="ignore"):
         long = np.nonzero(~(np.sqrt((vectors**2).sum(1)) * np.sqrt(query @ query) <= _EXACT))[0]
     if not len(long):
@@ -95,21 +100,21 @@ def search_bucket(
             part = vectors[:, focus]
             rest = np.sqrt(np.maximum(squares - (part**2).sum(1), 0)) * np.sqrt(max(own_squares - (query[focus] ** 2).sum(), 0))
             may = np.nonzero((part @ query[focus] + rest) * (1 + 1e-9) + 1e-6 >= needed[i])[0]
-            scores = exact_scores(vectors[may], query)
+            scores = exact_scores(vectors[may], query, reach)
         elif needed[i] > 0:
             may = order[: np.searchsorted(-longest_first * own * (1 + 1e-9), -needed[i], "right")]
-            scores = exact_scores(vectors[may], query)
+            scores = exact_scores(vectors[may], query, reach)
         elif reach > _EXACT:
-            may, scores = np.arange(len(ids)), exact_scores(vectors, query)
+            may, scores = np.arange(len(ids)), exact_scores(vectors, query, reach)
         else:
             if products is None:
                 products = vectors @ queries.T
-            may, scores = np.arange(len(ids)), products[:, i].astype(np.int64)
+            may, scores = np.arange(len(ids)), products[:, i]
         fits = (scores >= needed[i]) & (ids[may] != query_ids[i])
         may, scores = may[fits], scores[fits]
         best = _best(ids[may], scores, k)
         if len(best):
-            yield i, may[best], scores[best]
+            yield i, may[best], scores[best].astype(np.int64)
 
 
 def _blocks(limit: int, width: int):
@@ -155,11 +160,12 @@ def _first_needs(block: tuple[bytes, bytes], width: int, k: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, vectors = _unpacked(*block, width)
+        longest = np.sqrt((vectors**2).sum(1).max())
         for batch in batches:
             found = np.full(batch.num_rows, -np.inf)
             own = batch.column(0).to_numpy()
             for i, query in enumerate(_matrix(batch.column(1), width)):
-                scores = exact_scores(vectors, query)[ids != own[i]]
+                scores = exact_scores(vectors, query, longest * np.sqrt(query @ query))[ids != own[i]]
                 if len(scores) >= k:
                     found[i] = np.partition(scores, -k)[-k]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found)], ["id", "v", "needed"])

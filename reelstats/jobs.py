@@ -19,7 +19,7 @@ from reelstats.operators import facts as fa
 from reelstats.operators import insights as ins
 from reelstats.operators import live as lv
 from reelstats.operators import merge as mg
-from reelstats.plans import bulk
+from reelstats.plans import bulk, preview
 from reelstats.session import checkpoint_root, fresh_folder, prepare
 from reelstats.sources import change_log, json_sink
 from reelstats.sources.export_file import encode_export, parse_export_lines
@@ -327,6 +327,11 @@ def bulk_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _rating_columns(store.read("ratings"))
 
 
+def preview_load(spark: SparkSession, folder: str) -> DataFrame:
+    """How loading the export lines would change the stored insights; nothing is written."""
+    return preview.preview_load(*_tables(spark, folder, "movies", "ratings", "export_lines"))
+
+
 def refresh_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute and publish the six insights; one row per insight with its size."""
     prepare(spark)

@@ -19,7 +19,7 @@ from reelstats.operators import facts as fa
 from reelstats.operators import insights as ins
 from reelstats.operators import live as lv
 from reelstats.operators import merge as mg
-from reelstats.plans import bulk, preview
+from reelstats.plans import bulk, chart, preview
 from reelstats.session import checkpoint_root, fresh_folder, prepare
 from reelstats.sources import change_log, json_sink
 from reelstats.sources.export_file import encode_export, parse_export_lines
@@ -374,7 +374,7 @@ def load_from_source(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- change stream, relay and replay ----------------------------------------------------
 
-def _run_stream(spark: SparkSession, folder: str):
+def _run_stream(spark: SparkSession, folder: str, reports=()):
     from reelstats.streaming.change_stream import read_change_stream, run_change_stream
 
     prepare(spark)
@@ -382,7 +382,7 @@ def _run_stream(spark: SparkSession, folder: str):
     store = bulk.new_store(spark, f"{work}/store",
                            table_path(folder, "movies"), table_path(folder, "ratings"))
     messages = read_change_stream(spark, table_path(folder, "change_messages"))
-    query = run_change_stream(messages, store, f"{work}/checkpoint", available_now=True)
+    query = run_change_stream(messages, store, f"{work}/checkpoint", available_now=True, reports=reports)
     query.awaitTermination()
     return store
 
@@ -397,6 +397,11 @@ def stream_changes_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return _rating_columns(_run_stream(spark, folder).read("ratings"))
 
 
+def weekly_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the relayed messages with the weekly chart kept current; returns the ten most rated films of every week."""
+    return chart.read_chart(_run_stream(spark, folder, [chart.update_chart]))
+
+
 def reload_during_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk-load the export on 1 July 2023, between the messages before and after; returns stored movies."""
     from reelstats.streaming.change_stream import read_change_stream, run_change_stream

@@ -28,9 +28,9 @@ GROUPS = "insight_groups"
 BELONG_TO = "insights_belong_to"
 
 
-def _version(tables: dict[str, Folders], more_than: int) -> str:
-    """A short text that tells one state of films and ratings from another."""
-    state = [tables.get("movies"), tables.get("ratings"), more_than]
+def tables_version(tables: dict[str, Folders], parameter: int) -> str:
+    """A short text that tells one state of films and ratings, and a report's parameter, from another."""
+    state = [tables.get("movies"), tables.get("ratings"), parameter]
     return hashlib.sha256(json.dumps(state, sort_keys=True).encode("utf-8")).hexdigest()
 
 
@@ -69,7 +69,7 @@ def write_insights(store: SnapshotStore, tables: dict[str, Folders],
         written = {TOTALS: totals, "best_movies": best} | _write_groups(store, group_totals(films))
     finally:
         films.unpersist()
-    return written, {BELONG_TO: _version(tables, more_than)}
+    return written, {BELONG_TO: tables_version(tables, more_than)}
 
 
 def update_insights(store: SnapshotStore, base: dict, written: dict[str, Folders], films: DataFrame,
@@ -81,7 +81,7 @@ def update_insights(store: SnapshotStore, base: dict, written: dict[str, Folders
     (:func:`reelstats.operators.facts.year_totals_change`). Returns as :func:`write_insights`.
     """
     before, now = base["tables"], base["tables"] | written
-    if store.mark(BELONG_TO, base) != _version(before, more_than):
+    if store.mark(BELONG_TO, base) != tables_version(before, more_than):
         return write_insights(store, now, more_than)
     if change is not None:
         films = films.select("movie_id").unionByName(change.select("movie_id"))
@@ -115,4 +115,4 @@ def update_insights(store: SnapshotStore, base: dict, written: dict[str, Folders
         films.unpersist()
         if moved is not None:
             moved.unpersist()
-    return result, {BELONG_TO: _version(now, more_than)}
+    return result, {BELONG_TO: tables_version(now, more_than)}

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -153,8 +154,12 @@ class BatchMerger:
     bulk load replaced a film's genres then has no effect.
     """
 
-    def __init__(self, store: SnapshotStore, stream_key: str, more_than: int = 5):
+    def __init__(self, store: SnapshotStore, stream_key: str, more_than: int = 5,
+                 reports: Sequence[Callable] = ()):
+        """``reports`` keep further tables current in the same commit, as
+        :func:`reelstats.plans.chart.update_chart` does."""
         self.store = store
+        self.reports = reports
         self.stream_key = stream_key
         self.more_than = more_than
 
@@ -200,7 +205,12 @@ class BatchMerger:
                 insights, belong = update_insights(
                     store, base, written, touched, change, self.more_than
                 )
-                return written | insights, marks | belong
+                marks |= belong
+                for report in self.reports:
+                    tables, belong = report(store, base, written, touched, replaced, added)
+                    insights |= tables
+                    marks |= belong
+                return written | insights, marks
             return written, marks
         finally:
             for df in (staged, events, change):
@@ -319,15 +329,17 @@ def read_quarantine(store: SnapshotStore, checkpoint: str) -> DataFrame:
 
 def run_change_stream(messages: DataFrame, store: SnapshotStore, checkpoint: str,
                         available_now: bool = True,
-                        trigger_seconds: int = DEFAULT_TRIGGER_SECONDS) -> StreamingQuery:
+                        trigger_seconds: int = DEFAULT_TRIGGER_SECONDS,
+                        reports: Sequence[Callable] = ()) -> StreamingQuery:
     """Start merging a message stream into ``store``.
 
     ``available_now`` drains all available input and stops; otherwise a batch
-    runs every ``trigger_seconds``.
+    runs every ``trigger_seconds``. ``reports`` are tables to keep current beside
+    the insights (see :class:`BatchMerger`).
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        BatchMerger(store, stream_key(store.spark, checkpoint))(batch, batch_id)
+        BatchMerger(store, stream_key(store.spark, checkpoint), reports=reports)(batch, batch_id)
 
     writer = messages.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:

@@ -1,14 +1,15 @@
-"""Previews of a load, and a store that follows corrections and deletions in its source."""
+"""Previews of a load, corrections and deletions in the source, and the weekly chart."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelstats import jobs, schemas
 from reelstats.operators import insights as ins
-from reelstats.plans import bulk
+from reelstats.plans import bulk, chart
 from reelstats.plans.preview import preview_load
 from reelstats.plans.sync import sync_source
 from reelstats.sources.tables import read_source, read_table
+from reelstats.streaming import change_stream as cs
 
 
 def values(store):
@@ -70,3 +71,28 @@ def test_a_synced_store_equals_a_first_load_of_the_edited_source(spark, data_roo
     assert sync_source(store, edited, scratch).collect() == [] and len(store.manifests()) == commits
     assert sync_source(store, src, scratch).where("change = 'added'").count() > 0
     assert stored_rows(store) == before
+
+
+def test_the_weekly_chart_follows_every_batch(spark, scratch):
+    store = bulk.new_store(spark, scratch)
+    merger = cs.BatchMerger(store, "stream:test", reports=[lambda *a: chart.update_chart(*a, n=2)])
+    week, sunday = 7 * 86400, 3 * 86400 + 86399  # 1970 began on a Thursday
+    batches = [
+        [("MOVIES", 1, "One,2001"), ("MOVIES", 2, "Two,2002"), ("MOVIE_RATINGS", 10, f"1,5,{sunday}"), ("MOVIE_RATINGS", 11, f"2,x,{sunday + 1}")],
+        [("MOVIE_RATINGS", 12, f"3,5,{sunday + week}"), ("MOVIE_RATINGS", 13, f"3,5,{sunday + week}")],  # the film comes later
+        [("MOVIES", 3, "Three,2003"), ("MOVIES", 1, "One again,2001")],
+        [("MOVIE_RATINGS", 10, f"2,5,{sunday + 1}"), ("MOVIE_RATINGS", 14, f"1,5,{sunday + 1}")],  # one changes film and week
+    ]
+    number = 0
+    for batch_id, batch in enumerate(batches):
+        events = []
+        for target, key, payload in batch:
+            number += 1
+            events.append((f'"{number}"|"{target}"|"I"|"{key}"|"{payload}"',))
+        messages = spark.createDataFrame(events, "value string").withColumn("arrived_at", F.current_timestamp())
+        merger(messages, batch_id)
+        whole = chart.rank_weeks(chart.weekly_counts(store.read("ratings")), store.read("movies"), 2)
+        got = store.read(chart.CHART)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+    found = [(str(r.week), r.position, r.title, r.num_ratings) for r in chart.read_chart(store).sort("week", "position").collect()]
+    assert found == [("1970-01-05", 1, "Two", 2), ("1970-01-05", 2, "Three", 2)]

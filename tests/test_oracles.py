@@ -5,7 +5,7 @@ import pytest
 
 from reelstats import jobs
 from reelstats.operators import changes, denormalize, extract, facts, insights, live, merge
-from reelstats.plans import bulk
+from reelstats.plans import bulk, chart
 from reelstats.sources import change_log, export_file, messages
 from reelstats.streaming import change_stream, relay
 from tests.compare import diff, duck, duck_rows, same_rows, spark_rows
@@ -31,6 +31,7 @@ CASES = {
     "rating_facts": (jobs.rating_facts, facts.RATING_FACTS_SQL),
     "movie_rating_stats": (jobs.movie_rating_stats, facts.MOVIE_RATING_STATS_SQL),
     "orphan_ratings": (jobs.orphan_ratings, facts.ORPHAN_RATINGS_SQL),
+    "weekly_chart": (jobs.weekly_chart, chart.WEEKLY_CHART_SQL),
     "movie_year_totals": (jobs.movie_year_totals, facts.MOVIE_YEAR_TOTALS_SQL),
     "unrated_movies": (jobs.unrated_movies, facts.UNRATED_MOVIES_SQL),
     "live_best_movies": (jobs.live_best_movies, live.LIVE_BEST_MOVIES_SQL),

@@ -38,6 +38,8 @@ _SEQ_WIDTH = 12
 RANGE_ROWS, RANGE_BYTES = 10_000_000, 1 << 30
 _MOST_CUTS = 4096
 _RANGE = "key_range"
+#: Tables stored by ranges of their key that read best first by another column.
+_BEST_BY = {"best_movies": "average"}
 _LOWEST = -(2**63)
 # A local file system's rename may replace a file: one commit at a time here.
 _COMMITTING = threading.Lock()
@@ -170,7 +172,10 @@ class SnapshotStore:
              ranges: set[str] | None = None) -> DataFrame | None:
         """A stored table, or those of its key ranges; None if nothing of it is stored."""
         folders = self.folders(name, manifest)
-        return None if folders is None else self.open(folders, ranges)
+        found = None if folders is None else self.open(folders, ranges)
+        if found is None or ranges is not None or name not in _BEST_BY:
+            return found
+        return found.orderBy(F.desc_nulls_last(_BEST_BY[name]))
 
     def mark(self, key: str, manifest: dict | None = None):
         """Value of a progress mark (for example a stream's last batch), or None."""

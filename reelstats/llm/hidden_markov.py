@@ -8,8 +8,10 @@ Documents are stored in blocks, each with a list of its distinct words. Word
 counts and their way back to the documents need a row per block and distinct
 word, never one per token. Baum-Welch runs over all blocks, from states that differ
 by chance: every task adds up the expected counts of its training documents, which
-Spark sums over all tasks. Passes follow each other until the likelihood of the
-training documents settles.
+Spark sums over all tasks. Blocks are dealt to a few parts, and after a first pass
+the model is renewed after each part from the latest counts of all of them, which
+settles in far fewer passes than one renewal a pass. Training ends when the
+likelihood of the training documents settles.
 
 A document's score is the exact likelihood of all its words and its end, by the
 forward recursion scaled at every step.
@@ -32,6 +34,8 @@ from reelstats.session import fresh_folder
 STATES = 8
 CLASSES = 1 << 14
 BLOCK_CHARS = 8 << 20
+#: The model is renewed so many times in each pass over the training texts.
+PARTS = 6
 #: Training ends with the pass that raises the log-likelihood by less than this share.
 SETTLED = 1e-5
 _ENDING = 5
@@ -60,7 +64,8 @@ def text_blocks(docs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, number = [], 0, TaskContext.get().partitionId() << 32
+        held, size, task = [], 0, TaskContext.get().partitionId()
+        number = task << 32
 
         def block() -> pa.RecordBatch:
             places: dict[bytes, int] = {_END: 0}
@@ -76,6 +81,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
             classes = np.fromiter(map(word_class, places), np.int32, len(places))
             row = {
                 "block": pa.array([number]),
+                "part": pa.array([(task + number) % PARTS], pa.int32()),
                 "ids": pa.array([[i for i, _, _ in held]], pa.list_(id_type)),
                 "train": pa.array([[t for _, t, _ in held]], pa.list_(pa.bool_())),
                 "lengths": pa.array([lengths], pa.list_(pa.int32())),
@@ -99,7 +105,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["id"].dataType.simpleString()
     columns = "tokens binary, words array<binary>, counts array<int>, classes array<int>"
-    return docs.mapInArrow(run, f"block long, ids array<{kind}>, train array<boolean>, lengths array<int>, {columns}")
+    return docs.mapInArrow(run, f"block long, part int, ids array<{kind}>, train array<boolean>, lengths array<int>, {columns}")
 
 
 class _Lattice:
@@ -122,7 +128,11 @@ class _Lattice:
 
     def forward(self, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Natural log-likelihood of each text; every word's states and scale."""
-        seen = model.classes[self.classes]
+        states, scales = self._forward(model)
+        return np.add.reduceat(np.log(scales[:, 0], dtype=np.float64)[self.places], self.starts), states, scales
+
+    def _forward(self, model: Model) -> tuple[np.ndarray, np.ndarray]:
+        seen = model.classes.take(self.classes, 0)
         states, scales = np.empty_like(seen), np.empty((len(seen), 1), seen.dtype)
         ones, moves, last = np.ones((seen.shape[1], 1), seen.dtype), model.moves.astype(seen.dtype), None
         for start, end in zip(self.bounds, self.bounds[1:]):
@@ -135,12 +145,12 @@ class _Lattice:
             np.matmul(state, ones, out=scale)
             state /= scale
             last = state
-        return np.add.reduceat(np.log(scales[:, 0], dtype=np.float64)[self.places], self.starts), states, scales
+        return states, scales
 
     def expected(self, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
         """Expected counts (first states, moves, classes) and the log-likelihood."""
-        total, states, scales = self.forward(model)
-        ahead = model.classes[self.classes]
+        states, scales = self._forward(model)
+        ahead = model.classes.take(self.classes, 0)
         ahead /= scales
         after, back = np.ones_like(states), np.ascontiguousarray(model.moves.T, states.dtype)
         for t in range(len(self.active) - 1, 0, -1):
@@ -153,15 +163,15 @@ class _Lattice:
         moves = states[previous].T @ ahead[later:]
         states *= after
         classes = np.stack([np.bincount(self.classes, weights, CLASSES) for weights in states.T], 1)
-        return states[:later].sum(0), moves * model.moves, classes, float(total.sum())
+        return states[:later].sum(0), moves * model.moves, classes, float(np.log(scales).sum(dtype=np.float64))
 
 
-def _training_texts(row: dict) -> _Lattice | None:
-    lengths, train = np.array(row["lengths"]), np.array(row["train"], bool)
+def _training_texts(block: dict[str, pa.Scalar]) -> _Lattice | None:
+    lengths, train, classes = (block[n].values.to_numpy(zero_copy_only=False) for n in ("lengths", "train", "classes"))
     if not train.any():
         return None
-    classes = np.array(row["classes"], np.int32)[np.frombuffer(row["tokens"], np.int32)]
-    return _Lattice(classes[np.repeat(train, lengths)], lengths[train])
+    tokens = np.frombuffer(block["tokens"].as_py(), np.int32)
+    return _Lattice(classes[tokens[np.repeat(train, lengths)]], lengths[train])
 
 
 def _normalised(first: np.ndarray, moves: np.ndarray, classes: np.ndarray, shares: np.ndarray) -> Model:
@@ -181,18 +191,20 @@ def _starting_model(shares: np.ndarray, states: int) -> Model:
     return model
 
 
-def _baum_welch(blocks: DataFrame, model: Model, shares: np.ndarray) -> tuple[Model, float]:
-    """One pass over all training texts: the next model, and their log-likelihood by the given one."""
+def _expected_counts(blocks: DataFrame, model: Model) -> np.ndarray:
+    """Expected counts of the blocks' training texts, a column for each state.
+
+    Rows: first states, moves from each state, classes, then the log-likelihood.
+    """
     states = len(model.first)
     names = [f"s{i}" for i in range(states)]
     shared = blocks.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows: first states, moves from each state, classes, then the log-likelihood.
         total = np.zeros((1 + states + CLASSES + 1, states))
         for batch in batches:
-            for row in batch.to_pylist():
-                if texts := _training_texts(row):
+            for i in range(batch.num_rows):
+                if texts := _training_texts({name: batch.column(name)[i] for name in batch.schema.names}):
                     first, moves, classes, likelihood = texts.expected(shared.value)
                     total[:-1] += np.concatenate([first[None], moves, classes])
                     total[-1, 0] += likelihood
@@ -204,17 +216,44 @@ def _baum_welch(blocks: DataFrame, model: Model, shares: np.ndarray) -> tuple[Mo
     for r in parts.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).collect():  # as many rows as the model has
         total[r["row"]] = r[1:]
     shared.destroy()
-    return _normalised(total[0], total[1 : 1 + states], total[1 + states : -1], shares), float(total[-1, 0])
+    return total
 
 
 def _trained(blocks: DataFrame, shares: np.ndarray, states: int) -> Model:
-    """Baum-Welch over all training texts until their likelihood settles."""
-    model, last = _starting_model(shares, states), -np.inf
-    while True:
-        model, likelihood = _baum_welch(blocks, model, shares)
-        if likelihood - last <= SETTLED * abs(likelihood):
-            return model
+    """Baum-Welch over all training texts until their likelihood settles.
+
+    The first pass counts every part by the starting model, so the order of the
+    texts gives none of them a lead. From then on the model is renewed after each
+    part. The counts of the other parts are then half a pass old on average, so the
+    part's own change is taken to go on in half of them. Should a pass ever lower
+    the likelihood by that, training goes on without it.
+    """
+    parts = [r[0] for r in blocks.select("part").distinct().orderBy("part").collect()]  # PARTS at most
+
+    def renewed(counts: np.ndarray) -> Model:
+        return _normalised(counts[0], counts[1 : 1 + states], counts[1 + states : -1], shares)
+
+    model, last, ahead = _starting_model(shares, states), -np.inf, (len(parts) - 1) / 2
+    counted: dict[int, np.ndarray] = {}
+    while parts:
+        for part in parts:
+            now = _expected_counts(blocks.filter(F.col("part") == part), model)
+            before, counted[part] = counted.get(part), now
+            if before is not None:
+                total = sum(counted.values())
+                model = renewed(np.maximum(total + ahead * (now - before), total / 5))
+        total = sum(counted.values())
+        if last == -np.inf:
+            model = renewed(total)
+        likelihood = total[-1, 0]
+        if not np.isfinite(likelihood):
+            raise ArithmeticError("the likelihood of the training texts is not a finite number")
+        if likelihood < last and ahead:
+            ahead = 0
+        elif likelihood - last <= SETTLED * abs(likelihood):
+            break
         last = likelihood
+    return model
 
 
 def score_texts(
@@ -234,7 +273,8 @@ def score_texts(
     spark = docs.sparkSession
     folder = fresh_folder(spark, "text-blocks")
     rows = docs.select(docs[id_col].alias("id"), F.coalesce(train, F.lit(False)).alias("train"), docs[text_col].alias("text"))
-    text_blocks(rows).write.option("compression", "zstd").parquet(folder)
+    # A row group for each block, so that reading one part skips the others.
+    text_blocks(rows).write.option("compression", "zstd").option("parquet.block.row.count.limit", 1).parquet(folder)
     blocks = spark.read.parquet(folder)
 
     listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts", "classes")).alias("place", "w")).select(

@@ -417,6 +417,40 @@ def test_forward_recursion_sums_over_all_paths():
         assert value == pytest.approx(math.log(total))
 
 
+def test_expected_counts_sum_over_all_paths():
+    from itertools import product
+
+    rng = np.random.default_rng(12)
+    model = hidden_markov.Model(
+        rng.dirichlet(np.ones(3)), rng.dirichlet(np.ones(3), 3), rng.dirichlet(np.ones(hidden_markov.CLASSES), 3).T
+    )
+    seen, lengths = np.array([4, 9, 4, 0, 7, 0, 9, 9, 0]), np.array([4, 2, 3])
+    first, moves, classes, likelihood = np.zeros(3), np.zeros((3, 3)), np.zeros((hidden_markov.CLASSES, 3)), 0.0
+    for text in np.split(seen, np.cumsum(lengths)[:-1]):
+        weights = {
+            p: model.first[p[0]] * math.prod(model.moves[a, b] for a, b in zip(p, p[1:])) * math.prod(model.classes[c, s] for c, s in zip(text, p))
+            for p in product(range(3), repeat=len(text))
+        }
+        total = sum(weights.values())
+        likelihood += math.log(total)
+        for path, weight in weights.items():
+            first[path[0]] += weight / total
+            for a, b in zip(path, path[1:]):
+                moves[a, b] += weight / total
+            for c, s in zip(text, path):
+                classes[c, s] += weight / total
+    got = hidden_markov._Lattice(seen, lengths).expected(model)
+    for value, wanted in zip(got, (first, moves, classes, likelihood)):
+        assert np.allclose(value, wanted)
+
+
+def test_training_ends_at_a_likelihood_that_is_no_number(text_spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "_expected_counts", lambda blocks, model: np.full((10 + hidden_markov.CLASSES, 8), np.nan))
+    table = text_spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    with pytest.raises(ArithmeticError):
+        hidden_markov.score_texts(table, table["doc_id"] > 0)
+
+
 @pytest.mark.parametrize("rows", [[]])
 def test_empty_tables(text_spark, tokenizers, rows):
     docs = text_spark.createDataFrame(rows, "doc_id long, text string")

@@ -22,6 +22,9 @@ _SESSION_DEFAULTS = {
     # Jobs cache shared intermediates (parsed lines, batch events, totals);
     # let AQE coalesce and re-plan inside those cached plans as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Merges put kept and updated rows together by a union. If adaptive execution re-plans one
+    # side only, the sides no longer have equally many partitions to be paired one by one.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 

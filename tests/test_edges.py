@@ -4,7 +4,7 @@ All lines below are made up for the tests."""
 
 import datetime as dt
 
-from reelstats import schemas
+from reelstats import jobs, schemas
 from reelstats.operators import changes as ch
 from reelstats.operators.merge import apply_changes
 from reelstats.sources.export_file import parse_export_lines
@@ -150,3 +150,25 @@ def test_keyed_table_from_a_document_dump(spark, scratch):
     rows = {r.movie_id: r for r in movies.collect()}
     assert rows[7].year == 2001 and rows[7].genres == ["Drama"]
     assert rows[8].year is None and rows[8].genres is None
+
+
+def test_a_batch_is_merged_when_only_some_joins_turn_into_broadcasts(spark, scratch):
+    tables = {
+        "movies": spark.range(3000).selectExpr("id as movie_id", "concat('Film ', id) as title", "2000 as year", "array('Drama') as genres"),
+        "ratings": spark.range(3000).selectExpr("id as rating_id", "id as movie_id", "5 as rating_value", "'fair' as feeling", "timestamp_seconds(id) as rated_at"),
+        "changes": spark.range(3000).selectExpr(
+            "id", "case when id % 30 = 0 then 'MOVIES' when id % 3 = 0 then 'MOVIE_GENRE' else 'MOVIE_RATINGS' end as target",
+            "'I' as operation", "id + 1000 as key_value",
+            "case when id % 30 = 0 then concat('New ', id, ',2001') when id % 3 = 0 then 'Comedy' else concat(id, ',5,', id) end as payload"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3k")
+    try:
+        films = {r.movie_id: r for r in jobs.apply_changes(spark, scratch).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(films) == 3333
+    assert (films[0].title, films[1000].title, films[3970].title, films[3997].title) == ("Film 0", "New 0", "New 2970", None)
+    assert (films[1000].genres, films[1003].genres, films[3970].genres) == (["Drama"], ["Comedy", "Drama"], None)

@@ -101,30 +101,40 @@ def merge_genres(movies: DataFrame, changes: DataFrame,
     return stored.join(keys, "movie_id", "left_anti").unionByName(updated.select(*stored.columns))
 
 
-def merge_ratings(ratings: DataFrame, changes: DataFrame,
-                  broadcast: bool | None = None) -> DataFrame:
-    """Rating events insert or replace whole rows; ``feeling`` becomes null."""
+def rating_edits(ratings: DataFrame, changes: DataFrame,
+                 broadcast: bool | None = None) -> DataFrame:
+    """What rating events do to stored ratings, whole rows; ``feeling`` becomes null.
+
+    One row per rating that they name: ``rating_id``, the stored row (``old``, null if
+    there is none) and the row to store (``new``).
+    """
     stored = with_versions(ratings)
     events = _latest(rating_changes(changes), "rating_id", ["movie_id", "rating_value", "rated_at"])
     keys = batch_keys(events.select("rating_id"), broadcast)
-    old = _touched(stored, keys, "rating_id").select(
-        "rating_id", *[F.col(c).alias(f"_{c}") for c in schemas.RATING_COLUMNS[1:]],
-        F.col(VERSION).alias("_v"),
+    old = _touched(stored, keys, "rating_id").select("rating_id", F.struct(*stored.columns).alias("old"))
+    event = F.struct(*[
+        {"feeling": F.lit(None).cast("string"), VERSION: F.col("_event_id")}.get(c, F.col(c)).alias(c)
+        for c in stored.columns
+    ])
+    stays = F.col("_event_id") <= F.col(f"old.{VERSION}")
+    return events.join(old, "rating_id", "left").select(
+        "rating_id", "old", F.when(stays, F.col("old")).otherwise(event).alias("new")
     )
-    wins = F.col("_v").isNull() | (F.col("_event_id") > F.col("_v"))
 
-    def pick(new, old_col):
-        return F.when(wins, new).otherwise(F.col(old_col))
 
-    updated = events.join(old, "rating_id", "left").select(
-        "rating_id",
-        pick(F.col("movie_id"), "_movie_id").alias("movie_id"),
-        pick(F.col("rating_value"), "_rating_value").alias("rating_value"),
-        pick(F.lit(None).cast("string"), "_feeling").alias("feeling"),
-        pick(F.col("rated_at"), "_rated_at").alias("rated_at"),
-        pick(F.col("_event_id"), "_v").alias(VERSION),
-    )
-    return stored.join(keys, "rating_id", "left_anti").unionByName(updated.select(*stored.columns))
+def merge_ratings(ratings: DataFrame, changes: DataFrame,
+                  broadcast: bool | None = None) -> DataFrame:
+    """Rating events insert or replace whole rows, as :func:`rating_edits` tells."""
+    keys = rating_changes(changes).select("rating_id").distinct()
+    return with_edits(ratings, keys, rating_edits(ratings, changes, broadcast), broadcast)
+
+
+def with_edits(ratings: DataFrame, keys: DataFrame, edits: DataFrame,
+               broadcast: bool | None = None) -> DataFrame:
+    """Stored ratings after ``edits``, whose ratings ``keys`` lists."""
+    stored = with_versions(ratings)
+    kept = stored.join(batch_keys(keys, broadcast), "rating_id", "left_anti")
+    return kept.unionByName(edits.select("new.*"))
 
 
 def apply_changes(movies: DataFrame, ratings: DataFrame, changes: DataFrame,

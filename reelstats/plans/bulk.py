@@ -25,13 +25,15 @@ from reelstats.sources.export_file import parse_export_lines, write_export
 from reelstats.sources.store import Folders, SnapshotStore
 
 
-def export_snapshot(src: dict[str, DataFrame], out_dir: str) -> tuple[str, str]:
+def export_snapshot(src: dict[str, DataFrame], out_dir: str,
+                    compression: str = "none") -> tuple[str, str]:
     """Write the export of the source tables as a headerless text folder.
 
-    Rows the format cannot carry are set aside. Returns
+    Rows the format cannot carry are set aside. An export that only the same job reads
+    is better compressed (``gzip``): its lines repeat their film's fields. Returns
     ``(lines_folder, refused_folder)`` below ``out_dir``.
     """
-    return write_export(denormalize(src), f"{out_dir.rstrip('/')}/export")
+    return write_export(denormalize(src), f"{out_dir.rstrip('/')}/export", compression)
 
 
 def read_written_lines(spark, lines_dir: str) -> DataFrame:

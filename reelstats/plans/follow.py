@@ -21,7 +21,7 @@ def follow_source(spark: SparkSession, before: dict[str, DataFrame], after: dict
     the later one are captured into a change log, relayed as messages and merged by
     the change stream. All files lie below ``work``. Returns the stored insights.
     """
-    lines_dir, _ = bulk.export_snapshot(before, work)
+    lines_dir, _ = bulk.export_snapshot(before, work, "gzip")
     store = bulk.new_store(spark, f"{work}/store")
     bulk.bulk_ingest(store, spark.read.schema(schemas.LINES).text(lines_dir))
     log = f"{work}/change-log"

@@ -132,18 +132,19 @@ def encode_export(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, refusals
 
 
-def write_export(rows: DataFrame, folder: str) -> tuple[str, str]:
+def write_export(rows: DataFrame, folder: str, compression: str = "none") -> tuple[str, str]:
     """Write denormalized rows as a headerless text export, in one pass over them.
 
     Returns two folders below ``folder``: the export's lines, and the refused rows
     as JSON records, which :func:`read_refused` reads. Either may hold no rows.
+    ``compression`` is that of Spark's text files.
     """
     is_refused = refused(rows)
     record = F.to_json(F.struct(*schemas.EXPORT_COLUMNS), {"ignoreNullFields": "false"})
     rows.select(
         F.when(is_refused, record).otherwise(export_line(rows)).alias("value"),
         F.when(is_refused, "refused").otherwise("lines").alias("kind"),
-    ).write.mode("errorifexists").partitionBy("kind").text(folder)
+    ).write.mode("errorifexists").partitionBy("kind").text(folder, compression=compression)
     written = SharedFolder(rows.sparkSession, folder)
     return written.make("kind=lines"), written.make("kind=refused")
 

@@ -29,7 +29,8 @@ from reelstats.operators.merge import (
     batch_keys,
     merge_genres,
     merge_movies,
-    merge_ratings,
+    rating_edits,
+    with_edits,
     with_versions,
 )
 from reelstats.plans.refresh import update_insights
@@ -176,7 +177,7 @@ class BatchMerger:
         if batch.isEmpty():
             return None
         staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        events = change = None
+        events = change = edits = None
         written: dict[str, Folders] = {}
         marks = {self.stream_key: batch_id}
         try:
@@ -193,10 +194,12 @@ class BatchMerger:
                 films = pool.submit(self._merge_films, base, events, counts, small)
                 ratings = pool.submit(self._merge_ratings, base, events, counts, small)
                 written |= films.result()
-                merged, replaced, added = ratings.result()
+                merged, edits = ratings.result()
                 aside.result()
+            replaced = added = None
             if merged:
                 written["ratings"] = merged
+                replaced, added = edits.where("old is not null").select("old.*"), edits.select("new.*")
                 change = year_totals_change(replaced, added).persist(StorageLevel.MEMORY_AND_DISK)
             if written:
                 touched = events.where(
@@ -213,7 +216,7 @@ class BatchMerger:
                 return written | insights, marks
             return written, marks
         finally:
-            for df in (staged, events, change):
+            for df in (staged, events, change, edits):
                 if df is not None:
                     df.unpersist()
 
@@ -236,21 +239,26 @@ class BatchMerger:
         return written
 
     def _merge_ratings(self, base: dict, events: DataFrame, counts: dict[str, int],
-                       small: dict[str, bool]) -> tuple[Folders | None, DataFrame | None, DataFrame | None]:
-        """Write the ratings that the batch changes; also returns their old and their new rows."""
-        store = self.store
+                       small: dict[str, bool]) -> tuple[Folders | None, DataFrame | None]:
+        """Write the ratings that the batch changes; also returns their old and their new rows.
+
+        These are few beside the stored ones. They are found once and kept, so that the stored
+        ratings are gone through only once more, to write them.
+        """
+        store, few = self.store, small[schemas.TARGET_RATINGS]
         if not counts[schemas.TARGET_RATINGS]:
-            return None, None, None
+            return None, None
         keys = rating_changes(events).select("rating_id").distinct()
         ranges = store.touched_ranges("ratings", keys, "rating_id", base)
         ratings = self._stored("ratings", base, ranges)
-        merged = merge_ratings(ratings, events, small[schemas.TARGET_RATINGS])
-        written = store.write_ranges("ratings", merged, "rating_id", base, ranges)
-        now = {"tables": {"ratings": written}}
-        after = store.read("ratings", now, store.touched_ranges("ratings", keys, "rating_id", now))
-        touched = batch_keys(keys, small[schemas.TARGET_RATINGS])
-        return (written, ratings.join(touched, "rating_id", "left_semi"),
-                after.join(touched, "rating_id", "left_semi"))
+        edits = rating_edits(ratings, events, few).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            edits.count()  # its size is then known to the joins below
+            merged = with_edits(ratings, edits.select("rating_id"), edits, few)
+            return store.write_ranges("ratings", merged, "rating_id", base, ranges), edits
+        except BaseException:
+            edits.unpersist()
+            raise
 
     def _stored(self, name: str, manifest: dict, ranges: set[str] | None = None) -> DataFrame:
         """A stored table with its event ids; an empty one where nothing is stored yet."""

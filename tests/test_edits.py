@@ -96,3 +96,17 @@ def test_the_weekly_chart_follows_every_batch(spark, scratch):
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
     found = [(str(r.week), r.position, r.title, r.num_ratings) for r in chart.read_chart(store).sort("week", "position").collect()]
     assert found == [("1970-01-05", 1, "Two", 2), ("1970-01-05", 2, "Three", 2)]
+
+
+def test_a_batch_opens_the_stored_ratings_once(spark, scratch, monkeypatch):
+    store = bulk.new_store(spark, scratch)
+    merger, opened, read = cs.BatchMerger(store, "stream:test"), [], store.read
+    monkeypatch.setattr(store, "read", lambda name, *a, **k: opened.append(name) or read(name, *a, **k))
+    for batch_id, score in enumerate([5, 7]):
+        opened.clear()
+        events = [f'"{10 * batch_id + 1}"|"MOVIES"|"I"|"1"|"One,2001"', f'"{10 * batch_id + 2}"|"MOVIE_RATINGS"|"I"|"3"|"1,{score},0"']
+        messages = spark.createDataFrame([(e,) for e in events], "value string").withColumn("arrived_at", F.current_timestamp())
+        merger(messages, batch_id)
+    assert opened.count("ratings") == 1
+    assert [(r.rating_id, r.rating_value) for r in read("ratings").collect()] == [(3, 7)]
+    assert values(store)["average_by_year", "1970"] == 7

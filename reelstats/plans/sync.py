@@ -45,7 +45,7 @@ def sync_source(store: SnapshotStore, src: dict[str, DataFrame], work: str) -> D
     had to change: table_name, row_key, change. A second run changes nothing.
     """
     spark = store.spark
-    lines_dir, _ = export_snapshot(src, f"{work.rstrip('/')}/sync-{uuid.uuid4().hex}")
+    lines_dir, _ = export_snapshot(src, f"{work.rstrip('/')}/sync-{uuid.uuid4().hex}", "gzip")
     rows, _ = parse_export_lines(spark.read.schema(schemas.LINES).text(lines_dir))
     wanted = {"movies": settle_movies(rows), "ratings": settle_ratings(rows)}
     found: dict[str, DataFrame] = {}

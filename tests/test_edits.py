@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from reelstats import jobs, schemas
 from reelstats.operators import insights as ins
 from reelstats.plans import bulk, chart
+from reelstats.plans.follow import follow_source
 from reelstats.plans.preview import preview_load
 from reelstats.plans.sync import sync_source
+from reelstats.sources.files import SharedFolder
 from reelstats.sources.tables import read_source, read_table
 from reelstats.streaming import change_stream as cs
+from tests.fixture import source_tables
 
 
 def values(store):
@@ -98,6 +101,17 @@ def test_the_weekly_chart_follows_every_batch(spark, scratch):
     assert found == [("1970-01-05", 1, "Two", 2), ("1970-01-05", 2, "Three", 2)]
 
 
+def test_exports_read_by_the_same_job_only_are_compressed(spark, scratch):
+    src = source_tables(spark)
+    follow_source(spark, src | {"src_movie_ratings": src["src_movie_ratings"].where("id % 5 <> 0")}, src, scratch)
+    sync_source(bulk.new_store(spark, f"{scratch}/synced"), src, scratch)
+    folders = [f"{scratch}/{n}/export/kind=lines" for n in SharedFolder(spark, scratch).names() if n.startswith("sync-")]
+    for folder in [*folders, f"{scratch}/export/kind=lines"]:
+        written = [n for n in SharedFolder(spark, folder).names() if n.startswith("part-")]
+        assert written and all(n.endswith(".txt.gz") for n in written)
+    assert len(folders) == 1
+
+
 def test_a_batch_opens_the_stored_ratings_once(spark, scratch, monkeypatch):
     store = bulk.new_store(spark, scratch)
     merger, opened, read = cs.BatchMerger(store, "stream:test"), [], store.read

@@ -6,7 +6,8 @@ depend on the vocabulary and the word shares come from exact corpus counts.
 
 Documents are stored in blocks, each with a list of its distinct words. Word
 counts and their way back to the documents need a row per block and distinct
-word, never one per token. Baum-Welch runs over all blocks, from states that differ
+word, never one per token, and these rows are shuffled by word once. A block takes as
+many steps as its longest text has words, so long texts share blocks. Baum-Welch runs over all blocks, from states that differ
 by chance: every task adds up the expected counts of its training documents, which
 Spark sums over all tasks. Blocks are dealt to a few parts, and after a first pass
 the model is renewed after each part from the latest counts of all of them, which
@@ -26,7 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.session import fresh_folder
@@ -34,6 +35,8 @@ from reelstats.session import fresh_folder
 STATES = 8
 CLASSES = 1 << 14
 BLOCK_CHARS = 8 << 20
+#: Texts longer than this share of a block wait for a block with others of their kind.
+LONG_SHARE = 1 / 512
 #: The model is renewed so many times in each pass over the training texts.
 PARTS = 6
 #: Training ends with the pass that raises the log-likelihood by less than this share.
@@ -56,18 +59,31 @@ def word_class(word: bytes) -> int:
     return 1 + zlib.crc32(word[-_ENDING:]) % (CLASSES - 1) if word else 0
 
 
+def _packed(places: np.ndarray) -> bytes:
+    """32-bit numbers with all their first bytes first, then all second ones: small numbers then compress well."""
+    return places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(places: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view("<i4")[:, 0]
+
+
 def text_blocks(docs: DataFrame) -> DataFrame:
     """Store (id, train, text) in blocks of documents with their distinct words.
 
-    ``tokens`` are places in ``words``; each text is followed by the empty word that
+    ``tokens`` are places in ``words``, as :func:`_packed` keeps them; each text is followed by the empty word that
     marks its end. ``counts`` are the words' numbers in the block's training texts.
+    Full blocks leave their long texts to a later one, until these would fill half of it.
     """
 
+    def chars(rows: list[tuple]) -> int:
+        return sum(len(text or "") for _, _, text in rows)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, task = [], 0, TaskContext.get().partitionId()
         number = task << 32
 
-        def block() -> pa.RecordBatch:
+        def block(held: list[tuple]) -> pa.RecordBatch:
             places: dict[bytes, int] = {_END: 0}
             tokens, lengths = [], []
             for _, _, text in held:
@@ -85,7 +101,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
                 "ids": pa.array([[i for i, _, _ in held]], pa.list_(id_type)),
                 "train": pa.array([[t for _, t, _ in held]], pa.list_(pa.bool_())),
                 "lengths": pa.array([lengths], pa.list_(pa.int32())),
-                "tokens": pa.array([flat.tobytes()], pa.binary()),
+                "tokens": pa.array([_packed(flat)], pa.binary()),
                 "words": pa.array([list(places)], pa.list_(pa.binary())),
                 "counts": pa.array([counts], pa.list_(pa.int32())),
                 "classes": pa.array([classes], pa.list_(pa.int32())),
@@ -98,10 +114,18 @@ def text_blocks(docs: DataFrame) -> DataFrame:
                 held.append(row)
                 size += len(row[2] or "")
                 if size >= BLOCK_CHARS:
-                    yield block()
-                    held, size, number = [], 0, number + 1
+                    is_long = [len(text or "") > BLOCK_CHARS * LONG_SHARE for _, _, text in held]
+                    usual = [row for row, long in zip(held, is_long) if not long]
+                    held = [row for row, long in zip(held, is_long) if long]
+                    full = [usual]
+                    if chars(held) > BLOCK_CHARS / 2:
+                        full, held = [usual, held], []
+                    for rows in filter(None, full):
+                        yield block(rows)
+                        number += 1
+                    size = chars(held)
         if held:
-            yield block()
+            yield block(held)
 
     kind = docs.schema["id"].dataType.simpleString()
     columns = "tokens binary, words array<binary>, counts array<int>, classes array<int>"
@@ -140,9 +164,9 @@ class _Lattice:
             if last is None:
                 state[:] = model.first
             else:
-                np.matmul(last[: end - start], moves, out=state)
+                np.dot(last[: end - start], moves, out=state)
             state *= seen[start:end]
-            np.matmul(state, ones, out=scale)
+            np.dot(state, ones, out=scale)
             state /= scale
             last = state
         return states, scales
@@ -157,7 +181,7 @@ class _Lattice:
             before, start, end = self.bounds[t - 1 : t + 2]
             reached = ahead[start:end]
             reached *= after[start:end]
-            np.matmul(reached, back, out=after[before : before + end - start])
+            np.dot(reached, back, out=after[before : before + end - start])
         later = self.bounds[1]
         previous = np.arange(later, len(states)) - np.repeat(self.active[:-1], self.active[1:])
         moves = states[previous].T @ ahead[later:]
@@ -170,7 +194,7 @@ def _training_texts(block: dict[str, pa.Scalar]) -> _Lattice | None:
     lengths, train, classes = (block[n].values.to_numpy(zero_copy_only=False) for n in ("lengths", "train", "classes"))
     if not train.any():
         return None
-    tokens = np.frombuffer(block["tokens"].as_py(), np.int32)
+    tokens = _unpacked(block["tokens"].as_py())
     return _Lattice(classes[tokens[np.repeat(train, lengths)]], lengths[train])
 
 
@@ -280,12 +304,16 @@ def score_texts(
     listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts", "classes")).alias("place", "w")).select(
         "block", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("own"), F.col("w.classes").alias("class")
     )
-    words = listed.filter("own > 0").groupBy("word").agg(F.sum("own").alias("count"), F.first("class").alias("class"))
+    # A word stands once in a block, so its last block tells one of its rows from the others.
+    alike = Window.partitionBy("word")
+    counted = listed.select(
+        "block", "place", "own", "class", F.sum("own").over(alike).alias("count"), F.max("block").over(alike).alias("last")
+    ).select("block", "place", "class", "count", F.expr("count <> own").alias("elsewhere"), F.expr("count > 0 and block = last").alias("once"))
     counts_folder = fresh_folder(spark, "word-counts")
-    words.write.parquet(counts_folder)
-    words = spark.read.parquet(counts_folder)
+    counted.filter("elsewhere or once").write.option("compression", "zstd").parquet(counts_folder)
+    counted = spark.read.parquet(counts_folder)
     in_class, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
-    for r in words.groupBy("class").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("kinds")).collect():
+    for r in counted.filter("once").groupBy("class").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("kinds")).collect():
         in_class[r["class"]], kinds[r["class"]] = r["n"], r["kinds"]
     total, vocabulary = int(in_class.sum()), int(kinds.sum())
 
@@ -294,9 +322,7 @@ def score_texts(
 
     # Blocks know their own counts; only words that others use too are sent back.
     elsewhere = (
-        listed.select("block", "place", "word", "own")
-        .join(words.select("word", "count"), "word")
-        .filter("count <> own")
+        counted.filter("elsewhere")
         .groupBy("block")
         .agg(F.collect_list("place").alias("places"), F.collect_list("count").alias("totals"))
     )
@@ -309,7 +335,7 @@ def score_texts(
                 get = lambda name: batch.column(name)[i]
                 array = lambda name: get(name).values.to_numpy() if get(name).is_valid else np.zeros(0, np.int64)
                 lengths, classes = array("lengths"), array("classes")
-                tokens = np.frombuffer(get("tokens").as_py(), np.int32)
+                tokens = _unpacked(get("tokens").as_py())
                 counts = array("counts").astype(np.float64)
                 counts[array("places")] = array("totals")
                 starts = np.cumsum(lengths) - lengths

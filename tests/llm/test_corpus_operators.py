@@ -400,6 +400,17 @@ def test_language_model_learns_from_every_block(text_spark, monkeypatch):
     assert np.mean(gains) > 5
 
 
+def test_language_model_keeps_long_texts_together(text_spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "BLOCK_CHARS", 5120)
+    texts = ["word " * 40 if i % 100 == 0 else "a few" for i in range(4000)]
+    table = text_spark.createDataFrame([(i, True, t) for i, t in enumerate(texts)], "id long, train boolean, text string")
+    blocks = hidden_markov.text_blocks(table.coalesce(1)).orderBy("block").collect()
+    assert sorted(i for b in blocks for i in b.ids) == list(range(4000))
+    assert len({b.block for b in blocks}) == len(blocks)
+    # One long text makes every other text of its block wait; only the last block may mix them.
+    assert len(blocks) > 4 and all(len(set(b.lengths)) == 1 for b in blocks[:-1])
+
+
 def test_forward_recursion_sums_over_all_paths():
     from itertools import product
 

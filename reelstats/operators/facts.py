@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats import schemas
@@ -98,6 +100,23 @@ def sum_year_totals(parts: DataFrame) -> DataFrame:
     )
 
 
+def changed_year_totals(parts: DataFrame, change: DataFrame | None) -> DataFrame:
+    """Year totals without and with a change, from one pass over the parts they are the sum of.
+
+    Columns: ``movie_id``, ``rating_year`` and the sums of each side, ``before`` and ``now``.
+    """
+    both = parts.withColumn("is_new", F.lit(False))
+    if change is not None:
+        both = both.unionByName(change.withColumn("is_new", F.lit(True)))
+
+    def sums(of: Callable[[Column], Column]) -> Column:
+        return F.struct(*[F.coalesce(F.sum(of(F.col(c))), F.lit(0)).cast("bigint").alias(c) for c in _YEAR_SUMS])
+
+    return both.groupBy("movie_id", "rating_year").agg(
+        sums(lambda c: F.when(~F.col("is_new"), c)).alias("before"), sums(lambda c: c).alias("now")
+    )
+
+
 def rated_movie_totals_from(movies: DataFrame, year_totals: DataFrame) -> DataFrame:
     """One row per stored film with at least one stored rating, from year totals.
 

@@ -74,7 +74,11 @@ def parse_changes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     repeated. Rejects keep every input column unchanged (for example
     ``value`` and ``arrived_at``).
     """
-    classified = classify_messages(messages)
+    return split_messages(classify_messages(messages), messages.columns)
+
+
+def split_messages(classified: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Events and rejects, as in :func:`parse_changes`, of messages that are classified already."""
     events = classified.where("_valid").select(
         F.col("_id").alias("id"),
         F.col("_target").alias("target"),
@@ -82,7 +86,7 @@ def parse_changes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("_key_value").alias("key_value"),
         F.col("_payload").alias("payload"),
     )
-    rejects = classified.where(~F.col("_valid")).select(*messages.columns)
+    rejects = classified.where(~F.col("_valid")).select(*columns)
     return events, rejects
 
 

@@ -13,6 +13,8 @@ version. Large keyed tables are stored by ranges of their key, each with a folde
 that the manifest names, so a small change rewrites only the ranges it falls into.
 Ranges are cut where the table's own keys lie, to hold about equally many rows, however
 the ids are spread; one that has outgrown this is cut anew when it is next written.
+A range may keep edited rows in a folder beside its own until they are many; they stand
+in place of the rows with the same key.
 Manifests are written through the Hadoop file-system API, so the store
 works on any shared file system Spark can reach.
 
@@ -36,6 +38,8 @@ from reelstats.sources.files import SharedFolder
 _SEQ_WIDTH = 12
 #: Rows that a new range of keys holds, and bytes from which a range is cut anew.
 RANGE_ROWS, RANGE_BYTES = 10_000_000, 1 << 30
+#: Bytes of edited rows, as a share of their ranges', from which the ranges are written anew.
+EDITS_SHARE = 0.25
 _MOST_CUTS = 4096
 _RANGE = "key_range"
 #: Tables stored by ranges of their key that read best first by another column.
@@ -49,8 +53,14 @@ class StoreMoved(RuntimeError):
     """Another writer has committed since the job read the store."""
 
 
-# A table in a manifest: its folder, or the folder of each key range by the range's start.
-Folders = str | dict[str, str]
+# A key range: its folder, or with edited rows beside it the folders ``rows`` and ``edits`` and the name of the ``key``.
+Range = str | dict[str, str]
+# A table in a manifest: its folder, or each key range by the range's start.
+Folders = str | dict[str, Range]
+
+
+def _rows_folder(held: Range) -> str:
+    return held if isinstance(held, str) else held["rows"]
 
 
 def _range_start(key: str, starts: Iterable[int]) -> Column:
@@ -128,10 +138,16 @@ class SnapshotStore:
         held = self.folders(name, base)
         old = held if isinstance(held, dict) else {str(_LOWEST): held} if held else {}
         starts = {int(r) for r in ranges}
-        large = [int(r) for r in ranges if r in old and self._commits.size(old[r]) > RANGE_BYTES]
+        large = [int(r) for r in ranges if r in old and self._commits.size(_rows_folder(old[r])) > RANGE_BYTES]
         if large or not old:
             crowded = df.where(_range_start(key, starts).isin(large)) if large else df
             starts |= _cuts(crowded, key)
+        own = self._write_by_range(name, df, key, starts)
+        kept = {r: f for r, f in old.items() if r not in ranges}
+        return kept | own or self.write_table(name, df)
+
+    def _write_by_range(self, name: str, df: DataFrame, key: str, starts: set[int]) -> dict[str, str]:
+        """Write rows to a folder for each range that has any."""
         path = f"{self.root}/tables/{name}/v-{uuid.uuid4().hex}"
         ranged = df.withColumn(_RANGE, _range_start(key, starts))
         if len(starts) > 1:
@@ -142,8 +158,33 @@ class SnapshotStore:
             for n in SharedFolder(self.spark, path).names() if n.startswith(f"{_RANGE}=")
         }
         self._schemas |= dict.fromkeys(own.values(), df.schema)
-        kept = {r: f for r, f in old.items() if r not in ranges}
-        return kept | own or self.write_table(name, df)
+        return own
+
+    def has_room_for_edits(self, name: str, base: dict, ranges: set[str]) -> bool:
+        """Whether edited rows are better kept beside the given key ranges than written into them."""
+        held = self.folders(name, base)
+        if not isinstance(held, dict) or not ranges <= held.keys():
+            return False
+        edits = {r: held[r]["edits"] for r in ranges if isinstance(held[r], dict)}
+        return self.size(edits) <= EDITS_SHARE * self.size({r: held[r] for r in ranges})
+
+    def size(self, folders: Folders) -> int:
+        """Bytes of a table, edited rows beside it left out."""
+        held = [folders] if isinstance(folders, str) else folders.values()
+        return sum(self._commits.size(_rows_folder(f)) for f in held)
+
+    def write_edits(self, name: str, edits: DataFrame, key: str, base: dict, ranges: set[str]) -> Folders:
+        """Put whole rows in place of the stored ones with their keys, not yet published.
+
+        Only the ranges' edited rows are written, not the others. ``ranges`` are as in
+        :meth:`write_ranges`; :meth:`has_room_for_edits` must hold for them.
+        """
+        held = self.folders(name, base)
+        earlier = [held[r]["edits"] for r in ranges if isinstance(held[r], dict)]
+        if earlier:
+            edits = self._scan(earlier).join(edits.select(key), key, "left_anti").unionByName(edits)
+        own = self._write_by_range(name, edits, key, {int(r) for r in ranges})
+        return held | {r: {"rows": _rows_folder(held[r]), "edits": f, "key": key} for r, f in own.items()}
 
     def write_all_ranges(self, name: str, df: DataFrame, key: str) -> Folders:
         """Write a whole table in key ranges, not yet published."""
@@ -155,24 +196,42 @@ class SnapshotStore:
             return None
         return m["tables"].get(name)
 
-    def open(self, folders: Folders, ranges: set[str] | None = None) -> DataFrame | None:
+    def open(self, folders: Folders, ranges: set[str] | None = None,
+             near: DataFrame | None = None) -> DataFrame | None:
         """Rows below the given folders; with ``ranges``, None where none of them is stored.
 
-        A table that is not stored by ranges is read whole.
+        A table that is not stored by ranges is read whole. ``near``, a column of keys, leaves
+        out all rows with others before anything else is done with them.
         """
-        paths = [folders] if isinstance(folders, str) else [
+        held = [folders] if isinstance(folders, str) else [
             f for n, f in folders.items() if ranges is None or n in ranges
         ]
-        if not paths:
+        if not held:
             return None
+
+        def scan(paths: list[str]) -> DataFrame:
+            found = self._scan(paths)
+            return found if near is None else found.join(near, near.columns, "left_semi")
+
+        rows = scan([_rows_folder(f) for f in held])
+        edited = [f for f in held if isinstance(f, dict)]
+        if not edited:
+            return rows
+        edits, key = scan([f["edits"] for f in edited]), edited[0]["key"]
+        return rows.join(edits.select(key), key, "left_anti").unionByName(edits)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
         known = self._schemas.get(paths[0])
         return (self.spark.read.schema(known) if known else self.spark.read).parquet(*paths)
 
-    def read(self, name: str, manifest: dict | None = None,
-             ranges: set[str] | None = None) -> DataFrame | None:
-        """A stored table, or those of its key ranges; None if nothing of it is stored."""
+    def read(self, name: str, manifest: dict | None = None, ranges: set[str] | None = None,
+             near: DataFrame | None = None) -> DataFrame | None:
+        """A stored table, or those of its key ranges; None if nothing of it is stored.
+
+        With ``near``, only the rows whose keys are listed there.
+        """
         folders = self.folders(name, manifest)
-        found = None if folders is None else self.open(folders, ranges)
+        found = None if folders is None else self.open(folders, ranges, near)
         if found is None or ranges is not None or name not in _BEST_BY:
             return found
         return found.orderBy(F.desc_nulls_last(_BEST_BY[name]))

@@ -34,7 +34,7 @@ from reelstats.operators.merge import (
     with_versions,
 )
 from reelstats.plans.refresh import update_insights
-from reelstats.sources.messages import classify_messages, parse_changes
+from reelstats.sources.messages import classify_messages, split_messages
 from reelstats.sources.files import SharedFolder, is_file
 from reelstats.sources.store import Folders, SnapshotStore
 from reelstats.sources.tables import DECLARED
@@ -176,13 +176,15 @@ class BatchMerger:
             return None
         if batch.isEmpty():
             return None
-        staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # A relayed file may be a single partition, and reading messages is much work: share it out, do it once.
+        shared = batch.repartition(store.spark.sparkContext.defaultParallelism, "value")
+        staged = classify_messages(shared).persist(StorageLevel.MEMORY_AND_DISK)
         events = change = edits = None
         written: dict[str, Folders] = {}
         marks = {self.stream_key: batch_id}
         try:
-            parsed, rejects = parse_changes(staged)
-            # Parsed once; every merge step reads the cached events. One count
+            parsed, rejects = split_messages(staged, batch.columns)
+            # Every merge step reads the cached events. One count
             # per target bounds the keys each merge broadcasts and tells which
             # tables the batch changes at all.
             events = distinct_events(parsed).persist(StorageLevel.MEMORY_AND_DISK)
@@ -200,7 +202,7 @@ class BatchMerger:
             if merged:
                 written["ratings"] = merged
                 replaced, added = edits.where("old is not null").select("old.*"), edits.select("new.*")
-                change = year_totals_change(replaced, added).persist(StorageLevel.MEMORY_AND_DISK)
+                change = year_totals_change(replaced, added)
             if written:
                 touched = events.where(
                     F.col("target").isin(schemas.TARGET_MOVIES, schemas.TARGET_GENRE)
@@ -216,7 +218,7 @@ class BatchMerger:
                 return written | insights, marks
             return written, marks
         finally:
-            for df in (staged, events, change, edits):
+            for df in (staged, events, edits):
                 if df is not None:
                     df.unpersist()
 
@@ -242,27 +244,30 @@ class BatchMerger:
                        small: dict[str, bool]) -> tuple[Folders | None, DataFrame | None]:
         """Write the ratings that the batch changes; also returns their old and their new rows.
 
-        These are few beside the stored ones. They are found once and kept, so that the stored
-        ratings are gone through only once more, to write them.
+        These are few beside the stored ones. They are found once and kept, and stored beside
+        the others until they are many; only then are the stored ratings written anew.
         """
         store, few = self.store, small[schemas.TARGET_RATINGS]
         if not counts[schemas.TARGET_RATINGS]:
             return None, None
         keys = rating_changes(events).select("rating_id").distinct()
         ranges = store.touched_ranges("ratings", keys, "rating_id", base)
-        ratings = self._stored("ratings", base, ranges)
-        edits = rating_edits(ratings, events, few).persist(StorageLevel.MEMORY_AND_DISK)
+        named = self._stored("ratings", base, ranges, batch_keys(keys, few))
+        edits = rating_edits(named, events, few).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             edits.count()  # its size is then known to the joins below
-            merged = with_edits(ratings, edits.select("rating_id"), edits, few)
+            if store.has_room_for_edits("ratings", base, ranges):
+                return store.write_edits("ratings", edits.select("new.*"), "rating_id", base, ranges), edits
+            merged = with_edits(self._stored("ratings", base, ranges), edits.select("rating_id"), edits, few)
             return store.write_ranges("ratings", merged, "rating_id", base, ranges), edits
         except BaseException:
             edits.unpersist()
             raise
 
-    def _stored(self, name: str, manifest: dict, ranges: set[str] | None = None) -> DataFrame:
+    def _stored(self, name: str, manifest: dict, ranges: set[str] | None = None,
+                near: DataFrame | None = None) -> DataFrame:
         """A stored table with its event ids; an empty one where nothing is stored yet."""
-        stored = self.store.read(name, manifest=manifest, ranges=ranges)
+        stored = self.store.read(name, manifest, ranges, near)
         if stored is None:
             stored = self.store.spark.createDataFrame([], DECLARED[name])
         return with_versions(stored)

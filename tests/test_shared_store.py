@@ -12,7 +12,7 @@ from reelstats.operators import insights as ins
 from reelstats.operators.changes import movie_changes, rating_changes
 from reelstats.operators.extract import settle_movies
 from reelstats.operators.merge import apply_changes, merge_ratings
-from reelstats.plans import bulk
+from reelstats.plans import bulk, refresh
 from reelstats.session import local_os_path
 from reelstats.sources import store as store_module
 from reelstats.sources.export_file import parse_export_lines
@@ -129,6 +129,26 @@ def test_a_range_that_has_outgrown_its_size_is_cut_and_an_empty_one_goes(spark,
     assert sorted(scores(store)) == [*range(100), *range(200, 301)]
 
 
+def test_few_edits_are_kept_beside_the_stored_rows_and_many_written_into_them(spark, scratch, monkeypatch):
+    store = bulk.new_store(spark, scratch)
+    bulk.bulk_ingest(store, lines(spark, *[(r % 9, r, 5) for r in range(300)]))
+    want, start = dict.fromkeys(range(300), 5), store.latest()["tables"]
+    merger = cs.BatchMerger(store, "stream:test")
+    for n, share in enumerate([1e9, 1e9, 0]):
+        monkeypatch.setattr(store_module, "EDITS_SHARE", share)
+        monkeypatch.setattr(refresh, "EDITS_SHARE", share)
+        edited = {7: n, 8 + n: 9, 500 + n: 1}
+        merger(messages(spark, *[(10 * n + i, "MOVIE_RATINGS", "I", r, f"{n},{s},1400000000")
+                                 for i, (r, s) in enumerate(edited.items(), 1)]), n)
+        want |= edited
+        assert scores(store) == want and store.read("ratings").count() == len(want)
+        assert_insights_are_current(store)
+        held = store.latest()["tables"]
+        (before,), (after,) = start["ratings"].values(), held["ratings"].values()
+        assert (after["rows"] == before if share else isinstance(after, str)), n
+        assert (held[refresh.TOTALS] == start[refresh.TOTALS]) == (len(held[refresh.CHANGES]) > 0) == bool(share)
+
+
 def test_insights_follow_every_batch_and_load(spark, scratch):
     """Films move between groups, groups vanish, ratings change film, another job writes in between."""
     store = bulk.new_store(spark, scratch)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,50 +29,24 @@ from reelstats.session import fresh_folder
 
 WINDOW = 2048
 END_ID = 1
-#: How the vocabulary splits text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the vocabulary splits text before merging. What one branch has taken it never gives back, which saves time.
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_TEXT = "<|endoftext|>"
-#: Runs of white space that are one piece, though a split at single spaces would cut them.
-_LONG_GAP = re.compile(r"\s \s|\s \Z")
-_KEPT_WORDS = 300_000
-
-
-class _Known(dict):
-    """Tokens of the words seen so far, as bytes; unknown ones are encoded on demand."""
-
-    def __init__(self, encoding: tiktoken.Encoding, before: str) -> None:
-        self.encoding, self.before = encoding, before
-
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.encoding.encode_ordinary(self.before + word)).tobytes()
-        if len(word) < 64:
-            if len(self) > _KEPT_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
 
 
 class TextEncoder:
-    """Byte-level BPE of whole texts that encodes each distinct word once.
-
-    The vocabulary never joins two words, so a text's tokens are those of its
-    words, each with the space before it.
-    """
+    """Byte-level BPE of whole texts, a call for each: rare words cost no more than common ones."""
 
     def __init__(self, ranks_path: str) -> None:
         with open(ranks_path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.encoding = tiktoken.Encoding(
-            "words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
+            "texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
         )
-        self.first, self.later = _Known(self.encoding, ""), _Known(self.encoding, " ")
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        if END_OF_TEXT in text or _LONG_GAP.search(text):
-            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
-        first, *later = text.split(" ")
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+        return self.encoding.encode_to_numpy(text, allowed_special="all").tobytes()
 
 
 @lru_cache(maxsize=2)

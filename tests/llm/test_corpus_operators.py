@@ -3,7 +3,9 @@
 import hashlib
 import math
 import os
+import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -123,6 +125,31 @@ def test_packing_holds_every_token_once(docs, tokenizers):
     assert all(len(r.ids) == 4 * r.n_tokens for r in sequences)
 
 
+def test_texts_of_rare_words_are_encoded_as_fast_as_the_library_does(tokenizers):
+    encoder = packing.TextEncoder(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
+
+    def seconds(encode, run):  # no word comes twice
+        texts = [" ".join(f"{chr(97 + run)}{chr(97 + i % 26)}q{chr(97 + j % 26)}z{chr(97 + j // 26)}{'xk'[i // 26]}" for j in range(500))
+                 for i in range(52)]
+        start = time.process_time()
+        for text in texts:
+            encode(text)
+        return time.process_time() - start
+
+    own = min(seconds(encoder.encode, run) for run in range(5))
+    assert own < 1.5 * min(seconds(encoder.encoding.encode_ordinary, run) for run in range(5, 10))
+
+
+def test_packed_texts_split_at_white_space_as_the_library_does(tokenizers):
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    encoder = packing.TextEncoder(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
+    rng = random.Random(4)
+    parts = ["a", "B", "é", "中", "1", "٣", " ", "  ", "\n", "\t", "\r\n", "'s", "'S", "'ll", "'", "\u00a0", "\u0085", "!", "😀", "the"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(12)))
+        assert encoder.encode(text) == ids_bytes(tokenizer.encode(text, add_special_tokens=False).ids), repr(text)
+
+
 def test_word_bpe_equals_the_library(docs, tokenizers):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
